@@ -166,3 +166,48 @@ def key_from_url(url: Column | str, suffix: str = PAGE_SUFFIX) -> tuple[Column,
     page_no = F.when(is_later, n).when(u.endswith(".html"), F.lit(1))
     search_url = F.when(is_later & n.isNotNull(), search).when(~is_later & u.endswith(".html"), u)
     return search_url, page_no.cast("int")
+
+
+# -- the same readers as DuckDB SQL, for checking the Spark plans ---------------
+# RE2 (DuckDB) reads these patterns exactly as Java regex does: leftmost match,
+# greedy with backtracking, case-sensitive, the same literal WS class.
+
+def sql_money(col: str, grouped: bool = False) -> str:
+    pattern = MONEY_GROUPED if grouped else MONEY
+    return f"TRY_CAST(replace(regexp_extract({col}, '{pattern}', 1), '.', '') AS DOUBLE)"
+
+
+def sql_long(col: str, pattern: str, default: int | None = None, dots: bool = False) -> str:
+    digits = f"regexp_extract({col}, '{pattern}', 1)"
+    if dots:
+        digits = f"replace({digits}, '.', '')"
+    value = f"TRY_CAST({digits} AS BIGINT)"
+    return value if default is None else f"coalesce({value}, {default})"
+
+
+def sql_strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+def sql_page_count(count: str, size: str) -> str:
+    return f"CAST(({count}::HUGEINT + {size} - 1) // {size} AS BIGINT)"
+
+
+SQL_LISTING_COLUMNS = f"""
+    {sql_money('price_text')} AS price,
+    {sql_money('expenses_text')} AS condominium,
+    {sql_strip('address_text')} AS address,
+    {sql_strip('location_text')} AS neighborhood,
+    {sql_long('features_text', AREA)} AS area,
+    {sql_long('features_text', BEDROOMS)} AS bedrooms,
+    {sql_long('features_text', BATHROOMS, 1)} AS bathrooms,
+    {sql_long('features_text', GARAGE)} AS garage"""
+
+SQL_REJECT_REASON = f"""CASE
+    WHEN price_text IS NULL THEN 'missing_price'
+    WHEN expenses_text IS NULL THEN 'missing_expenses'
+    WHEN address_text IS NULL THEN 'missing_address'
+    WHEN location_text IS NULL THEN 'missing_location'
+    WHEN features_text IS NULL THEN 'missing_features'
+    WHEN {sql_money('price_text')} IS NULL THEN 'unparseable_price'
+  END"""

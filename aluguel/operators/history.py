@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aluguel import schemas
+from aluguel.sources import snapshots as snapshot_source
 
 DAY_KEY, LISTING = schemas.DAY_KEY, schemas.LISTING_COLUMNS
 
@@ -130,3 +131,23 @@ def price_changes(listings: DataFrame, scope: list[str]) -> DataFrame:
                  .select(*[F.col(f"a.{c}") for c in scope], F.col("a.snapshot_date"), F.col("p.previous_date"),
                          *[F.col(f"a.{c}") for c in IDENTITY_COLUMNS],
                          F.col("b.price").alias("old_price"), F.col("a.price").alias("new_price")))
+
+
+# -- DuckDB statements of the same results, over tables registered as views -----
+
+_COMBINED = f"({snapshot_source.COMBINE_SNAPSHOTS_SQL})"
+_EIGHT = ", ".join(LISTING)
+
+DISTINCT_SNAPSHOT_ROWS_SQL = f"""
+SELECT website, snapshot_date, {_EIGHT}, count(*) AS copies FROM {_COMBINED}
+GROUP BY website, snapshot_date, {_EIGHT}"""
+PRICE_PER_SQM_BY_NEIGHBORHOOD_SQL = f"""
+SELECT website, neighborhood, count(*) AS listings, median(price / area) AS median_price_per_sqm,
+       count(DISTINCT snapshot_date) AS days
+FROM {_COMBINED} WHERE area > 0 GROUP BY website, neighborhood"""
+TOP_NEIGHBORHOODS_SQL = f"""
+SELECT website, snapshot_date, CAST(rank AS INTEGER) AS rank, neighborhood, listings FROM (
+  SELECT *, row_number() OVER (PARTITION BY website, snapshot_date
+                               ORDER BY listings DESC, neighborhood COLLATE "binary" ASC) AS rank
+  FROM (SELECT website, snapshot_date, neighborhood, count(*) AS listings FROM {_COMBINED} GROUP BY ALL))
+WHERE rank <= 5"""

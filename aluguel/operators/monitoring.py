@@ -149,3 +149,12 @@ def result_count_grouped(search_titles: DataFrame, sites: DataFrame) -> DataFram
     """Per captured run: result count with thousands dots understood, and pages."""
     return captures.run_counts(search_titles, sites, grouped=True)
 
+
+
+# -- DuckDB statements of the same results, over tables registered as views -----
+
+LATE_ARRIVALS_SQL = """
+SELECT website, snapshot_date, count(*) AS pages,
+       count(*) FILTER (WHERE epoch_us(stored_at) - epoch_us(fetched_at) >= 86400000000) AS late_pages,
+       max(floor((epoch_us(stored_at) - epoch_us(fetched_at)) / 1000000))::BIGINT AS max_delay_seconds
+FROM result_pages GROUP BY website, snapshot_date"""

@@ -178,3 +178,40 @@ def quarantine_bad_pages(scanned: DataFrame) -> DataFrame:
     """Pages that cannot yield listings, with the first reason that applies."""
     return (scanned.select("page_id", quarantine_reason().alias("reason"), "url", "http_status")
                    .where(F.col("reason").isNotNull()))
+
+
+# -- DuckDB statements of the same results, over tables registered as views -----
+
+_LATER_PAGE = r"^(.*)-pagina-([0-9]+)\.html$"
+_URL_KEY = f"""(SELECT page_id, url,
+    CASE WHEN regexp_matches(url, '{_LATER_PAGE}')
+         THEN CASE WHEN TRY_CAST(regexp_extract(url, '{_LATER_PAGE}', 2) AS INTEGER) IS NOT NULL
+                   THEN regexp_extract(url, '{_LATER_PAGE}', 1) || '.html' END
+         WHEN url LIKE '%.html' THEN url END AS url_search_url,
+    CASE WHEN regexp_matches(url, '{_LATER_PAGE}') THEN TRY_CAST(regexp_extract(url, '{_LATER_PAGE}', 2) AS INTEGER)
+         WHEN url LIKE '%.html' THEN 1 END AS url_page_no
+  FROM result_pages)"""
+PAGE_KEY_FROM_URL_SQL = f"SELECT page_id, url, url_search_url AS search_url, url_page_no AS page_no FROM {_URL_KEY}"
+_SCANNED = f"""(SELECT p.page_id, p.website, p.snapshot_date,
+    CASE WHEN p.search_url IS NOT NULL AND p.page_no IS NOT NULL THEN p.search_url ELSE k.url_search_url END AS search_url,
+    CASE WHEN p.search_url IS NOT NULL AND p.page_no IS NOT NULL THEN p.page_no ELSE k.url_page_no END AS page_no,
+    p.url, p.http_status, p.fetched_at, p.html
+  FROM result_pages p JOIN {_URL_KEY} k USING (page_id))"""
+LATEST_PAGE_FETCH_SQL = f"""
+SELECT website, snapshot_date, search_url, page_no,
+       arg_max(page_id, (fetched_at, page_id)) FILTER (WHERE http_status = 200) AS page_id,
+       CAST(max(fetched_at) FILTER (WHERE http_status = 200) AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at,
+       count(*) AS fetches
+FROM {_SCANNED} WHERE search_url IS NOT NULL AND page_no IS NOT NULL
+GROUP BY website, snapshot_date, search_url, page_no
+HAVING count(*) FILTER (WHERE http_status = 200) > 0"""
+QUARANTINE_BAD_PAGES_SQL = f"""
+SELECT page_id, CASE WHEN http_status <> 200 THEN 'bad_status' WHEN html IS NULL THEN 'no_html'
+                     WHEN search_url IS NULL OR page_no IS NULL THEN 'no_key' END AS reason, url, http_status
+FROM {_SCANNED}
+WHERE http_status <> 200 OR html IS NULL OR search_url IS NULL OR page_no IS NULL"""
+SEARCH_COVERAGE_SQL = f"""
+SELECT s.search_id, s.website, s.search_url, s.active, count(DISTINCT p.snapshot_date) AS days,
+       count(p.page_id) AS pages, min(p.snapshot_date) AS first_day, max(p.snapshot_date) AS last_day
+FROM searches s LEFT JOIN (SELECT * FROM {_SCANNED} WHERE page_no IS NOT NULL) p ON p.search_url = s.search_url
+GROUP BY s.search_id, s.website, s.search_url, s.active"""

@@ -56,3 +56,16 @@ def scan_snapshot(raw: DataFrame, website: str, day: dt.date | str) -> DataFrame
     return (raw.where(F.col("source_path") == snapshot_path(website, day))
                .select(F.lit(website).alias("website"), F.lit(day).alias("snapshot_date"),
                        *typed_listing_columns()))
+
+
+# -- DuckDB statements of the same results, over tables registered as views -----
+
+COMBINE_SNAPSHOTS_SQL = """
+SELECT split_part(source_path, '/', 2) AS website,
+       TRY_CAST(split_part(source_path, '/', 3) AS DATE) AS snapshot_date,
+       price, condominium, address, neighborhood,
+       CAST(area AS BIGINT) AS area, CAST(bedrooms AS BIGINT) AS bedrooms,
+       CAST(bathrooms AS BIGINT) AS bathrooms, CAST(garage AS BIGINT) AS garage
+FROM raw_snapshots"""
+
+SCAN_PARQUET_SQL = "SELECT * FROM raw_snapshots"
