@@ -483,8 +483,10 @@ def snapshot_price_changes(spark: SparkSession, root: str) -> DataFrame:
 def extract_listings_stream(spark: SparkSession, root: str) -> DataFrame:
     """The streaming extract run over everything stored so far; its output read back."""
     out = session.scratch_path(spark, "stream-listings")
+    single_file = not tables.is_directory(spark, tables.table_path(root, "result_pages"))
+    spread = spark.sparkContext.defaultParallelism if single_file else None
     query = page_stream.start(spark, tables.read_stream(spark, root, "result_pages"), tables.sites(spark, root),
-                              f"{out}/listings", f"{out}/_checkpoint")
+                              f"{out}/listings", f"{out}/_checkpoint", spread_tasks=spread)
     query.awaitTermination()
     return page_stream.read_output(spark, f"{out}/listings")
 

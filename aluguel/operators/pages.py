@@ -58,6 +58,21 @@ def with_profile(pages: DataFrame, sites: DataFrame) -> DataFrame:
     return pages.join(profile, "website", "left")
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the HTML reader at least one task per core.
+
+    A table stored as a few large row groups yields fewer input splits than
+    the session has cores, and one task would read every page; such an input
+    is redistributed round-robin first.  Large inputs already have many
+    splits and are left alone, so their HTML is never shuffled."""
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _select_text_struct() -> F.Column:
     return html.select_text(F.col("html"), *[F.col(c) for c in SELECTOR_COLUMNS])
 
@@ -65,7 +80,7 @@ def _select_text_struct() -> F.Column:
 def select_text(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """page_id, title_text and the cards (five visible field texts each) of every
     page with HTML, read with its website's selectors."""
-    parsed = with_profile(pages.where(F.col("html").isNotNull()), sites).select(
+    parsed = with_profile(spread(pages.where(F.col("html").isNotNull())), sites).select(
         "page_id", _select_text_struct().alias("parsed"))
     return parsed.select("page_id", "parsed.title_text", "parsed.cards")
 
@@ -76,7 +91,7 @@ def explode_cards(pages: DataFrame, sites: DataFrame, keep: tuple[str, ...] = ()
 
     posexplode_outer followed by a filter makes Spark evaluate the HTML UDF
     once; exploding or filtering the UDF result directly would plan it twice."""
-    parsed = with_profile(pages.where(F.col("html").isNotNull()), sites).select(
+    parsed = with_profile(spread(pages.where(F.col("html").isNotNull())), sites).select(
         "page_id", *keep, F.posexplode_outer(_select_text_struct().getField("cards")).alias("pos", "card"))
     return (parsed.where(F.col("pos").isNotNull())
                   .select("page_id", *keep, (F.col("pos") + 1).cast("int").alias("card_pos"),
@@ -86,7 +101,7 @@ def explode_cards(pages: DataFrame, sites: DataFrame, keep: tuple[str, ...] = ()
 def page_titles(pages: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
     """page_id, title_text, result_count and page_count of every stored page
     (NULL html gives a NULL title)."""
-    titled = with_profile(pages, sites).select(
+    titled = with_profile(spread(pages), sites).select(
         "page_id", "page_size", html.title_text(F.col("html"), F.col("title_selector")).alias("title_text"))
     count = text.result_count("title_text", grouped)
     return titled.select("page_id", "title_text", count.alias("result_count"),
@@ -100,7 +115,7 @@ def search_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = Fal
     Only page-1 HTML is handed to the title reader; other pages contribute
     just their key, so the run list is complete without parsing them."""
     first = F.col("page_no") == 1
-    keyed = with_profile(scanned.where(has_key()), sites)
+    keyed = with_profile(spread(scanned.where(has_key())), sites)
     title = html.title_text(F.when(first, F.col("html")), F.col("title_selector"))
     counts = (keyed.select(*RUN_KEY, "page_size", text.result_count(title, grouped).alias("result_count"))
                    .groupBy(*RUN_KEY)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aluguel import schemas
 from aluguel.operators import captures
@@ -23,10 +22,6 @@ LISTINGS = "listings"
 REJECTS = "rejects"
 
 
-def _without_partitions(schema: T.StructType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name not in storage.PARTITION_COLUMNS])
-
-
 def write_card_captures(spark: SparkSession, card_texts: DataFrame, search_titles: DataFrame,
                         sites: DataFrame, out_root: str) -> tuple[str, str]:
     """Classify in-range captured cards and write listings and rejects under
@@ -39,15 +34,13 @@ def write_card_captures(spark: SparkSession, card_texts: DataFrame, search_title
                .collect())
     listings = card_ops.valid_listings(classified, CARD_KEY)
     rejects = card_ops.rejected_cards(classified, CARD_KEY)
-    storage.write_partitioned(listings, listings_root)
-    storage.write_partitioned(rejects, rejects_root)
-    empty_listings = spark.createDataFrame([], _without_partitions(schemas.DAILY_LISTINGS))
-    empty_rejects = spark.createDataFrame([], _without_partitions(schemas.DAILY_REJECTS))
-    for row in per_day:
-        if not row["listings"]:
-            storage.overwrite_partition(empty_listings, listings_root, row["website"], row["snapshot_date"])
-        if not row["rejects"]:
-            storage.overwrite_partition(empty_rejects, rejects_root, row["website"], row["snapshot_date"])
+    fine = ("search_url", "page_no", "card_pos")
+    storage.write_partitioned(listings, listings_root, cluster_by=fine)
+    storage.write_partitioned(rejects, rejects_root, cluster_by=fine)
+    storage.empty_stale_partitions(spark, listings_root, [(r["website"], r["snapshot_date"]) for r in per_day
+                                                          if not r["listings"]], schemas.DAILY_LISTINGS)
+    storage.empty_stale_partitions(spark, rejects_root, [(r["website"], r["snapshot_date"]) for r in per_day
+                                                         if not r["rejects"]], schemas.DAILY_REJECTS)
     return listings_root, rejects_root
 
 

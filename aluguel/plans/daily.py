@@ -83,10 +83,6 @@ class DailyTables:
         return self.path(REPORTS)
 
 
-def _without_partitions(schema: T.StructType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name not in storage.PARTITION_COLUMNS])
-
-
 def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: list[dt.date]):
     """(classified in-range cards, run counts, chosen pages) of the chosen fetches.
 
@@ -96,7 +92,7 @@ def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: lis
     stored = result_pages.where((F.col("website") == website) & F.col("snapshot_date").isin(days))
     scanned = page_ops.scan_pages(stored)
     chosen = page_ops.latest_page_fetch(scanned).select("page_id")
-    keyed = page_ops.with_profile(scanned.where(page_ops.has_key()), sites)
+    keyed = page_ops.with_profile(page_ops.spread(scanned.where(page_ops.has_key())), sites)
     title = html.title_text(F.when(F.col("page_no") == 1, F.col("html")), F.col("title_selector"))
     counts = (keyed.select("page_id", *schemas.RUN_KEY, "page_size", text.result_count(title).alias("result_count"))
                    .join(chosen, "page_id")
@@ -170,22 +166,18 @@ def _write_days(spark: SparkSession, df: DataFrame, root: str, website: str, day
                 schema: T.StructType, empty_days: list[dt.date]) -> None:
     """Replace the partitions of ``days``: rows via dynamic overwrite, and an
     explicitly empty partition for each day that has no rows."""
-    storage.write_partitioned(df, root)
-    empty = spark.createDataFrame([], _without_partitions(schema))
-    for day in empty_days:
-        storage.overwrite_partition(empty, root, website, day)
+    storage.write_partitioned(df, root, cluster_by=("search_url", "page_no", "card_pos"))
+    storage.empty_stale_partitions(spark, root, [(website, day) for day in empty_days], schema)
 
 
 def promote_days(spark: SparkSession, tables: DailyTables, website: str, days: list[dt.date]) -> None:
     """Copy the raw snapshots of ``days`` unchanged to the processed stage."""
     raw = (storage.read_partitioned(spark, tables.raw, schemas.DAILY_LISTINGS)
            .where((F.col("website") == website) & F.col("snapshot_date").isin(days)))
-    storage.write_partitioned(raw, tables.processed)
+    storage.write_partitioned(raw, tables.processed, cluster_by=("search_url", "page_no", "card_pos"))
     present = {r[0] for r in raw.select("snapshot_date").distinct().collect()}
-    empty = spark.createDataFrame([], _without_partitions(schemas.DAILY_LISTINGS))
-    for day in days:
-        if day not in present:
-            storage.overwrite_partition(empty, tables.processed, website, day)
+    storage.empty_stale_partitions(spark, tables.processed, [(website, d) for d in days if d not in present],
+                                   schemas.DAILY_LISTINGS)
 
 
 def processed_listings(spark: SparkSession, out_root: str, website: str, days: list[dt.date]) -> DataFrame:

@@ -38,7 +38,8 @@ def promote_snapshot(spark: SparkSession, raw: DataFrame, website: str, day: dt.
 def write_snapshots(spark: SparkSession, listings: DataFrame, root: str) -> DataFrame:
     """Write dated listings partitioned by website and day (replacing only the
     partitions present) and return the whole table read back."""
-    storage.write_partitioned(listings.select(*[f.name for f in schemas.SNAPSHOT_LISTINGS.fields]), root)
+    storage.write_partitioned(listings.select(*[f.name for f in schemas.SNAPSHOT_LISTINGS.fields]), root,
+                              cluster_by=("neighborhood", "address"))
     return storage.read_partitioned(spark, root, schemas.SNAPSHOT_LISTINGS).select(
         *[f.name for f in schemas.SNAPSHOT_LISTINGS.fields])
 

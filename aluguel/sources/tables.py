@@ -54,7 +54,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,7 +68,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     table stored as a single file is streamed through a one-file glob, since
     the file source watches folders."""
     path = table_path(root, name)
-    if not _is_directory(spark, path):
+    if not is_directory(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schemas.INPUTS[name])
     if max_files_per_trigger:

@@ -59,10 +59,16 @@ _OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def stream_rows(pages_stream: DataFrame, sites: DataFrame) -> DataFrame:
+def stream_rows(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | None = None) -> DataFrame:
     """Per page: a count row for page 1 (result pages' page_count) and one row
-    per valid card, all keyed by run."""
+    per valid card, all keyed by run.
+
+    ``spread_tasks`` redistributes each micro-batch over that many tasks
+    before the HTML reader; use it only when the source arrives as a few
+    large files (each read by one task), since it moves the HTML."""
     scanned = page_ops.scan_pages(pages_stream).where(page_ops.has_key() & F.col("html").isNotNull())
+    if spread_tasks:
+        scanned = scanned.repartition(spread_tasks)
     parsed = page_ops.with_profile(scanned, sites).select(
         "page_id", *schemas.PAGE_KEY, "page_size", page_ops._select_text_struct().alias("parsed"))
     count = text.page_count(text.result_count(F.col("parsed.title_text")), "page_size")
@@ -109,22 +115,22 @@ def _release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         yield out[_OUTPUT_COLUMNS]
 
 
-def extract_listings_stream(pages_stream: DataFrame, sites: DataFrame) -> DataFrame:
+def extract_listings_stream(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | None = None) -> DataFrame:
     """The streaming extract as a DataFrame of listings (append mode)."""
-    rows = stream_rows(pages_stream, sites)
+    rows = stream_rows(pages_stream, sites, spread_tasks)
     return (rows.groupBy(*RUN_KEY)
                 .applyInPandasWithState(_release, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                         GroupStateTimeout.NoTimeout))
 
 
 def start(spark: SparkSession, pages_stream: DataFrame, sites: DataFrame, out_root: str,
-          checkpoint: str, available_now: bool = True):
+          checkpoint: str, available_now: bool = True, spread_tasks: int | None = None):
     """Start the streaming extract appending to ``out_root`` (partitioned by
     website and day) with its progress in ``checkpoint``; returns the query.
 
     A restart with the same checkpoint resumes after the last committed batch
     without losing or repeating rows."""
-    writer = (extract_listings_stream(pages_stream, sites).writeStream
+    writer = (extract_listings_stream(pages_stream, sites, spread_tasks).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .partitionBy("website", "snapshot_date"))
