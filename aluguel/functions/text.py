@@ -2,7 +2,8 @@
 
 Every reader is a built-in Spark expression (regexp_extract, btrim, try_cast),
 so it runs inside whole-stage code generation.  The patterns keep the number
-quirks of the original extractor by default; ``grouped=True`` reads Brazilian
+quirks of the legacy daily extract by default (the values its
+stored snapshots hold); ``grouped=True`` reads Brazilian
 thousands groups and centavos properly instead.
 
 Pattern notes, shared by all readers:
@@ -31,7 +32,7 @@ WS_CHARS = (
 # both Java regex (Spark) and RE2 (DuckDB) accept inside brackets.
 WS = "[" + WS_CHARS + "]"
 
-# The original extractor's patterns, with \d narrowed to ASCII digits and \s
+# The legacy extract's patterns, with \d narrowed to ASCII digits and \s
 # widened to WS.  '(?:banheiros?|ban.)' reduces to 'ban' plus one character
 # other than a line feed, which is what Python's '.' accepts.
 MONEY = r"R\$" + WS + r"*([0-9]+\.*[0-9]+)"

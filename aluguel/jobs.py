@@ -334,7 +334,7 @@ def _card_scalar(spark: SparkSession, root: str, name: str, column) -> DataFrame
 
 
 def parse_price(spark: SparkSession, root: str) -> DataFrame:
-    """Rent of each distinct captured card, with the original number quirks."""
+    """Rent of each distinct captured card, with the legacy number quirks."""
     return _card_scalar(spark, root, "price", text.parse_money("price_text"))
 
 

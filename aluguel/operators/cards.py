@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aluguel import schemas
 from aluguel.functions import text
 
-# The original extractor's feature pattern table: output column -> (pattern
+# The legacy extract's feature pattern table: output column -> (pattern
 # with one captured digit run, value when the pattern does not match).
 FEATURE_PATTERNS: dict[str, tuple[str, int | None]] = {
     "area": (text.AREA, None),
@@ -25,7 +25,7 @@ FEATURE_PATTERNS: dict[str, tuple[str, int | None]] = {
     "garage": (text.GARAGE, None),
 }
 
-# Reject reasons in the order the original extractor hit them: the five
+# Reject reasons in the order the legacy extract checked them: the five
 # element lookups first, then reading the price.
 REJECT_REASONS = (
     "missing_price", "missing_expenses", "missing_address", "missing_location",

@@ -1,6 +1,6 @@
 """The local export: one search's listings of one day as CSV and Parquet files.
 
-The original local scraper wrote a headed CSV without an index column and a
+The legacy local export wrote a headed CSV without an index column and a
 Parquet copy of the same rows.  Here the rows come from the extract, limited
 to one search and day (a bounded set, so the CSV is written as one file).
 """

@@ -1,6 +1,6 @@
 """Jobs over stored daily snapshots: promote, rewrite, export.
 
-``promote_snapshot`` is the processing step of the original pipeline: it
+``promote_snapshot`` is the processing step of the legacy daily pipeline: it
 copies one website's raw snapshot of one day, unchanged, to the processed
 stage.  The others write snapshot rows to a partitioned table or a CSV
 export and read the result back.

@@ -64,7 +64,7 @@ PAGE_KEY = RUN_KEY + ["page_no"]
 CARD_KEY = PAGE_KEY + ["card_pos"]
 DAY_KEY = ["website", "snapshot_date"]
 
-# The eight columns of a listing, in the order the original extract wrote them.
+# The eight columns of a listing, in the order the legacy daily extract wrote them.
 LISTING_FIELDS = struct(
     ("price", D), ("condominium", D), ("address", S), ("neighborhood", S),
     ("area", L), ("bedrooms", L), ("bathrooms", L), ("garage", L),

@@ -1,6 +1,6 @@
-"""Daily listing snapshots in the original extract's layout.
+"""Daily listing snapshots in the legacy daily extract's layout.
 
-The original pipeline wrote one Parquet object per stage, website and day at
+The legacy daily pipeline wrote one Parquet object per stage, website and day at
 ``<stage>/<website>/<YYYY-MM-DD>/<website>-<YYYY-MM-DD>.parquet`` and kept the
 website and day only in that path.  Its counts were stored as whatever pandas
 inferred that day (int64, float64 with NULLs, or an all-NULL column).  These
@@ -22,7 +22,7 @@ PROCESSED_STAGE = "outputs_processed_data"
 
 
 def snapshot_path(website: str, day: dt.date | str, stage: str = EXTRACTED_STAGE) -> str:
-    """Relative path of one day's snapshot object in the original layout."""
+    """Relative path of one day's snapshot object in the legacy layout."""
     day = day.isoformat() if isinstance(day, dt.date) else str(day)
     return f"{stage}/{website}/{day}/{website}-{day}.parquet"
 

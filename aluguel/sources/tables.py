@@ -50,7 +50,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table exactly as stored: its own column names, order and types.
 
     This is the one reader that trusts the file footer, as the processing step
-    of the original pipeline did; nothing is trimmed, cast or filtered."""
+    of the legacy daily pipeline did; nothing is trimmed, cast or filtered."""
     return spark.read.parquet(path)
 
 
