@@ -11,12 +11,19 @@ fixed listing schema: website and day become columns, counts become bigint.
 from __future__ import annotations
 
 import datetime as dt
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aluguel import schemas
 
+# Footers are read inside tasks, which receive this module's functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EXTRACTED_STAGE = "outputs_extracted_data"
 PROCESSED_STAGE = "outputs_processed_data"
 
@@ -58,6 +65,65 @@ def scan_snapshot(raw: DataFrame, website: str, day: dt.date | str) -> DataFrame
                        *typed_listing_columns()))
 
 
+def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each file path, its Parquet schema as 'name:type;...' ('' for no columns)."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+    for batch in batches:
+        signatures = []
+        for uri in batch["path"]:
+            fs, path = pafs.FileSystem.from_uri(uri)
+            schema = pq.read_schema(path, filesystem=fs)
+            signatures.append(";".join(f"{f.name}:{f.type}" for f in schema))
+        yield pd.DataFrame({"path": batch["path"], "signature": signatures})
+
+
+def _list_files(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(glob) or []
+    uris = [str(st.getPath().toUri().toString()) for st in found if st.isFile()]
+    return ["file:///" + u[len("file:"):].lstrip("/") if u.startswith("file:") else u for u in uris]
+
+
+def read_snapshot_files(spark: SparkSession, root: str, stage: str = EXTRACTED_STAGE) -> DataFrame:
+    """Snapshots stored one file per website and day in the legacy layout
+    (``<root>/<stage>/<website>/<YYYY-MM-DD>/<website>-<YYYY-MM-DD>.parquet``),
+    whatever types each day's writer inferred, as one typed table.
+
+    One Spark pass reads every footer; files are then grouped by their stored
+    schema (a handful of variants: int64, float64 or all-NULL counts) and each
+    group is read with its own schema and cast to the listing types, so no
+    file is read with a schema it does not have.  A file with no columns holds
+    no rows."""
+    files = _list_files(spark, f"{root.rstrip('/')}/{stage}/*/*/*.parquet")
+    out_cols = [f.name for f in schemas.SNAPSHOT_LISTINGS.fields]
+    empty = spark.createDataFrame([], schemas.SNAPSHOT_LISTINGS)
+    if not files:
+        return empty
+    paths = spark.createDataFrame([(f,) for f in files], "path string")
+    groups: dict[str, list[str]] = {}
+    for row in paths.mapInPandas(_footer_schemas, "path string, signature string").collect():
+        groups.setdefault(row["signature"], []).append(row["path"])
+    parts = []
+    for signature, group in sorted(groups.items()):
+        if not signature:
+            continue
+        present = {item.split(":", 1)[0] for item in signature.split(";")}
+        df = spark.read.parquet(*group)
+        segments = F.split(F.col("_metadata.file_path"), "/")
+        typed = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                 for f in schemas.LISTING_FIELDS.fields]
+        parts.append(df.select(F.element_at(segments, -3).alias("website"),
+                               F.try_to_date(F.element_at(segments, -2), "yyyy-MM-dd").alias("snapshot_date"),
+                               *typed))
+    result = empty
+    for part in parts:
+        result = result.unionByName(part)
+    return result.select(*out_cols)
+
+
 # -- DuckDB statements of the same results, over tables registered as views -----
 
 COMBINE_SNAPSHOTS_SQL = """
