@@ -138,19 +138,19 @@ def search_page_counts(spark: SparkSession, root: str) -> DataFrame:
 def pages_in_range(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages within their run's page range."""
     scanned = _scanned(spark, root)
-    return page_ops.pages_in_range(scanned, page_ops.search_page_counts(scanned, tables.sites(spark, root)))
+    return page_ops.pages_in_range(scanned, page_ops.first_page_counts(scanned, tables.sites(spark, root)))
 
 
 def out_of_range_pages(spark: SparkSession, root: str) -> DataFrame:
     """Keyed stored pages the page range drops, with the reason."""
     scanned = _scanned(spark, root)
-    return page_ops.out_of_range_pages(scanned, page_ops.search_page_counts(scanned, tables.sites(spark, root)))
+    return page_ops.out_of_range_pages(scanned, page_ops.first_page_counts(scanned, tables.sites(spark, root)))
 
 
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages each stored run should have but has no successful fetch for."""
     scanned, sites = _scanned(spark, root), tables.sites(spark, root)
-    return page_ops.missing_pages(scanned, page_ops.search_page_counts(scanned, sites), sites)
+    return page_ops.missing_pages(scanned, page_ops.first_page_counts(scanned, sites), sites)
 
 
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -108,28 +108,39 @@ def page_titles(pages: DataFrame, sites: DataFrame, grouped: bool = False) -> Da
                          text.page_count(count, "page_size").alias("page_count"))
 
 
-def search_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
-    """Per run (website, snapshot_date, search_url) among keyed pages: the largest
-    result count read from a page-1 title, and the page count it implies.
-
-    Only page-1 HTML is handed to the title reader; other pages contribute
-    just their key, so the run list is complete without parsing them."""
-    first = F.col("page_no") == 1
-    keyed = with_profile(spread(scanned.where(has_key())), sites)
-    title = html.title_text(F.when(first, F.col("html")), F.col("title_selector"))
-    counts = (keyed.select(*RUN_KEY, "page_size", text.result_count(title, grouped).alias("result_count"))
-                   .groupBy(*RUN_KEY)
-                   .agg(F.max("result_count").alias("result_count"), F.max("page_size").alias("page_size")))
+def first_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+    """Per run that has a stored page 1: the largest result count read from its
+    page-1 titles (NULL when none is readable) and the page count it implies.
+
+    Only page-1 rows reach the title reader, and it stops reading a page once
+    the title element has closed."""
+    first = scanned.where(has_key() & (F.col("page_no") == 1))
+    titled = with_profile(spread(first), sites)
+    title = html.title_text(F.col("html"), F.col("title_selector"))
+    counts = (titled.select(*RUN_KEY, "page_size", text.result_count(title, grouped).alias("result_count"))
+                    .groupBy(*RUN_KEY)
+                    .agg(F.max("result_count").alias("result_count"), F.max("page_size").alias("page_size")))
     return counts.select(*RUN_KEY, "result_count",
                          text.page_count("result_count", "page_size").alias("page_count"))
 
 
+def search_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+    """Per run (website, snapshot_date, search_url) among keyed pages: the largest
+    result count read from a page-1 title, and the page count it implies
+    (both NULL when page 1 is missing or gives no count).
+
+    The run list comes from keys alone; only page-1 HTML is read."""
+    runs = scanned.where(has_key()).select(*RUN_KEY).distinct()
+    return runs.join(first_page_counts(scanned, sites, grouped), RUN_KEY, "left")
+
+
 def in_range(page_no: F.Column, page_count: F.Column) -> F.Column:
     return (page_no >= 1) & (page_no <= page_count)
 
 
 def pages_in_range(scanned: DataFrame, counts: DataFrame) -> DataFrame:
-    """page_id and key of keyed pages within 1..page_count of their run."""
+    """page_id and key of keyed pages within 1..page_count of their run
+    (``counts`` from first_page_counts or search_page_counts)."""
     keyed = scanned.where(has_key()).select("page_id", *PAGE_KEY)
     return (keyed.join(counts.select(*RUN_KEY, "page_count"), RUN_KEY)
                  .where(in_range(F.col("page_no"), F.col("page_count")))

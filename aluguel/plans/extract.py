@@ -33,7 +33,7 @@ def classified_page_cards(scanned: DataFrame, sites: DataFrame, grouped: bool =
                           counts: DataFrame | None = None) -> DataFrame:
     """In-range cards of keyed pages with listing columns, reason and texts."""
     if counts is None:
-        counts = page_ops.search_page_counts(scanned, sites, grouped)
+        counts = page_ops.first_page_counts(scanned, sites, grouped)
     cards = page_ops.explode_cards(scanned.where(page_ops.has_key()), sites, keep=tuple(PAGE_KEY))
     cards = captures.cards_in_range(cards, counts)
     return card_ops.classify(cards, LISTING_KEY, grouped)
