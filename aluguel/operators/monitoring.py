@@ -109,7 +109,7 @@ def selector_hit_rates(scanned: DataFrame, sites: DataFrame) -> DataFrame:
     """Per website and day over fetched pages: how often each selector matched."""
     ok = scanned.where((F.col("http_status") == 200) & F.col("html").isNotNull())
     parsed = pages.with_profile(pages.spread(ok), sites).select(
-        *DAY_KEY, pages._select_text_struct().alias("parsed"))
+        *DAY_KEY, pages.page_text_struct().alias("parsed"))
     cards = F.col("parsed.cards")
     found = {f"{f.removesuffix('_text')}_found": F.size(F.filter(cards, _present(f)))
              for f in schemas.CARD_TEXT_FIELDS}

@@ -73,7 +73,8 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def _select_text_struct() -> F.Column:
+def page_text_struct() -> F.Column:
+    """The HTML reader applied to ``html`` with the profile's selector columns."""
     return html.select_text(F.col("html"), *[F.col(c) for c in SELECTOR_COLUMNS])
 
 
@@ -81,7 +82,7 @@ def select_text(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """page_id, title_text and the cards (five visible field texts each) of every
     page with HTML, read with its website's selectors."""
     parsed = with_profile(spread(pages.where(F.col("html").isNotNull())), sites).select(
-        "page_id", _select_text_struct().alias("parsed"))
+        "page_id", page_text_struct().alias("parsed"))
     return parsed.select("page_id", "parsed.title_text", "parsed.cards")
 
 
@@ -92,7 +93,7 @@ def explode_cards(pages: DataFrame, sites: DataFrame, keep: tuple[str, ...] = ()
     posexplode_outer followed by a filter makes Spark evaluate the HTML UDF
     once; exploding or filtering the UDF result directly would plan it twice."""
     parsed = with_profile(spread(pages.where(F.col("html").isNotNull())), sites).select(
-        "page_id", *keep, F.posexplode_outer(_select_text_struct().getField("cards")).alias("pos", "card"))
+        "page_id", *keep, F.posexplode_outer(page_text_struct().getField("cards")).alias("pos", "card"))
     return (parsed.where(F.col("pos").isNotNull())
                   .select("page_id", *keep, (F.col("pos") + 1).cast("int").alias("card_pos"),
                           *[F.col("card").getField(f).alias(f) for f in schemas.CARD_TEXT_FIELDS]))

@@ -70,7 +70,7 @@ def stream_rows(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | N
     if spread_tasks:
         scanned = scanned.repartition(spread_tasks)
     parsed = page_ops.with_profile(scanned, sites).select(
-        "page_id", *schemas.PAGE_KEY, "page_size", page_ops._select_text_struct().alias("parsed"))
+        "page_id", *schemas.PAGE_KEY, "page_size", page_ops.page_text_struct().alias("parsed"))
     count = text.page_count(text.result_count(F.col("parsed.title_text")), "page_size")
     exploded = parsed.select(
         "page_id", *schemas.PAGE_KEY,
