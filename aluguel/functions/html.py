@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -101,11 +102,12 @@ class _Collector:
         self.field = field
 
 
-class _PageReader(HTMLParser):
-    """One pass over a page: the first title match and every card's five fields."""
+class _PageState:
+    """What one pass over a page has found so far: the first title match and
+    every card's five fields.  A tokenizer drives it with start tags (name and
+    class attribute), end tags and decoded text."""
 
     def __init__(self, title_sel, card_sel, field_sels, want_cards: bool = True):
-        super().__init__(convert_charrefs=True)
         self.title_sel, self.card_sel, self.field_sels = title_sel, card_sel, field_sels
         self.want_cards = want_cards
         self.title: str | None = None
@@ -136,7 +138,7 @@ class _PageReader(HTMLParser):
         for col in self.active:
             col.parts.append(text)
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, class_value: str | None) -> None:
         if self.hidden:
             return
         if tag in SELF_CLOSING_SIBLINGS:
@@ -144,11 +146,7 @@ class _PageReader(HTMLParser):
         if tag == "br":
             self._emit(_BREAK)
             return
-        classes = frozenset()
-        for name, value in attrs:
-            if name == "class" and value:
-                classes = frozenset(value.split())
-                break
+        classes = frozenset(class_value.split()) if class_value else frozenset()
         started: list[_Collector] = []
         if self.title is None and not self.title_open and _matches(self.title_sel, tag, classes):
             self.title_open = True
@@ -194,14 +192,15 @@ class _PageReader(HTMLParser):
             if open_tag in ("ul", "ol", "table", "div", "section", "article", "body", "dl", "select"):
                 return
 
-    def handle_startendtag(self, tag, attrs):
+    def start_end(self, tag: str, class_value: str | None) -> None:
+        """A self-closed start tag such as '<p class="x"/>'."""
         if tag in HIDDEN_TAGS:
             return  # '<script/>' holds nothing
-        self.handle_starttag(tag, attrs)
+        self.start(tag, class_value)
         if tag not in VOID_TAGS and not self.hidden and self.stack and self.stack[-1][0] == tag:
             self._close_top()
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag in HIDDEN_TAGS and self.hidden:
             self.hidden -= 1
             if self.stack and self.stack[-1][0] == tag:
@@ -220,37 +219,124 @@ class _PageReader(HTMLParser):
         if tag in BLOCK_TAGS:
             self._emit(_BREAK)
 
-    def handle_data(self, data):
+    def text(self, data: str) -> None:
         if not self.hidden and self.active:
             self._emit(data)
 
+    @property
+    def wants_text(self) -> bool:
+        return bool(self.active) and not self.hidden
+
     def finish(self) -> None:
-        self.close()
         while self.stack:
             self._close_top()
 
 
-def read_page(html: str | None, title_selector, card_selector, field_selectors, want_cards: bool = True):
+def _first_class(attrs) -> str | None:
+    for name, value in attrs:
+        if name == "class":
+            return value
+    return None
+
+
+class _StdlibTokenizer(HTMLParser):
+    """Drives a _PageState with the standard library's HTML tokenizer."""
+
+    def __init__(self, state: _PageState):
+        super().__init__(convert_charrefs=True)
+        self.state = state
+
+    def handle_starttag(self, tag, attrs):
+        self.state.start(tag, _first_class(attrs))
+
+    def handle_startendtag(self, tag, attrs):
+        self.state.start_end(tag, _first_class(attrs))
+
+    def handle_endtag(self, tag):
+        self.state.end(tag)
+
+    def handle_data(self, data):
+        self.state.text(data)
+
+
+# A lean tokenizer for the same job: one regex pass over tags, comments and
+# declarations; text between them is decoded only while a field is open.
+_TOKENS = re.compile(
+    r"<!--.*?(?:-->|\Z)"                                   # comment
+    r"|<[!?][^>]*>?"                                        # declaration, processing instruction
+    r"|</([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"              # end tag: name
+    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag: name, attributes
+    re.S,
+)
+_ATTRS = re.compile(
+    r"""(?:(?<=['"\s/])|^)([^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\t\n\r\f />])", re.I) for tag in HIDDEN_TAGS}
+
+
+def _class_of(attributes: str) -> str | None:
+    if "class" not in attributes.lower():
+        return None
+    for m in _ATTRS.finditer(attributes):
+        if m.group(1).lower() == "class":
+            value = m.group(3)
+            if value is None:
+                return None
+            if value[:1] in ("'", '"'):
+                value = value[1:-1]
+            return unescape(value)
+    return None
+
+
+def _tokenize(html: str, state: _PageState, stop_at_title: bool = False) -> None:
+    pos, n = 0, len(html)
+    while pos < n:
+        m = _TOKENS.search(html, pos)
+        if m is None:
+            if state.wants_text:
+                state.text(unescape(html[pos:]))
+            break
+        if m.start() > pos and state.wants_text:
+            state.text(unescape(html[pos:m.start()]))
+        pos = m.end()
+        end_name, start_name = m.group(1), m.group(2)
+        if start_name is not None:
+            tag, attributes = start_name.lower(), m.group(3)
+            if attributes.rstrip().endswith("/"):
+                state.start_end(tag, _class_of(attributes))
+            else:
+                state.start(tag, _class_of(attributes))
+                if tag in HIDDEN_TAGS:
+                    close = _RAW_END[tag].search(html, pos)
+                    pos = n if close is None else close.start()
+        elif end_name is not None:
+            state.end(end_name.lower())
+            if stop_at_title and state.title is not None:
+                return
+
+
+def read_page(html: str | None, title_selector, card_selector, field_selectors, want_cards: bool = True,
+              stdlib: bool = False):
     """(title_text, [card dict]) of one page; (None, []) for NULL html.
 
     ``field_selectors`` is a sequence of five selectors in FIELDS order.
+    ``stdlib`` tokenizes with the standard library's html.parser instead of
+    the lean regex tokenizer (same results on well-formed and typical broken
+    markup; kept as the reference the lean one is tested against).
     """
     if html is None:
         return None, []
     fields = tuple(zip(FIELDS, (parse_selector(s) for s in field_selectors)))
-    reader = _PageReader(parse_selector(title_selector), parse_selector(card_selector), fields, want_cards)
-    if want_cards:
-        reader.feed(html)
+    state = _PageState(parse_selector(title_selector), parse_selector(card_selector), fields, want_cards)
+    if stdlib:
+        tokenizer = _StdlibTokenizer(state)
+        tokenizer.feed(html)
+        tokenizer.close()
     else:
-        # Titles sit near the top: stop feeding once one has been read.
-        step = 8192
-        for start in range(0, len(html), step):
-            reader.feed(html[start:start + step])
-            if reader.title is not None:
-                break
-    reader.finish()
-    cards = [{f: c[f] for f in FIELDS} for c in reader.cards]
-    return reader.title, cards
+        # Titles sit near the top: without cards to read, stop at the title.
+        _tokenize(html, state, stop_at_title=not want_cards)
+    state.finish()
+    cards = [{f: c[f] for f in FIELDS} for c in state.cards]
+    return state.title, cards
 
 
 CARD_TYPE = T.StructType([T.StructField(f, T.StringType(), True) for f in FIELDS])

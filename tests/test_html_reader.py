@@ -3,7 +3,10 @@ stored portal pages.  All markup here is made up for the tests."""
 
 from __future__ import annotations
 
-from aluguel.functions.html import read_page, visible_text
+import pytest
+
+from aluguel.functions import html as html_reader
+from aluguel.functions.html import visible_text
 
 TITLE, CARD = ".t-title.x", ".card.c1"
 FIELDS = (".price", ".fees", ".street.s", ".district", ".facts")
@@ -23,6 +26,19 @@ def page(*cards, title='<h1 class="t-title x">42 Imóveis</h1>'):
     return f"<html><body>{title}<ul>{''.join(cards)}</ul></body></html>"
 
 
+@pytest.fixture(autouse=True, params=[False, True], ids=["lean", "stdlib"])
+def tokenizer(request, monkeypatch):
+    """Run every case with both tokenizers."""
+    stdlib = request.param
+    original = html_reader.read_page
+    monkeypatch.setattr(html_reader, "read_page",
+                        lambda *a, **k: original(*a, **{**k, "stdlib": stdlib}))
+
+
+def read_page(*args, **kwargs):
+    return html_reader.read_page(*args, **kwargs)
+
+
 def read(html):
     return read_page(html, TITLE, CARD, FIELDS)
 
