@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 # the session time zone is pinned so dates derived from timestamps are stable.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Result pages are large strings: keep Arrow batches into the HTML reader small.
