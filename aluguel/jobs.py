@@ -50,9 +50,11 @@ def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession,
 # -- parameter defaults ------------------------------------------------------
 
 def busiest_page_day(spark: SparkSession, root: str) -> tuple[str, dt.date]:
-    """The (website, day) with the most successfully stored first pages."""
+    """The (website, day) with the most successfully fetched first pages.
+
+    Reads keys and statuses only, never the HTML column."""
     scanned = page_ops.scan_pages(tables.result_pages(spark, root))
-    row = (scanned.where((F.col("page_no") == 1) & (F.col("http_status") == 200) & F.col("html").isNotNull())
+    row = (scanned.where((F.col("page_no") == 1) & (F.col("http_status") == 200))
                   .groupBy("website", "snapshot_date").agg(F.count(F.lit(1)).alias("n"))
                   .orderBy(F.col("n").desc(), "website", "snapshot_date").first())
     if row is None:

@@ -62,3 +62,29 @@ def markup(draw, depth=0):
 def test_generated_markup(doc):
     args = (doc, ".t", ".card.c1", [".price", ".fees", ".x", ".price.x", ".c1x"])
     assert read_page(*args) == read_page(*args, stdlib=True)
+
+
+class _CountTags(__import__("html.parser").parser.HTMLParser):
+    def __init__(self, tag):
+        super().__init__()
+        self.tag, self.count = tag, 0
+
+    def handle_starttag(self, tag, attrs):
+        self.count += tag == self.tag
+
+    def handle_startendtag(self, tag, attrs):
+        self.count += tag == self.tag
+
+
+def test_messy_web_pages_with_tag_selectors(data_dir):
+    """Raw web pages with unclosed tags, entities, comments and scripts: both
+    tokenizers agree, and every <li> outside comments and scripts is a card."""
+    rows = pq.read_table(f"{data_dir}/sf0.01/pages.parquet", columns=["html"]).to_pylist()
+    for row in rows:
+        args = (row["html"], "h1", "li", ["a"] * 5)
+        lean = read_page(*args)
+        assert lean == read_page(*args, stdlib=True)
+        counter = _CountTags("li")
+        counter.feed(row["html"] or "")
+        counter.close()
+        assert len(lean[1]) == counter.count
