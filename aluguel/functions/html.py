@@ -287,6 +287,17 @@ def _class_of(attributes: str) -> str | None:
     return None
 
 
+def _self_closed(attributes: str) -> bool:
+    """'<p class="x"/>' is self-closed; in '<a href=/x/>' the slash belongs to the value."""
+    text = attributes.rstrip()
+    if not text.endswith("/"):
+        return False
+    last_end = 0
+    for m in _ATTRS.finditer(text):
+        last_end = m.end()
+    return last_end < len(text)
+
+
 def _tokenize(html: str, state: _PageState, stop_at_title: bool = False) -> None:
     pos, n = 0, len(html)
     while pos < n:
@@ -301,7 +312,7 @@ def _tokenize(html: str, state: _PageState, stop_at_title: bool = False) -> None
         end_name, start_name = m.group(1), m.group(2)
         if start_name is not None:
             tag, attributes = start_name.lower(), m.group(3)
-            if attributes.rstrip().endswith("/"):
+            if _self_closed(attributes):
                 state.start_end(tag, _class_of(attributes))
             else:
                 state.start(tag, _class_of(attributes))
