@@ -106,13 +106,14 @@ def _capture_listings(spark: SparkSession, root: str) -> DataFrame:
 @job
 def extract_listings(spark: SparkSession, root: str) -> DataFrame:
     """Stored result pages -> valid typed listings of in-range pages (the flagship)."""
-    return extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root))
+    return extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root), staged=True)
 
 
 @job
 def extract_listings_grouped(spark: SparkSession, root: str) -> DataFrame:
     """The extract with thousands groups and centavos understood."""
-    return extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root), grouped=True)
+    return extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root), grouped=True,
+                                    staged=True)
 
 
 @job

@@ -53,16 +53,19 @@ def cross_page_duplicates(classified: DataFrame) -> DataFrame:
 
 def run_summary(scanned: DataFrame, sites: DataFrame) -> DataFrame:
     """Per website and day: runs, unreadable runs, pages, in-range pages, cards on
-    in-range pages, listings and rejects, as the extract sees them."""
-    counts = pages.search_page_counts(scanned, sites)
+    in-range pages, listings and rejects, as the extract sees them.
+
+    The HTML is read once (staged page rows); everything else uses keys."""
+    staged = pages.staged_page_rows(scanned, sites)
+    first = pages.staged_first_page_counts(staged)
+    all_runs = scanned.where(pages.has_key()).select(*RUN_KEY).distinct()
+    counts = all_runs.join(first, RUN_KEY, "left")
     day_pages = scanned.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("pages"))
     runs = counts.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("runs"),
                                         _count_if(F.col("result_count").isNull()).alias("unreadable_runs"))
-    in_range = (pages.pages_in_range(scanned, counts)
+    in_range = (pages.pages_in_range(scanned, first)
                 .groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("pages_in_range")))
-    keyed = scanned.where(pages.has_key())
-    cards = pages.explode_cards(keyed, sites, keep=tuple(schemas.PAGE_KEY))
-    cards = captures.cards_in_range(cards, counts)
+    cards = captures.cards_in_range(pages.staged_cards(staged), first)
     classified = card_ops.classify(cards, ["page_id", "card_pos", *schemas.PAGE_KEY])
     card_counts = (classified.groupBy(*DAY_KEY)
                    .agg(F.count(F.lit(1)).alias("cards"),

@@ -125,6 +125,41 @@ def first_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = Fals
                          text.page_count("result_count", "page_size").alias("page_count"))
 
 
+def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+    """Every keyed page read once: one row per card (card_pos and the five
+    texts) plus, for pages without cards, one row with a NULL card_pos; page-1
+    rows carry the result count read from the page's title.  The result is
+    cut from its lineage with checkpoint() into the shared checkpoint folder,
+    so the HTML is scanned and parsed once for both the page counts and the
+    cards."""
+    keyed = spread(scanned.where(has_key() & F.col("html").isNotNull()))
+    parsed = with_profile(keyed, sites).select(
+        "page_id", *PAGE_KEY, "page_size", page_text_struct().alias("parsed"))
+    count = text.result_count(F.col("parsed.title_text"), grouped)
+    rows = parsed.select(
+        "page_id", *PAGE_KEY, "page_size",
+        F.when(F.col("page_no") == 1, count).alias("first_page_count"),
+        F.posexplode_outer("parsed.cards").alias("pos", "card"))
+    return rows.select(
+        "page_id", *PAGE_KEY, "page_size", "first_page_count",
+        (F.col("pos") + 1).cast("int").alias("card_pos"),
+        *[F.col("card").getField(f).alias(f) for f in schemas.CARD_TEXT_FIELDS]).checkpoint(eager=True)
+
+
+def staged_first_page_counts(staged: DataFrame) -> DataFrame:
+    """first_page_counts from staged page rows: one row per run with a page 1."""
+    return (staged.where(F.col("page_no") == 1)
+                  .groupBy(*RUN_KEY)
+                  .agg(F.max("first_page_count").alias("result_count"), F.max("page_size").alias("page_size"))
+                  .select(*RUN_KEY, "result_count", text.page_count("result_count", "page_size").alias("page_count")))
+
+
+def staged_cards(staged: DataFrame) -> DataFrame:
+    """The card rows of staged page rows, as explode_cards gives them plus the page key."""
+    return staged.where(F.col("card_pos").isNotNull()).select(
+        "page_id", *PAGE_KEY, "card_pos", *schemas.CARD_TEXT_FIELDS)
+
+
 def search_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
     """Per run (website, snapshot_date, search_url) among keyed pages: the largest
     result count read from a page-1 title, and the page count it implies

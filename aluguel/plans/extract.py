@@ -39,14 +39,30 @@ def classified_page_cards(scanned: DataFrame, sites: DataFrame, grouped: bool =
     return card_ops.classify(cards, LISTING_KEY, grouped)
 
 
-def extract_listings(result_pages: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+def staged_classified_cards(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+    """classified_page_cards computed from staged_page_rows (one HTML scan)."""
+    staged = page_ops.staged_page_rows(scanned, sites, grouped)
+    counts = page_ops.staged_first_page_counts(staged)
+    return card_ops.classify(captures.cards_in_range(page_ops.staged_cards(staged), counts), LISTING_KEY, grouped)
+
+
+def extract_listings(result_pages: DataFrame, sites: DataFrame, grouped: bool = False,
+                     staged: bool = False) -> DataFrame:
     """Valid listings of in-range pages: page_id, card_pos, page key, eight columns.
 
     Every fetch contributes (repeated fetches included).  Runs whose page 1
     yields no count contribute nothing; they are reported, not fatal.
-    ``grouped`` reads counts, rents, fees and areas with thousands groups."""
+    ``grouped`` reads counts, rents, fees and areas with thousands groups.
+
+    ``staged=True`` reads and parses the HTML once and stages the card rows
+    in the shared checkpoint folder (an eager job) before the page range is
+    applied: the choice for whole-table runs.  The default keeps one lazy
+    plan, which scans the page table twice (once for page-1 titles) but lets
+    filters added later by the caller reach the scan."""
     scanned = page_ops.scan_pages(result_pages)
-    return card_ops.valid_listings(classified_page_cards(scanned, sites, grouped), LISTING_KEY)
+    classified = (staged_classified_cards(scanned, sites, grouped) if staged
+                  else classified_page_cards(scanned, sites, grouped))
+    return card_ops.valid_listings(classified, LISTING_KEY)
 
 
 def union_pages(result_pages: DataFrame, sites: DataFrame) -> DataFrame:

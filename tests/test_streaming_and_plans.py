@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from aluguel import jobs
-from aluguel.operators import captures, monitoring
+from aluguel.operators import captures, monitoring, pages
+from aluguel.plans import extract
 from aluguel.sources import tables
 from aluguel.streaming import pages as page_stream
 from aluguel.streaming import rejects as reject_stream
@@ -64,9 +65,14 @@ def test_stream_reject_counts_ignore_late_copies(spark, data_dir, tmp_path):
     assert spark_rows(reject_stream.read_counts(spark, out)) == spark_rows(expected)
 
 
-def test_extract_reads_html_once_per_branch_and_never_shuffles_it(spark, data_dir):
-    df = jobs.extract_listings(spark, f"{data_dir}/sf0.01")
-    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def explain(df) -> str:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_lazy_extract_reads_html_once_per_branch_and_never_hash_shuffles_it(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    df = extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root))
+    plan = explain(df)
     assert plan.count("ArrowEvalPython (") == 2
     # The stored page table is one row group, so its pages are spread
     # round-robin before the reader; no hash-partitioned shuffle moves HTML.
@@ -76,6 +82,15 @@ def test_extract_reads_html_once_per_branch_and_never_shuffles_it(spark, data_di
             assert "RoundRobinPartitioning" in block
 
 
+def test_staged_extract_parses_once(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    scanned = pages.scan_pages(tables.result_pages(spark, root))
+    staged = pages.staged_page_rows(scanned, tables.sites(spark, root))
+    plan = explain(jobs.extract_listings(spark, root))
+    assert "ArrowEvalPython" not in plan and "html" not in plan
+    assert "html" not in staged.columns
+
+
 def test_capture_jobs_have_no_python(spark, data_dir):
     df = jobs.search_completeness(spark, f"{data_dir}/sf0.01")
     plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
