@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aluguel import schemas
-from aluguel.functions import html, text
 from aluguel.operators import captures
 from aluguel.operators import cards as card_ops
 from aluguel.operators import pages as page_ops
@@ -84,24 +83,20 @@ class DailyTables:
 
 
 def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: list[dt.date]):
-    """(classified in-range cards, run counts, chosen pages) of the chosen fetches.
+    """(classified in-range cards, run counts, stored rows, chosen pages) of the days.
 
     The latest successful fetch of each page key is chosen from keys and
-    timestamps alone; cards and titles are read in the scan stage and then
-    joined to the chosen page ids, so HTML never moves."""
+    timestamps alone.  The days' pages are read and parsed once (staged in
+    the shared checkpoint folder) and then joined to the chosen page ids, so
+    the HTML is neither read twice nor moved."""
     stored = result_pages.where((F.col("website") == website) & F.col("snapshot_date").isin(days))
     scanned = page_ops.scan_pages(stored)
-    chosen = page_ops.latest_page_fetch(scanned).select("page_id")
-    keyed = page_ops.with_profile(page_ops.spread(scanned.where(page_ops.has_key())), sites)
-    title = html.title_text(F.when(F.col("page_no") == 1, F.col("html")), F.col("title_selector"))
-    counts = (keyed.select("page_id", *schemas.RUN_KEY, "page_size", text.result_count(title).alias("result_count"))
-                   .join(chosen, "page_id")
-                   .groupBy(*schemas.RUN_KEY)
-                   .agg(F.max("result_count").alias("result_count"), F.max("page_size").alias("page_size"))
-                   .select(*schemas.RUN_KEY, "result_count",
-                           text.page_count("result_count", "page_size").alias("page_count")))
-    cards = page_ops.explode_cards(scanned.where(page_ops.has_key()), sites, keep=tuple(schemas.PAGE_KEY))
-    cards = captures.cards_in_range(cards.join(chosen, "page_id"), counts)
+    latest = page_ops.latest_page_fetch(scanned)
+    chosen = latest.select("page_id")
+    staged = page_ops.staged_page_rows(scanned, sites).join(chosen, "page_id")
+    first = page_ops.staged_first_page_counts(staged)
+    counts = latest.select(*schemas.RUN_KEY).distinct().join(first, schemas.RUN_KEY, "left")
+    cards = captures.cards_in_range(page_ops.staged_cards(staged), first)
     return card_ops.classify(cards, LISTING_KEY), counts, stored, chosen
 
 

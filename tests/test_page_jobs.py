@@ -178,3 +178,28 @@ def test_run_summary_balances(spark, scale):
     assert all(r["cards"] == r["listings"] + r["rejects"] for r in rows)
     assert sum(r["listings"] for r in rows) == len(brute.listings([p for p in brute.pages if brute.in_range(p)]))
     assert sum(r["pages"] for r in rows) == len(brute.pages)
+
+
+def test_daily_run_matches_brute_force(spark, scale, tmp_path):
+    from aluguel.plans import daily
+    from aluguel.sources import tables
+    root, brute, _ = scale
+    website, day = jobs.busiest_page_day(spark, root)
+    todays = [p for p in brute.pages if p["website"] == website and p["snapshot_date"] == day
+              and p["search_url"] is not None and p["page_no"] is not None]
+    latest = {}
+    for p in todays:
+        if p["http_status"] != 200:
+            continue
+        key = (p["search_url"], p["page_no"])
+        if key not in latest or (p["fetched_at"], p["page_id"]) > (latest[key]["fetched_at"], latest[key]["page_id"]):
+            latest[key] = p
+    counts = {}
+    for (search, n), p in latest.items():
+        if n == 1 and p["count"] is not None:
+            counts[search] = math.ceil(p["count"] / 20)
+    chosen = [p for (search, n), p in latest.items() if search in counts and 1 <= n <= counts[search]]
+    expected = rows_of((r[2], r[3], r[4], r[5], r[1], *r[6:]) for r in brute.listings(chosen))
+    got = daily.daily_run(spark, tables.result_pages(spark, root), tables.sites(spark, root), website, day,
+                          str(tmp_path))
+    assert spark_rows(got) == expected
