@@ -55,13 +55,31 @@ def approx_rent_quantiles(snapshots: DataFrame, accuracy: int = QUANTILE_ACCURAC
             .select(*DAY_KEY, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))]))
 
 
-def approx_distinct_listings(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per website and day: rows and a HyperLogLog++ estimate of distinct listings
-    (NULLs compare equal inside the struct), never above the row count."""
-    est = F.approx_count_distinct(F.struct(*LISTING), rsd)
-    return (snapshots.groupBy(*DAY_KEY)
-            .agg(F.count(F.lit(1)).alias("rows"), est.alias("_est"))
-            .select(*DAY_KEY, "rows", F.least("_est", "rows").alias("distinct_listings")))
+# Below this many distinct listings a group is counted exactly: one register
+# collision in the sketch is already more than 5% of a count under 20, and
+# Spark's HyperLogLog++ has no exact small-cardinality mode.
+EXACT_BELOW = 1000
+
+
+def approx_distinct_listings(snapshots: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per website and day: rows and the number of distinct listings (NULLs
+    equal to NULLs), never above the row count.
+
+    Large groups use a HyperLogLog++ sketch (relative error ``rsd``); groups
+    whose estimate is under ``exact_below`` are counted exactly by a second,
+    partially aggregated pass over just their rows, whose map-side combine
+    collapses repeats before any shuffle.  The sketch hashes each listing's
+    JSON form, whose field names keep apart rows that differ only in which
+    column is NULL (hashing the struct skips NULL fields, so those collide)."""
+    est = F.approx_count_distinct(F.to_json(F.struct(*LISTING)), rsd)
+    stats = snapshots.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("rows"), est.alias("_est"))
+    small = stats.where(F.col("_est") < exact_below).select(*DAY_KEY)
+    exact = (snapshots.join(small, DAY_KEY, "left_semi")
+             .select(*DAY_KEY, *LISTING).distinct()
+             .groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("_exact")))
+    return (stats.join(exact, DAY_KEY, "left")
+                 .select(*DAY_KEY, "rows",
+                         F.least(F.coalesce("_exact", "_est"), F.col("rows")).alias("distinct_listings")))
 
 
 def top_neighborhoods(snapshots: DataFrame, k: int = 5) -> DataFrame:
