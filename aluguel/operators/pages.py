@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aluguel import schemas
+from aluguel import schemas, session
 from aluguel.functions import html, text
 
 RUN_KEY, PAGE_KEY = schemas.RUN_KEY, schemas.PAGE_KEY
@@ -128,8 +128,8 @@ def first_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = Fals
 def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
     """Every keyed page read once: one row per card (card_pos and the five
     texts) plus, for pages without cards, one row with a NULL card_pos; page-1
-    rows carry the result count read from the page's title.  The result is
-    cut from its lineage with checkpoint() into the shared checkpoint folder,
+    rows carry the result count read from the page's title.  The rows are
+    staged as a Parquet table in the shared checkpoint folder (an eager job),
     so the HTML is scanned and parsed once for both the page counts and the
     cards."""
     keyed = spread(scanned.where(has_key() & F.col("html").isNotNull()))
@@ -140,10 +140,11 @@ def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False
         "page_id", *PAGE_KEY, "page_size",
         F.when(F.col("page_no") == 1, count).alias("first_page_count"),
         F.posexplode_outer("parsed.cards").alias("pos", "card"))
-    return rows.select(
+    rows = rows.select(
         "page_id", *PAGE_KEY, "page_size", "first_page_count",
         (F.col("pos") + 1).cast("int").alias("card_pos"),
-        *[F.col("card").getField(f).alias(f) for f in schemas.CARD_TEXT_FIELDS]).checkpoint(eager=True)
+        *[F.col("card").getField(f).alias(f) for f in schemas.CARD_TEXT_FIELDS])
+    return session.stage(rows, "page-rows")
 
 
 def staged_first_page_counts(staged: DataFrame) -> DataFrame:

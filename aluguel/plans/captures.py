@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aluguel import schemas
+from aluguel import schemas, session
 from aluguel.operators import captures
 from aluguel.operators import cards as card_ops
 from aluguel.sources import storage
@@ -26,7 +26,7 @@ def write_card_captures(spark: SparkSession, card_texts: DataFrame, search_title
                         sites: DataFrame, out_root: str) -> tuple[str, str]:
     """Classify in-range captured cards and write listings and rejects under
     ``out_root``; returns the two table paths."""
-    classified = captures.extract_card_captures(card_texts, search_titles, sites).checkpoint(eager=True)
+    classified = session.stage(captures.extract_card_captures(card_texts, search_titles, sites), "captures")
     listings_root, rejects_root = f"{out_root}/{LISTINGS}", f"{out_root}/{REJECTS}"
     per_day = (classified.groupBy(*schemas.DAY_KEY)
                .agg(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("listings"),

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aluguel import schemas
+from aluguel import schemas, session
 from aluguel.operators import captures
 from aluguel.operators import cards as card_ops
 from aluguel.operators import pages as page_ops
@@ -128,7 +128,7 @@ def run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, web
 
     reports = []
     if ok_days:
-        kept = classified.where(F.col("snapshot_date").isin(ok_days)).checkpoint(eager=True)
+        kept = session.stage(classified.where(F.col("snapshot_date").isin(ok_days)), "daily-cards")
         per_day = {r["snapshot_date"]: r for r in kept.groupBy("snapshot_date").agg(
             F.count(F.lit(1)).alias("cards"),
             F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("bigint").alias("listings"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes.  ANSI mode stays on (the readers use try_cast);
 # the session time zone is pinned so dates derived from timestamps are stable.
@@ -53,3 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run's output."""
     return f"{shared_dir(spark)}/aluguel-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    checkpoint folder and return it read back: a lineage cut that survives
+    lost executors, stored columnar and compressed (cheaper than an RDD
+    checkpoint for wide text rows), and read once per later use."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
