@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aluguel import schemas
 from aluguel.functions import text
 from aluguel.operators import cards as card_ops
-from aluguel.operators.pages import in_range, page_numbers
+from aluguel.operators.pages import in_range, page_numbers, site_profile
 
 CARD_KEY, RUN_KEY = schemas.CARD_KEY, schemas.RUN_KEY
 
@@ -34,7 +34,7 @@ def run_titles(search_titles: DataFrame) -> DataFrame:
 
 def run_counts(search_titles: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
     """Per captured run: result_count read from its title and the page_count it implies."""
-    sizes = sites.select("website", "page_size")
+    sizes = site_profile(sites, "page_size")
     count = text.result_count("title_text", grouped)
     return (run_titles(search_titles).join(sizes, "website", "left")
             .select(*RUN_KEY, count.alias("result_count"),
@@ -43,7 +43,7 @@ def run_counts(search_titles: DataFrame, sites: DataFrame, grouped: bool = False
 
 def page_urls(counts: DataFrame, sites: DataFrame) -> DataFrame:
     """The URL of every result page each run should have (a fetch manifest)."""
-    suffixes = sites.select("website", "next_page_suffix")
+    suffixes = site_profile(sites, "next_page_suffix")
     return (counts.where(F.col("page_count") > 0)
                   .join(suffixes, "website", "left")
                   .select(*RUN_KEY, "next_page_suffix", F.explode(page_numbers(F.col("page_count"))).alias("page_no"))

@@ -52,10 +52,27 @@ def has_key() -> F.Column:
     return F.col("search_url").isNotNull() & F.col("page_no").isNotNull()
 
 
+# Site profiles are one row per portal.  Up to this many rows they are
+# broadcast explicitly, so page rows (and their HTML) are never shuffled to
+# meet them, whatever the session's automatic broadcast threshold is.
+PROFILE_BROADCAST_ROWS = 10_000
+
+
+def small_enough_to_broadcast(df: DataFrame, max_rows: int = PROFILE_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def site_profile(sites: DataFrame, *columns: str) -> DataFrame:
+    """The given profile columns, marked for broadcast when the profile table
+    is as small as expected; a plain (shuffled) join otherwise."""
+    profile = sites.select("website", *columns)
+    return F.broadcast(profile) if small_enough_to_broadcast(sites) else profile
+
+
 def with_profile(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Attach each page's site profile (selectors, page size, URL suffix)."""
-    profile = sites.select("website", "page_size", "next_page_suffix", *SELECTOR_COLUMNS)
-    return pages.join(profile, "website", "left")
+    return pages.join(site_profile(sites, "page_size", "next_page_suffix", *SELECTOR_COLUMNS), "website", "left")
 
 
 def spread(pages: DataFrame) -> DataFrame:
@@ -202,7 +219,7 @@ def page_numbers(page_count: F.Column) -> F.Column:
 
 def expected_pages(counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Every page a run should have, by its page count: run key, page_no, url."""
-    suffixes = sites.select("website", "next_page_suffix")
+    suffixes = site_profile(sites, "next_page_suffix")
     return (counts.where(F.col("page_count") > 0)
                   .join(suffixes, "website", "left")
                   .select(*RUN_KEY, "next_page_suffix", F.explode(page_numbers(F.col("page_count"))).alias("page_no"))

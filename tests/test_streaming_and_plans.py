@@ -111,3 +111,19 @@ def test_page_filter_of_one_day_reaches_the_scan(spark, data_dir):
     classified, _, _, _ = daily.day_cards(tables.result_pages(spark, root), tables.sites(spark, root), website, [day])
     plan = classified._sc._jvm.PythonSQLUtils.explainString(classified._jdf.queryExecution(), "formatted")
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(website", plan)
+
+
+def test_profile_join_broadcasts_without_automatic_threshold(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root))
+        plan = explain(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("BroadcastHashJoin") >= 2
+    for block in re.findall(r"\(\d+\) Exchange\n(?:.+\n)+", plan):
+        inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", block).group(1)
+        if "html" in inputs:
+            assert "RoundRobinPartitioning" in block
