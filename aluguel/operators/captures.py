@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aluguel import schemas
 from aluguel.functions import text
 from aluguel.operators import cards as card_ops
-from aluguel.operators.pages import in_range, page_numbers, site_profile
+from aluguel.operators.pages import broadcast_runs_if_small, in_range, page_numbers, site_profile
 
 CARD_KEY, RUN_KEY = schemas.CARD_KEY, schemas.RUN_KEY
 
@@ -78,8 +78,12 @@ def classified_captures(card_texts: DataFrame, grouped: bool = False) -> DataFra
 
 
 def extract_card_captures(card_texts: DataFrame, search_titles: DataFrame, sites: DataFrame) -> DataFrame:
-    """Distinct in-range captured cards, classified: listing columns, reason, texts."""
-    counts = run_counts(search_titles, sites)
+    """Distinct in-range captured cards, classified: listing columns, reason, texts.
+
+    The run counts (one row per captured run) are broadcast to the cards when
+    a count shows they are few enough, so the cards are shuffled once (to
+    collapse copies) and not again for the page range."""
+    counts = broadcast_runs_if_small(run_counts(search_titles, sites))
     return card_ops.classify(cards_in_range(distinct_cards(card_texts), counts), CARD_KEY)
 
 

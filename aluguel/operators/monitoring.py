@@ -57,7 +57,7 @@ def run_summary(scanned: DataFrame, sites: DataFrame) -> DataFrame:
 
     The HTML is read once (staged page rows); everything else uses keys."""
     staged = pages.staged_page_rows(scanned, sites)
-    first = pages.staged_first_page_counts(staged)
+    first = pages.broadcast_runs_if_small(pages.staged_first_page_counts(staged))
     all_runs = scanned.where(pages.has_key()).select(*RUN_KEY).distinct()
     counts = all_runs.join(first, RUN_KEY, "left")
     day_pages = scanned.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("pages"))

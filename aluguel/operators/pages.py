@@ -63,6 +63,17 @@ def small_enough_to_broadcast(df: DataFrame, max_rows: int = PROFILE_BROADCAST_R
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+# Run-level tables (one row per website, day and search) up to this many rows
+# are broadcast to the card rows they filter, after a count proves the size;
+# beyond it the join shuffles both sides (and adaptive execution splits skew).
+RUNS_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_runs_if_small(runs: DataFrame, max_rows: int = RUNS_BROADCAST_ROWS) -> DataFrame:
+    """``runs`` marked for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(runs) if small_enough_to_broadcast(runs, max_rows) else runs
+
+
 def site_profile(sites: DataFrame, *columns: str) -> DataFrame:
     """The given profile columns, marked for broadcast when the profile table
     is as small as expected; a plain (shuffled) join otherwise."""

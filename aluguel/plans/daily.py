@@ -94,7 +94,7 @@ def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: lis
     latest = page_ops.latest_page_fetch(scanned)
     chosen = latest.select("page_id")
     staged = page_ops.staged_page_rows(scanned, sites).join(chosen, "page_id")
-    first = page_ops.staged_first_page_counts(staged)
+    first = page_ops.broadcast_runs_if_small(page_ops.staged_first_page_counts(staged))
     counts = latest.select(*schemas.RUN_KEY).distinct().join(first, schemas.RUN_KEY, "left")
     cards = captures.cards_in_range(page_ops.staged_cards(staged), first)
     return card_ops.classify(cards, LISTING_KEY), counts, stored, chosen

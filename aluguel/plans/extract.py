@@ -42,7 +42,7 @@ def classified_page_cards(scanned: DataFrame, sites: DataFrame, grouped: bool =
 def staged_classified_cards(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
     """classified_page_cards computed from staged_page_rows (one HTML scan)."""
     staged = page_ops.staged_page_rows(scanned, sites, grouped)
-    counts = page_ops.staged_first_page_counts(staged)
+    counts = page_ops.broadcast_runs_if_small(page_ops.staged_first_page_counts(staged))
     return card_ops.classify(captures.cards_in_range(page_ops.staged_cards(staged), counts), LISTING_KEY, grouped)
 
 
