@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aluguel import schemas
+from aluguel import schemas, session
 from aluguel.sources import snapshots as snapshot_source
 
 DAY_KEY, LISTING = schemas.DAY_KEY, schemas.LISTING_COLUMNS
@@ -95,9 +95,14 @@ def top_neighborhoods(snapshots: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _daily_presence(listings: DataFrame, scope: list[str]) -> DataFrame:
-    """One row per (scope, day, listing identity) with its lowest rent that day."""
-    return (listings.groupBy(*scope, "snapshot_date", *IDENTITY_COLUMNS)
-            .agg(F.min("price").alias("price")))
+    """One row per (scope, day, listing identity) with its lowest rent that day.
+
+    It is read three times (days, today, the day before), so it is staged
+    once in the shared checkpoint folder instead of recomputing the listings
+    behind it each time."""
+    presence = (listings.groupBy(*scope, "snapshot_date", *IDENTITY_COLUMNS)
+                .agg(F.min("price").alias("price")))
+    return session.stage(presence, "presence")
 
 
 def _consecutive_days(presence: DataFrame, scope: list[str]) -> DataFrame:
