@@ -23,6 +23,8 @@ cards of pages not yet in range.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import json
 import sys
 from collections.abc import Iterator
@@ -89,7 +91,17 @@ def stream_rows(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | N
                               "page_id", "card_pos", "page_no", *schemas.LISTING_COLUMNS))
 
 
-def _release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+_EPOCH = dt.date(1970, 1, 1)
+_DAY_MS = 86_400_000
+
+
+def _release(key, batches: Iterator[pd.DataFrame], state: GroupState,
+             lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        # The stream has moved past this run's day by the allowed lateness:
+        # its held cards can no longer come into range.
+        state.remove()
+        return
     website, snapshot_date, search_url = key
     best, pending = None, []
     if state.exists:
@@ -107,6 +119,8 @@ def _release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     for row in pending:
         (ready if best is not None and 1 <= row["page_no"] <= best else held).append(row)
     state.update((best, json.dumps(held) if held else None))
+    if lateness_ms is not None:
+        state.setTimeoutTimestamp((snapshot_date - _EPOCH).days * _DAY_MS + lateness_ms)
     if ready:
         out = pd.DataFrame(ready, columns=_VALUE_COLUMNS)
         out.insert(2, "website", website)
@@ -115,22 +129,36 @@ def _release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         yield out[_OUTPUT_COLUMNS]
 
 
-def extract_listings_stream(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | None = None) -> DataFrame:
-    """The streaming extract as a DataFrame of listings (append mode)."""
+def extract_listings_stream(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | None = None,
+                            max_lateness_days: int | None = None) -> DataFrame:
+    """The streaming extract as a DataFrame of listings (append mode).
+
+    Without ``max_lateness_days`` every run keeps its (small) state for good,
+    which is exact for any arrival order.  With it, the stream's event time is
+    the run's day: pages stored more than that many days after the newest day
+    seen are dropped as late, and a run's state is removed once the stream
+    has moved that far past its day, which bounds the state."""
     rows = stream_rows(pages_stream, sites, spread_tasks)
-    return (rows.groupBy(*RUN_KEY)
-                .applyInPandasWithState(_release, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                        GroupStateTimeout.NoTimeout))
+    grouped = rows
+    timeout, release = GroupStateTimeout.NoTimeout, _release
+    if max_lateness_days is not None:
+        grouped = (rows.withColumn("_day_ts", F.to_timestamp(F.col("snapshot_date")))
+                       .withWatermark("_day_ts", f"{max_lateness_days} days"))
+        timeout = GroupStateTimeout.EventTimeTimeout
+        release = functools.partial(_release, lateness_ms=max_lateness_days * _DAY_MS)
+    return (grouped.groupBy(*RUN_KEY)
+                   .applyInPandasWithState(release, OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout))
 
 
 def start(spark: SparkSession, pages_stream: DataFrame, sites: DataFrame, out_root: str,
-          checkpoint: str, available_now: bool = True, spread_tasks: int | None = None):
+          checkpoint: str, available_now: bool = True, spread_tasks: int | None = None,
+          max_lateness_days: int | None = None):
     """Start the streaming extract appending to ``out_root`` (partitioned by
     website and day) with its progress in ``checkpoint``; returns the query.
 
     A restart with the same checkpoint resumes after the last committed batch
     without losing or repeating rows."""
-    writer = (extract_listings_stream(pages_stream, sites, spread_tasks).writeStream
+    writer = (extract_listings_stream(pages_stream, sites, spread_tasks, max_lateness_days).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .partitionBy("website", "snapshot_date"))

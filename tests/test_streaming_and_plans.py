@@ -51,6 +51,18 @@ def test_stream_extract_survives_restart_in_any_order(spark, data_dir, tmp_path)
     assert spark_rows(got) == spark_rows(jobs.extract_listings(spark, root))
 
 
+def test_stream_extract_with_bounded_state(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    source = tmp_path / "source"
+    source.mkdir()
+    split_by_arrival(f"{root}/result_pages.parquet", str(source), "stored_at", 4)
+    stream = spark.readStream.schema(tables.schemas.RESULT_PAGES).option("maxFilesPerTrigger", 1).parquet(str(source))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    page_stream.start(spark, stream, tables.sites(spark, root), out, ckpt, spread_tasks=4,
+                      max_lateness_days=400).awaitTermination()
+    assert spark_rows(page_stream.read_output(spark, out)) == spark_rows(jobs.extract_listings(spark, root))
+
+
 def test_stream_reject_counts_ignore_late_copies(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     source = tmp_path / "source"
