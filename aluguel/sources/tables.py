@@ -9,6 +9,7 @@ still prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aluguel import schemas
 
@@ -74,3 +75,31 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_page_files(spark: SparkSession, root: str, sites: DataFrame) -> DataFrame:
+    """Stored result pages kept as HTML files, shaped like ``result_pages``.
+
+    Layout: ``<root>/<website>/<YYYY-MM-DD>/<page file name>``, where the file
+    name is the last segment of the fetched URL (``...-pagina-3.html``).  Each
+    file becomes one row: url is the site's base URL plus the file name (the
+    page key then comes from the URL), the status is 200, fetch and store
+    times are the file's modification time, and page_id is a hash of the
+    file path.  Files are read whole (``wholetext``) and packed several to a
+    task by Spark's file splitting."""
+    files = (spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/*/*/*.html")
+             .select(F.col("value").alias("html"), F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_modification_time").alias("_mtime")))
+    parts = F.split(F.col("_path"), "/")
+    base = sites.select("website", "base_url")
+    base = F.broadcast(base) if base.limit(10_001).count() <= 10_000 else base
+    pages = (files.select(F.element_at(parts, -3).alias("website"),
+                          F.try_to_date(F.element_at(parts, -2), "yyyy-MM-dd").alias("snapshot_date"),
+                          F.element_at(parts, -1).alias("_name"), "_path", "_mtime", "html")
+                  .join(base, "website", "left"))
+    url = F.concat(F.regexp_replace(F.col("base_url"), "/+$", ""), F.lit("/"), F.col("_name"))
+    return pages.select(
+        F.xxhash64("_path").alias("page_id"), "website", "snapshot_date",
+        F.lit(None).cast("string").alias("search_url"), F.lit(None).cast("int").alias("page_no"),
+        url.alias("url"), F.lit(200).alias("http_status"),
+        F.col("_mtime").alias("fetched_at"), F.col("_mtime").alias("stored_at"), "html")
