@@ -35,13 +35,42 @@ def rent_summary_by_neighborhood(listings: DataFrame) -> DataFrame:
                  F.avg("condominium").alias("avg_condominium")))
 
 
+def exact_median(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values
+    for an even count) without holding a group's values in memory.
+
+    Values are first counted per (group, value) with partial aggregation, so
+    repeats collapse map-side; a window ordered by value then gives each
+    distinct value its rank range.  The window sorts and can spill, so a hot
+    group with many distinct values costs disk, not executor memory (Spark's
+    median aggregate keeps one in-memory counter per distinct value)."""
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group)
+    ranked = (counts.withColumn("_hi", F.sum("_c").over(ordered))
+                    .withColumn("_n", F.sum("_c").over(whole))
+                    .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+                    .withColumn("_k1", F.floor((F.col("_n") + 1) / 2))
+                    .withColumn("_k2", F.floor(F.col("_n") / 2) + 1))
+    def covers(rank: str) -> F.Column:
+        return (F.col("_lo") <= F.col(rank)) & (F.col(rank) <= F.col("_hi"))
+
+    middle = (ranked.where(covers("_k1") | covers("_k2"))
+                    .groupBy(*group)
+                    .agg(F.max(F.when(covers("_k1"), F.col(value))).alias("_m1"),
+                         F.max(F.when(covers("_k2"), F.col(value))).alias("_m2")))
+    return middle.select(*group, ((F.col("_m1") + F.col("_m2")) / 2).cast("double").alias(name))
+
+
 def price_per_sqm_by_neighborhood(snapshots: DataFrame) -> DataFrame:
     """Per website and location line over all days: median rent per square metre."""
-    return (snapshots.where(F.col("area") > 0)
-            .groupBy("website", "neighborhood")
-            .agg(F.count(F.lit(1)).alias("listings"),
-                 F.median(F.col("price") / F.col("area")).cast("double").alias("median_price_per_sqm"),
-                 F.countDistinct("snapshot_date").alias("days")))
+    rows = snapshots.where(F.col("area") > 0).withColumn("_ppsqm", F.col("price") / F.col("area"))
+    stats = (rows.groupBy("website", "neighborhood")
+             .agg(F.count(F.lit(1)).alias("listings"), F.countDistinct("snapshot_date").alias("days")))
+    median = exact_median(rows, ["website", "neighborhood"], "_ppsqm", "median_price_per_sqm").alias("m")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("website", "neighborhood")]
+    return (stats.alias("s").join(median, same)
+                 .select("s.website", "s.neighborhood", "s.listings", "m.median_price_per_sqm", "s.days"))
 
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10000

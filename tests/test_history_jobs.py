@@ -92,3 +92,18 @@ def test_capture_changes_match_brute_force(spark, combined):
     changes, prices = brute_changes(listings, ("website", "search_url"))
     assert spark_rows(jobs.new_and_gone_listings(spark, root)) == changes
     assert spark_rows(jobs.price_changes(spark, root)) == prices
+
+
+def test_exact_median_matches_python(spark):
+    import random
+    import statistics
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(1, 50))) for _ in range(2001)]
+    rows += [("even", v) for v in (1.0, 2.0, 2.0, 10.0)]
+    rows += [("one", 3.5), ("pair", 1.0), ("pair", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: r["m"] for r in history.exact_median(df, ["g"], "v", "m").collect()}
+    expected = {}
+    for g, v in rows:
+        expected.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in expected.items()}
