@@ -1,9 +1,9 @@
 """Analyses across daily listing snapshots: repeats, rent statistics, changes.
 
-Statistics use Spark's aggregate functions with partial (map-side)
-aggregation: exact medians keep one counter per distinct value of a group,
-approximate quantiles and distinct counts keep fixed-size sketches, so a hot
-group costs memory by its distinct values or not at all, never by its rows.
+Statistics use partial (map-side) aggregation.  Exact medians are read from
+per-value counts ranked by a window, which sorts and spills, so a hot group
+costs disk rather than memory; approximate quantiles and distinct counts keep
+fixed-size sketches.
 """
 
 from __future__ import annotations
@@ -28,11 +28,16 @@ def distinct_snapshot_rows(snapshots: DataFrame) -> DataFrame:
 
 def rent_summary_by_neighborhood(listings: DataFrame) -> DataFrame:
     """Per website, day and location line: listings, min/max/median rent, mean fee."""
-    return (listings.groupBy(*DAY_KEY, "neighborhood")
-            .agg(F.count(F.lit(1)).alias("listings"),
-                 F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                 F.median("price").cast("double").alias("median_price"),
-                 F.avg("condominium").alias("avg_condominium")))
+    group = [*DAY_KEY, "neighborhood"]
+    stats = (listings.groupBy(*group)
+             .agg(F.count(F.lit(1)).alias("listings"),
+                  F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+                  F.avg("condominium").alias("avg_condominium")))
+    median = exact_median(listings, group, "price", "median_price").alias("m")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in group]
+    return (stats.alias("s").join(median, same)
+                 .select(*[F.col(f"s.{c}") for c in group], "s.listings", "s.min_price", "s.max_price",
+                         "m.median_price", "s.avg_condominium"))
 
 
 def exact_median(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
