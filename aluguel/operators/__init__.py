@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: pages, cards, captures, monitoring reports and snapshot history."""

@@ -1,0 +1 @@
+"""End-to-end batch jobs: the extract, the daily run and backfill, the capture extract, exports."""

@@ -1,0 +1 @@
+"""Readers with declared schemas (tables, streams, HTML files, legacy snapshot files) and the writers."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the stateful page extract and running reject counts."""
