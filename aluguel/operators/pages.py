@@ -153,13 +153,12 @@ def first_page_counts(scanned: DataFrame, sites: DataFrame, grouped: bool = Fals
                          text.page_count("result_count", "page_size").alias("page_count"))
 
 
-def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
-    """Every keyed page read once: one row per card (card_pos and the five
-    texts) plus, for pages without cards, one row with a NULL card_pos; page-1
-    rows carry the result count read from the page's title.  The rows are
-    staged as a Parquet table in the shared checkpoint folder (an eager job),
-    so the HTML is scanned and parsed once for both the page counts and the
-    cards."""
+def page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+    """Every keyed page with HTML read once: one row per card (card_pos and the
+    five texts) plus, for pages without cards, one row with a NULL card_pos;
+    page-1 rows carry ``first_page_count``, the result count read from the
+    page's title, and every row its site's ``page_size``.  Works on batch and
+    streaming input alike (the reader runs once per page)."""
     keyed = spread(scanned.where(has_key() & F.col("html").isNotNull()))
     parsed = with_profile(keyed, sites).select(
         "page_id", *PAGE_KEY, "page_size", page_text_struct().alias("parsed"))
@@ -168,11 +167,17 @@ def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False
         "page_id", *PAGE_KEY, "page_size",
         F.when(F.col("page_no") == 1, count).alias("first_page_count"),
         F.posexplode_outer("parsed.cards").alias("pos", "card"))
-    rows = rows.select(
+    return rows.select(
         "page_id", *PAGE_KEY, "page_size", "first_page_count",
         (F.col("pos") + 1).cast("int").alias("card_pos"),
         *[F.col("card").getField(f).alias(f) for f in schemas.CARD_TEXT_FIELDS])
-    return session.stage(rows, "page-rows")
+
+
+def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+    """page_rows staged as a Parquet table in the shared checkpoint folder (an
+    eager job), so the HTML is scanned and parsed once for both the page
+    counts and the cards."""
+    return session.stage(page_rows(scanned, sites, grouped), "page-rows")
 
 
 def staged_first_page_counts(staged: DataFrame) -> DataFrame:

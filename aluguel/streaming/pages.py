@@ -62,28 +62,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def stream_rows(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | None = None) -> DataFrame:
-    """Per page: a count row for page 1 (result pages' page_count) and one row
-    per valid card, all keyed by run.
+    """Per page: a count row for page 1 (its run's page_count) and one row per
+    valid card, all keyed by run.
 
     ``spread_tasks`` redistributes each micro-batch over that many tasks
     before the HTML reader; use it only when the source arrives as a few
     large files (each read by one task), since it moves the HTML."""
-    scanned = page_ops.scan_pages(pages_stream).where(page_ops.has_key() & F.col("html").isNotNull())
+    scanned = page_ops.scan_pages(pages_stream)
     if spread_tasks:
         scanned = scanned.repartition(spread_tasks)
-    parsed = page_ops.with_profile(scanned, sites).select(
-        "page_id", *schemas.PAGE_KEY, "page_size", page_ops.page_text_struct().alias("parsed"))
-    count = text.page_count(text.result_count(F.col("parsed.title_text")), "page_size")
-    exploded = parsed.select(
-        "page_id", *schemas.PAGE_KEY,
-        F.when(F.col("page_no") == 1, count).alias("run_page_count"),
-        F.posexplode_outer("parsed.cards").alias("pos", "card"))
-    rows = exploded.select(
-        "page_id", *schemas.PAGE_KEY, "run_page_count",
-        (F.col("pos") + 1).cast("int").alias("card_pos"),
-        *[F.col("card").getField(f).alias(f) for f in schemas.CARD_TEXT_FIELDS])
-    classified = rows.select("page_id", *schemas.PAGE_KEY, "run_page_count", "card_pos",
-                             *schemas.CARD_TEXT_FIELDS, *card_ops.listing_columns())
+    rows = page_ops.page_rows(scanned, sites)
+    classified = rows.select(
+        "page_id", *schemas.PAGE_KEY, "card_pos", *schemas.CARD_TEXT_FIELDS, *card_ops.listing_columns(),
+        text.page_count("first_page_count", "page_size").alias("run_page_count"))
     valid_card = F.col("card_pos").isNotNull() & card_ops.reject_reason().isNull()
     return (classified.where(valid_card | F.col("run_page_count").isNotNull())
                       .select(*RUN_KEY, "run_page_count",
