@@ -173,11 +173,12 @@ def page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> Da
         *[F.col("card").getField(f).alias(f) for f in schemas.CARD_TEXT_FIELDS])
 
 
-def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+def staged_page_rows(scanned: DataFrame, sites: DataFrame, grouped: bool = False,
+                     made: list[str] | None = None) -> DataFrame:
     """page_rows staged as a Parquet table in the shared checkpoint folder (an
     eager job), so the HTML is scanned and parsed once for both the page
-    counts and the cards."""
-    return session.stage(page_rows(scanned, sites, grouped), "page-rows")
+    counts and the cards.  ``made`` collects the staging folder's path."""
+    return session.stage(page_rows(scanned, sites, grouped), "page-rows", made)
 
 
 def staged_first_page_counts(staged: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def write_card_captures(spark: SparkSession, card_texts: DataFrame, search_title
                         sites: DataFrame, out_root: str) -> tuple[str, str]:
     """Classify in-range captured cards and write listings and rejects under
     ``out_root``; returns the two table paths."""
-    classified = session.stage(captures.extract_card_captures(card_texts, search_titles, sites), "captures")
+    made: list[str] = []
+    classified = session.stage(captures.extract_card_captures(card_texts, search_titles, sites), "captures", made)
     listings_root, rejects_root = f"{out_root}/{LISTINGS}", f"{out_root}/{REJECTS}"
     per_day = (classified.groupBy(*schemas.DAY_KEY)
                .agg(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("listings"),
@@ -41,6 +42,7 @@ def write_card_captures(spark: SparkSession, card_texts: DataFrame, search_title
                                                           if not r["listings"]], schemas.DAILY_LISTINGS)
     storage.empty_stale_partitions(spark, rejects_root, [(r["website"], r["snapshot_date"]) for r in per_day
                                                          if not r["rejects"]], schemas.DAILY_REJECTS)
+    session.remove_staged(spark, made)
     return listings_root, rejects_root
 
 

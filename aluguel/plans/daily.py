@@ -82,7 +82,8 @@ class DailyTables:
         return self.path(REPORTS)
 
 
-def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: list[dt.date]):
+def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: list[dt.date],
+              made: list[str] | None = None):
     """(classified in-range cards, run counts, stored rows, chosen pages) of the days.
 
     The latest successful fetch of each page key is chosen from keys and
@@ -93,7 +94,7 @@ def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: lis
     scanned = page_ops.scan_pages(stored)
     latest = page_ops.latest_page_fetch(scanned)
     chosen = latest.select("page_id")
-    staged = page_ops.staged_page_rows(scanned, sites).join(chosen, "page_id")
+    staged = page_ops.staged_page_rows(scanned, sites, made=made).join(chosen, "page_id")
     first = page_ops.broadcast_runs_if_small(page_ops.staged_first_page_counts(staged))
     counts = latest.select(*schemas.RUN_KEY).distinct().join(first, schemas.RUN_KEY, "left")
     cards = captures.cards_in_range(page_ops.staged_cards(staged), first)
@@ -116,7 +117,18 @@ def run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, web
     ``require_all`` makes a day without a readable run fatal (raising before
     any write); otherwise such days are reported as failed and skipped."""
     tables = DailyTables(out_root)
-    classified, counts, stored, chosen = day_cards(result_pages, sites, website, days)
+    made: list[str] = []
+    try:
+        return _run_days(spark, result_pages, sites, website, days, tables, require_all, made)
+    finally:
+        # The outputs are written tables; the staged rows behind them are not
+        # needed once the run has finished (or failed).
+        session.remove_staged(spark, made)
+
+
+def _run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, website: str,
+              days: list[dt.date], tables: DailyTables, require_all: bool, made: list[str]) -> DataFrame:
+    classified, counts, stored, chosen = day_cards(result_pages, sites, website, days, made)
     summary = _day_summary(spark, counts, stored, chosen)
     ok_days, failed = [], []
     for day in days:
@@ -128,7 +140,7 @@ def run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, web
 
     reports = []
     if ok_days:
-        kept = session.stage(classified.where(F.col("snapshot_date").isin(ok_days)), "daily-cards")
+        kept = session.stage(classified.where(F.col("snapshot_date").isin(ok_days)), "daily-cards", made)
         per_day = {r["snapshot_date"]: r for r in kept.groupBy("snapshot_date").agg(
             F.count(F.lit(1)).alias("cards"),
             F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("bigint").alias("listings"),

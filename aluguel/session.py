@@ -55,12 +55,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/aluguel-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared
     checkpoint folder and return it read back: a lineage cut that survives
     lost executors, stored columnar and compressed (cheaper than an RDD
-    checkpoint for wide text rows), and read once per later use."""
+    checkpoint for wide text rows), and read once per later use.
+
+    The new folder's path is appended to ``made`` when given, so a job whose
+    result no longer depends on it can remove it (``remove_staged``)."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession, made: list[str]) -> None:
+    """Delete staging folders this run created with ``stage`` (and only those)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in made:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).delete(hpath, True)
+    made.clear()

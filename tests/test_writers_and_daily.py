@@ -123,3 +123,19 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_root):
     header = open(next(os.path.join(tmp_root, "csv", f) for f in os.listdir(tmp_root + "/csv")
                        if f.endswith(".csv"))).readline().strip()
     assert header == ",".join(f.name for f in schemas.SNAPSHOT_LISTINGS.fields)
+
+
+def test_daily_run_removes_its_staging_folders(spark, data_dir, tmp_root):
+    from aluguel import session
+    folder = session.shared_dir(spark)
+    local = folder.removeprefix("file:")
+
+    def staging():
+        return {n for n in os.listdir(local) if n.startswith(("aluguel-page-rows-", "aluguel-daily-cards-"))} \
+            if os.path.isdir(local) else set()
+
+    before = staging()
+    root = f"{data_dir}/sf0.001"
+    website, day = jobs.busiest_page_day(spark, root)
+    daily.daily_run(spark, tables.result_pages(spark, root), tables.sites(spark, root), website, day, tmp_root).count()
+    assert staging() == before
