@@ -139,3 +139,26 @@ def test_daily_run_removes_its_staging_folders(spark, data_dir, tmp_root):
     website, day = jobs.busiest_page_day(spark, root)
     daily.daily_run(spark, tables.result_pages(spark, root), tables.sites(spark, root), website, day, tmp_root).count()
     assert staging() == before
+
+
+def test_capture_writes_replace_only_their_days(spark, data_dir, tmp_root):
+    from aluguel.plans import captures as capture_plans
+    root = f"{data_dir}/odd"
+    cards, titles, sites = tables.card_texts(spark, root), tables.search_titles(spark, root), tables.sites(spark, root)
+    listings_root, rejects_root = capture_plans.write_card_captures(spark, cards, titles, sites, tmp_root)
+    full_listings = spark_rows(capture_plans.read_listings(spark, listings_root))
+    full_rejects = spark_rows(capture_plans.read_rejects(spark, rejects_root))
+    # Rerun one website-day with its rejected cards removed: only that day changes.
+    website, day = cards.select("website", "snapshot_date").orderBy("website", "snapshot_date").first()
+    rejected = capture_plans.read_rejects(spark, rejects_root).where(
+        (F.col("website") == website) & (F.col("snapshot_date") == day)).select(*schemas.CARD_KEY)
+    one_day = (cards.where((F.col("website") == website) & (F.col("snapshot_date") == day))
+               .join(rejected, schemas.CARD_KEY, "left_anti"))
+    capture_plans.write_card_captures(spark, one_day, titles, sites, tmp_root)
+    listings = spark_rows(capture_plans.read_listings(spark, listings_root))
+    rejects = spark_rows(capture_plans.read_rejects(spark, rejects_root))
+    assert listings == full_listings
+    assert rejects == [r for r in full_rejects if not (r[0] == website and r[1] == day.isoformat())]
+    # Rerunning everything restores the first result.
+    capture_plans.write_card_captures(spark, cards, titles, sites, tmp_root)
+    assert spark_rows(capture_plans.read_rejects(spark, rejects_root)) == full_rejects
