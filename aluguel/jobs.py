@@ -249,6 +249,20 @@ def backfill_daily_runs(spark: SparkSession, root: str) -> DataFrame:
     return listings
 
 
+@job
+def daily_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job over every stored day of the busiest website; the run
+    report it writes: status, fetched and chosen pages, runs, unreadable
+    runs, cards, listings and rejects per day."""
+    website, _ = busiest_page_day(spark, root)
+    pages = tables.result_pages(spark, root)
+    bounds = pages.where(F.col("website") == website).agg(
+        F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi")).first()
+    out = session.scratch_path(spark, "backfill")
+    daily.backfill(spark, pages, tables.sites(spark, root), website, bounds["lo"], bounds["hi"], out)
+    return daily.run_reports(spark, out, website)
+
+
 @job
 def local_extract_export(spark: SparkSession, root: str) -> DataFrame:
     """One search's listings of one day exported as CSV and Parquet; the CSV read back."""

@@ -206,6 +206,13 @@ def daily_run(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, we
     return processed_listings(spark, out_root, website, [day])
 
 
+def run_reports(spark: SparkSession, out_root: str, website: str) -> DataFrame:
+    """The run reports the daily job wrote for ``website`` (one row per day run)."""
+    return (storage.read_partitioned(spark, DailyTables(out_root).reports, REPORT_SCHEMA)
+            .where(F.col("website") == website)
+            .select(*[f.name for f in REPORT_SCHEMA.fields]))
+
+
 def daily_rejects(spark: SparkSession, out_root: str, website: str, day: dt.date) -> DataFrame:
     """The rejects the daily job wrote for one website and day."""
     return (storage.read_partitioned(spark, DailyTables(out_root).rejects, schemas.DAILY_REJECTS)

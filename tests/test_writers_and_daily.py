@@ -162,3 +162,14 @@ def test_capture_writes_replace_only_their_days(spark, data_dir, tmp_root):
     # Rerunning everything restores the first result.
     capture_plans.write_card_captures(spark, cards, titles, sites, tmp_root)
     assert spark_rows(capture_plans.read_rejects(spark, rejects_root)) == full_rejects
+
+
+def test_daily_run_report_balances(spark, data_dir):
+    root = f"{data_dir}/odd"
+    report = jobs.daily_run_report(spark, root).collect()
+    assert report
+    assert all(r["cards"] == r["listings"] + r["rejects"] for r in report)
+    assert all(r["status"] in ("ok", "failed") for r in report)
+    ok = [r for r in report if r["status"] == "ok"]
+    assert all(r["runs"] > r["unreadable_runs"] for r in ok)
+    assert sum(r["listings"] for r in ok) == jobs.backfill_daily_runs(spark, root).count()
