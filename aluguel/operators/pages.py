@@ -95,10 +95,12 @@ def spread(pages: DataFrame) -> DataFrame:
     splits and are left alone, so their HTML is never shuffled."""
     if pages.isStreaming:
         return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    try:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        splits = pages.rdd.getNumPartitions()
+    except Exception:
+        return pages  # a session without RDD access: keep the input's own splits
+    return pages.repartition(cores) if splits < cores else pages
 
 
 def page_text_struct() -> F.Column:
