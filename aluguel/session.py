@@ -16,6 +16,10 @@ JOB_CONF = {
     # Result pages are large strings: keep Arrow batches into the HTML reader small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Streaming state (runs waiting for page 1, card keys already counted) in
+    # RocksDB on local disk, checkpointed with the query, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
