@@ -547,6 +547,12 @@ def top_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
     return history.top_neighborhoods(_combined(spark, root))
 
 
+@job
+def rent_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Daily median rent and rent per square metre per city, state and listing kind."""
+    return history.rent_by_city(_capture_listings(spark, root), tables.searches(spark, root))
+
+
 @job
 def new_and_gone_listings(spark: SparkSession, root: str) -> DataFrame:
     """Listings appearing or disappearing between consecutive captured days of a search."""

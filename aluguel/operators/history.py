@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aluguel import schemas, session
+from aluguel.operators.pages import broadcast_runs_if_small
 from aluguel.sources import snapshots as snapshot_source
 
 DAY_KEY, LISTING = schemas.DAY_KEY, schemas.LISTING_COLUMNS
@@ -208,3 +209,25 @@ SELECT website, snapshot_date, CAST(rank AS INTEGER) AS rank, neighborhood, list
                                ORDER BY listings DESC, neighborhood COLLATE "binary" ASC) AS rank
   FROM (SELECT website, snapshot_date, neighborhood, count(*) AS listings FROM {_COMBINED} GROUP BY ALL))
 WHERE rank <= 5"""
+
+
+def rent_by_city(listings: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per website, day, city, state and listing kind (rent or holiday): the
+    number of listings, their median rent and the median rent per square
+    metre (over listings with an area), using the saved search each listing
+    was captured from.  Nationwide searches have no city or state.
+
+    The saved searches (one row per search) are broadcast to the listings
+    when a count shows they are few enough."""
+    group = [*DAY_KEY, "city", "state", "listing_kind"]
+    places = broadcast_runs_if_small(searches.select("search_url", "city", "state", "listing_kind"))
+    located = listings.join(places, "search_url", "left")
+    stats = located.groupBy(*group).agg(F.count(F.lit(1)).alias("listings"))
+    median = exact_median(located, group, "price", "median_price").alias("m")
+    per_sqm = exact_median(located.where(F.col("area") > 0).withColumn("_ppsqm", F.col("price") / F.col("area")),
+                           group, "_ppsqm", "median_price_per_sqm").alias("q")
+    def same(other: str) -> list[F.Column]:
+        return [F.col(f"s.{c}").eqNullSafe(F.col(f"{other}.{c}")) for c in group]
+
+    return (stats.alias("s").join(median, same("m")).join(per_sqm, same("q"), "left")
+             .select(*[F.col(f"s.{c}") for c in group], "s.listings", "m.median_price", "q.median_price_per_sqm"))

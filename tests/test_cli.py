@@ -8,7 +8,7 @@ from aluguel.__main__ import _job_names, main
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
-    assert "extract_listings " in out and len(_job_names()) == 69
+    assert "extract_listings " in out and len(_job_names()) == 70
 
 
 def test_runs_a_job(spark, data_dir, tmp_path, capsys):

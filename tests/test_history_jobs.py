@@ -107,3 +107,21 @@ def test_exact_median_matches_python(spark):
     for g, v in rows:
         expected.setdefault(g, []).append(v)
     assert got == {g: statistics.median(vs) for g, vs in expected.items()}
+
+
+def test_rent_by_city_matches_brute_force(spark, data_dir):
+    import statistics
+
+    import pyarrow.parquet as pq
+    root = f"{data_dir}/odd"
+    places = {s["search_url"]: (s["city"], s["state"], s["listing_kind"])
+              for s in pq.read_table(f"{root}/searches.parquet").to_pylist()}
+    groups_ = defaultdict(list)
+    for r in jobs.extract_card_captures(spark, root).collect():
+        groups_[(r["website"], r["snapshot_date"], *places.get(r["search_url"], (None, None, None)))].append(r)
+    expected = []
+    for key, rows in groups_.items():
+        ratios = [r["price"] / r["area"] for r in rows if r["area"] is not None and r["area"] > 0]
+        expected.append((*key, len(rows), statistics.median(r["price"] for r in rows),
+                         statistics.median(ratios) if ratios else None))
+    assert spark_rows(jobs.rent_by_city(spark, root)) == rows_of(expected)
