@@ -265,11 +265,11 @@ _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"                                   # comment
     r"|<[!?][^>]*>?"                                        # declaration, processing instruction
     r"|</([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"              # end tag: name
-    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag: name, attributes
+    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^=>]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?)*+)>",  # start tag: name, attributes
     re.S,
 )
-_ATTRS = re.compile(
-    r"""(?:(?<=['"\s/])|^)([^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?""")
+# A quote opens a value only right after the equals sign; anywhere else it is an ordinary character.
+_ATTRS = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'][^\s]*)?)?")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\t\n\r\f />])", re.I) for tag in HIDDEN_TAGS}
 
 
@@ -278,7 +278,7 @@ def _class_of(attributes: str) -> str | None:
         return None
     for m in _ATTRS.finditer(attributes):
         if m.group(1).lower() == "class":
-            value = m.group(3)
+            value = m.group(2)
             if value is None:
                 return None
             if value[:1] in ("'", '"'):

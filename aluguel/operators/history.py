@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aluguel import schemas, session
-from aluguel.operators.pages import broadcast_runs_if_small
 from aluguel.sources import snapshots as snapshot_source
 
 DAY_KEY, LISTING = schemas.DAY_KEY, schemas.LISTING_COLUMNS
@@ -90,31 +89,18 @@ def approx_rent_quantiles(snapshots: DataFrame, accuracy: int = QUANTILE_ACCURAC
             .select(*DAY_KEY, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))]))
 
 
-# Below this many distinct listings a group is counted exactly: one register
-# collision in the sketch is already more than 5% of a count under 20, and
-# Spark's HyperLogLog++ has no exact small-cardinality mode.
-EXACT_BELOW = 1000
-
-
-def approx_distinct_listings(snapshots: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_listings(snapshots: DataFrame, log_size: int = 14) -> DataFrame:
     """Per website and day: rows and the number of distinct listings (NULLs
     equal to NULLs), never above the row count.
 
-    Large groups use a HyperLogLog++ sketch (relative error ``rsd``); groups
-    whose estimate is under ``exact_below`` are counted exactly by a second,
-    partially aggregated pass over just their rows, whose map-side combine
-    collapses repeats before any shuffle.  The sketch hashes each listing's
+    One theta sketch of ``2 ** log_size`` hashes per group: exact for groups
+    with fewer distinct listings, within about 1% beyond.  It takes each listing's
     JSON form, whose field names keep apart rows that differ only in which
-    column is NULL (hashing the struct skips NULL fields, so those collide)."""
-    est = F.approx_count_distinct(F.to_json(F.struct(*LISTING)), rsd)
-    stats = snapshots.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("rows"), est.alias("_est"))
-    small = stats.where(F.col("_est") < exact_below).select(*DAY_KEY)
-    exact = (snapshots.join(small, DAY_KEY, "left_semi")
-             .select(*DAY_KEY, *LISTING).distinct()
-             .groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("_exact")))
-    return (stats.join(exact, DAY_KEY, "left")
-                 .select(*DAY_KEY, "rows",
-                         F.least(F.coalesce("_exact", "_est"), F.col("rows")).alias("distinct_listings")))
+    column is NULL."""
+    listing = F.to_json(F.struct(*LISTING)).alias("_listing")
+    return (snapshots.select(*DAY_KEY, listing).groupBy(*DAY_KEY)
+            .agg(F.count(F.lit(1)).alias("rows"), F.expr(f"theta_sketch_estimate(theta_sketch_agg(_listing, {log_size}))").alias("_n"))
+            .select(*DAY_KEY, "rows", F.least("_n", "rows").alias("distinct_listings")))
 
 
 def top_neighborhoods(snapshots: DataFrame, k: int = 5) -> DataFrame:
@@ -220,7 +206,7 @@ def rent_by_city(listings: DataFrame, searches: DataFrame) -> DataFrame:
     The saved searches (one row per search) are broadcast to the listings
     when a count shows they are few enough."""
     group = [*DAY_KEY, "city", "state", "listing_kind"]
-    places = broadcast_runs_if_small(searches.select("search_url", "city", "state", "listing_kind"))
+    places = searches.select("search_url", "city", "state", "listing_kind")
     located = listings.join(places, "search_url", "left")
     stats = located.groupBy(*group).agg(F.count(F.lit(1)).alias("listings"))
     median = exact_median(located, group, "price", "median_price").alias("m")

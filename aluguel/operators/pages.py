@@ -52,33 +52,9 @@ def has_key() -> F.Column:
     return F.col("search_url").isNotNull() & F.col("page_no").isNotNull()
 
 
-# Site profiles are one row per portal.  Up to this many rows they are
-# broadcast explicitly, so page rows (and their HTML) are never shuffled to
-# meet them, whatever the session's automatic broadcast threshold is.
-PROFILE_BROADCAST_ROWS = 10_000
-
-
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = PROFILE_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-# Run-level tables (one row per website, day and search) up to this many rows
-# are broadcast to the card rows they filter, after a count proves the size;
-# beyond it the join shuffles both sides (and adaptive execution splits skew).
-RUNS_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_runs_if_small(runs: DataFrame, max_rows: int = RUNS_BROADCAST_ROWS) -> DataFrame:
-    """``runs`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(runs) if small_enough_to_broadcast(runs, max_rows) else runs
-
-
 def site_profile(sites: DataFrame, *columns: str) -> DataFrame:
-    """The given profile columns, marked for broadcast when the profile table
-    is as small as expected; a plain (shuffled) join otherwise."""
-    profile = sites.select("website", *columns)
-    return F.broadcast(profile) if small_enough_to_broadcast(sites) else profile
+    """The given profile columns; one row per portal."""
+    return sites.select("website", *columns)
 
 
 def with_profile(pages: DataFrame, sites: DataFrame) -> DataFrame:
@@ -86,21 +62,16 @@ def with_profile(pages: DataFrame, sites: DataFrame) -> DataFrame:
     return pages.join(site_profile(sites, "page_size", "next_page_suffix", *SELECTOR_COLUMNS), "website", "left")
 
 
+# Session setting: number of tasks to spread stored pages over before their HTML
+# is read.  Useful for a table stored as a few large files; unset, pages are read
+# where they lie and their HTML is never shuffled.
+HTML_TASKS = "aluguel.html.tasks"
+
+
 def spread(pages: DataFrame) -> DataFrame:
-    """Give the HTML reader at least one task per core.
-
-    A table stored as a few large row groups yields fewer input splits than
-    the session has cores, and one task would read every page; such an input
-    is redistributed round-robin first.  Large inputs already have many
-    splits and are left alone, so their HTML is never shuffled."""
-    if pages.isStreaming:
-        return pages
-    try:
-        cores = pages.sparkSession.sparkContext.defaultParallelism
-        splits = pages.rdd.getNumPartitions()
-    except Exception:
-        return pages  # a session without RDD access: keep the input's own splits
-    return pages.repartition(cores) if splits < cores else pages
+    """``pages`` dealt over as many tasks as the session's ``HTML_TASKS`` asks for."""
+    tasks = pages.sparkSession.conf.get(HTML_TASKS, None)
+    return pages.repartition(int(tasks)) if tasks and not pages.isStreaming else pages
 
 
 def page_text_struct() -> F.Column:

@@ -27,22 +27,21 @@ def write_card_captures(spark: SparkSession, card_texts: DataFrame, search_title
     """Classify in-range captured cards and write listings and rejects under
     ``out_root``; returns the two table paths."""
     made: list[str] = []
-    classified = session.stage(captures.extract_card_captures(card_texts, search_titles, sites), "captures", made)
     listings_root, rejects_root = f"{out_root}/{LISTINGS}", f"{out_root}/{REJECTS}"
-    per_day = (classified.groupBy(*schemas.DAY_KEY)
-               .agg(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("listings"),
-                    F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("rejects"))
-               .collect())
-    listings = card_ops.valid_listings(classified, CARD_KEY)
-    rejects = card_ops.rejected_cards(classified, CARD_KEY)
-    fine = ("search_url", "page_no", "card_pos")
-    storage.write_partitioned(listings, listings_root, cluster_by=fine)
-    storage.write_partitioned(rejects, rejects_root, cluster_by=fine)
-    storage.empty_stale_partitions(spark, listings_root, [(r["website"], r["snapshot_date"]) for r in per_day
-                                                          if not r["listings"]], schemas.DAILY_LISTINGS)
-    storage.empty_stale_partitions(spark, rejects_root, [(r["website"], r["snapshot_date"]) for r in per_day
-                                                         if not r["rejects"]], schemas.DAILY_REJECTS)
-    session.remove_staged(spark, made)
+    try:
+        classified = session.stage(captures.extract_card_captures(card_texts, search_titles, sites), "captures", made)
+        good, bad = F.col("reason").isNull(), F.col("reason").isNotNull()
+        counts = classified.groupBy(*schemas.DAY_KEY).agg(F.count_if(good).alias("listings"), F.count_if(bad).alias("rejects"))
+        # Days come from the input, so a day whose cards are now all out of range is replaced too.
+        per_day = card_texts.select(*schemas.DAY_KEY).distinct().join(counts, schemas.DAY_KEY, "left").collect()
+        fine = ("search_url", "page_no", "card_pos")
+        storage.write_partitioned(card_ops.valid_listings(classified, CARD_KEY), listings_root, cluster_by=fine)
+        storage.write_partitioned(card_ops.rejected_cards(classified, CARD_KEY), rejects_root, cluster_by=fine)
+        for root, column, schema in ((listings_root, "listings", schemas.DAILY_LISTINGS), (rejects_root, "rejects", schemas.DAILY_REJECTS)):
+            empty = [(r["website"], r["snapshot_date"]) for r in per_day if not r[column]]
+            storage.empty_stale_partitions(spark, root, empty, schema)
+    finally:
+        session.remove_staged(spark, made)
     return listings_root, rejects_root
 
 

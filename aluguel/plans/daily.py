@@ -95,8 +95,9 @@ def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: lis
     latest = page_ops.latest_page_fetch(scanned)
     chosen = latest.select("page_id")
     staged = page_ops.staged_page_rows(scanned, sites, made=made).join(chosen, "page_id")
-    first = page_ops.broadcast_runs_if_small(page_ops.staged_first_page_counts(staged))
-    counts = latest.select(*schemas.RUN_KEY).distinct().join(first, schemas.RUN_KEY, "left")
+    first = page_ops.staged_first_page_counts(staged)
+    # Every run with a stored page counts, also one whose fetches all failed.
+    counts = scanned.where(page_ops.has_key()).select(*schemas.RUN_KEY).distinct().join(first, schemas.RUN_KEY, "left")
     cards = captures.cards_in_range(page_ops.staged_cards(staged), first)
     return card_ops.classify(cards, LISTING_KEY), counts, stored, chosen
 
@@ -174,7 +175,7 @@ def _write_days(spark: SparkSession, df: DataFrame, root: str, website: str, day
     """Replace the partitions of ``days``: rows via dynamic overwrite, and an
     explicitly empty partition for each day that has no rows."""
     storage.write_partitioned(df, root, cluster_by=("search_url", "page_no", "card_pos"))
-    storage.empty_stale_partitions(spark, root, [(website, day) for day in empty_days], schema)
+    storage.empty_stale_partitions(spark, root, [(website, day) for day in empty_days], schema, create=True)
 
 
 def promote_days(spark: SparkSession, tables: DailyTables, website: str, days: list[dt.date]) -> None:
@@ -184,7 +185,7 @@ def promote_days(spark: SparkSession, tables: DailyTables, website: str, days: l
     storage.write_partitioned(raw, tables.processed, cluster_by=("search_url", "page_no", "card_pos"))
     present = {r[0] for r in raw.select("snapshot_date").distinct().collect()}
     storage.empty_stale_partitions(spark, tables.processed, [(website, d) for d in days if d not in present],
-                                   schemas.DAILY_LISTINGS)
+                                   schemas.DAILY_LISTINGS, create=True)
 
 
 def processed_listings(spark: SparkSession, out_root: str, website: str, days: list[dt.date]) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aluguel import schemas
+from aluguel import schemas, session
 from aluguel.plans import extract
 from aluguel.sources import storage
 
@@ -29,8 +29,13 @@ def local_extract_export(spark: SparkSession, result_pages: DataFrame, sites: Da
     A search without valid cards gives files that hold only the header or the
     schema."""
     rows = extract.search_listings(result_pages, sites, search_url, day).select(*extract.EXPORT_COLUMNS)
-    storage.write_csv(rows, f"{out_dir}/csv", single_file=True)
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/parquet")
+    made: list[str] = []
+    # One search and day: the rows are staged once and written twice.
+    rows = session.stage(rows, "export", made)
+    order = ("page_no", "card_pos")
+    storage.write_csv(rows, f"{out_dir}/csv", single_file=True, order=order)
+    rows.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite").parquet(f"{out_dir}/parquet")
+    session.remove_staged(spark, made)
     return storage.read_csv(spark, f"{out_dir}/csv", EXPORT_SCHEMA)
 
 

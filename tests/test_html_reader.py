@@ -116,3 +116,11 @@ def test_unclosed_list_items_do_not_leak_fields():
 def test_title_only_reader_stops_early():
     html = page(*[card() for _ in range(500)])
     assert read_page(html, TITLE, None, (None,) * 5, want_cards=False) == ("42 Imóveis", [])
+
+
+@pytest.mark.parametrize("attribute", ["data-city=d'Oeste", "title='d'Oeste'", 'title="5" tv"', "a=b='c'", "d'x", 'alt = "a > b"'])
+def test_stray_quotes_do_not_lose_cards(attribute):
+    page = f'<h1 class="t">2 casas</h1><div {attribute} class="card"><p class="p">R$ 900</p></div><div class=card><p class="p">it\'s "R$ 5"</p></div>'
+    args = (page, ".t", ".card", [".p"] * 5)
+    got = read_page(*args)
+    assert got == read_page(*args, stdlib=True) and len(got[1]) == 2
