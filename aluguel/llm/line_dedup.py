@@ -86,7 +86,8 @@ def without_lines(docs: DataFrame, dropped: DataFrame, key: str = "doc_id", text
     """``docs`` without the lines that ``LineRuns.add`` reports, plus ``n_lines``
     (before) and ``n_dropped``.  The lines that stay are unchanged."""
     docs = docs.drop("n_lines", "n_dropped", "dropped", "line_doc")
-    joined = docs.join(dropped, F.col(key) == F.col("line_doc"), "left").drop("line_doc")
+    # Documents that lose lines are a share of all, so their list is joined by shuffle at any size.
+    joined = docs.join(dropped.hint("merge"), F.col(key) == F.col("line_doc"), "left").drop("line_doc")
     names = docs.columns
     at = names.index(text)
 
