@@ -152,23 +152,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     sizes = reps.select("id", "n", "last", "first")
 
-    # 1. Groups: every set against one leading set per shingle, twice with other leaders.
-    links, groups = None, None
-    for leading in (F.min, F.max):
-        open_sets = postings if groups is None else (
-            postings.join(groups, F.col("id") == F.col("node"), "left")
-            .withColumn("g", F.coalesce("component", "id")).drop("node", "component"))
-        lead = open_sets.groupBy("token").agg(leading(F.struct("id", "n")).alias("lead"))
-        pairs = (open_sets.join(lead, "token").withColumn("m", F.col("lead.n")).filter(fits)
-                 .select(F.col("lead.id").alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
-        if groups is not None:
-            side = groups.select(F.col("node"), F.col("component"))
-            pairs = (pairs.join(side.toDF("a", "ga"), "a", "left").join(side.toDF("b", "gb"), "b", "left")
-                     .filter("coalesce(ga, a) <> coalesce(gb, b)").select("a", "b"))
-        pairs = _within_bounds(pairs, sizes, percent)
-        found = verify.similar(pairs)
-        links = found if links is None else links.union(found)
-        groups = connected(links)
+    # 1. Groups: every set against the leading set of each of its shingles.
+    lead = postings.groupBy("token").agg(F.min(F.struct("id", "n")).alias("lead"))
+    pairs = (postings.join(lead, "token").withColumn("m", F.col("lead.n")).filter(fits)
+             .select(F.col("lead.id").alias("a"), F.col("id").alias("b")).filter("a <> b").distinct())
+    links = verify.similar(_within_bounds(pairs, sizes, percent))
+    groups = connected(links)
 
     # 2. The matrix of shingles and groups; only shingles of two or more groups matter.
     members = (postings.join(groups, F.col("id") == F.col("node"), "left")
