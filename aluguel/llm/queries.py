@@ -75,7 +75,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     The labelled table has ``LABELLED_TEXTS`` documents that hold digits, with the
     patterns' matches and keys in configuration lines as labels."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    chosen = docs.filter(F.col("text").rlike("[0-9]{3}")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS).collect()
+    ids = docs.filter(F.col("text").rlike("[0-9]{3}")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
+    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").collect()  # only the chosen texts leave their tasks
     labelled = [(r.text, pii.pattern_spans(r.text) + [(*m.span(1), "key") for m in re.finditer(KEY_LINE, r.text)]) for r in chosen]
     found = pii.find_personal_data(docs, pii.train(labelled)).withColumn("base", F.filter("found", lambda s: ~s["by_model"]))
 
