@@ -83,3 +83,12 @@ def remove_staged(spark: SparkSession, made: list[str]) -> None:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(conf).delete(hpath, True)
     made.clear()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so once the garbage collector finds their plans unused, which may
+    take half an hour on a driver with free memory; a long chain of large jobs
+    would fill the disks with files that nothing reads any more."""
+    spark.sparkContext._jvm.System.gc()
