@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aluguel import session
@@ -110,8 +110,10 @@ class _Verifier:
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that reach the similarity, staged."""
-        pairs, words = session.stage(pairs.select("a", "b"), "pairs"), self._words
-        ids = session.stage(pairs.select("a").union(pairs.select("b")).distinct(), "pair-ids")
+        spark, words, made = self._docs.sparkSession, self._words, []
+        pairs = session.stage(pairs.select("a", "b"), "pairs", made)
+        session.release_shuffles(spark)
+        ids = session.stage(pairs.select("a").union(pairs.select("b")).distinct(), "pair-ids", made)
         # Few enough ids go to every executor, so texts need no shuffle; more are joined by shuffle.
         ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
         texts = self._docs.join(ids, F.col("id") == F.col("a"), "left_semi")
@@ -123,12 +125,20 @@ class _Verifier:
                 flat = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
                 yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["id", "s"])
 
-        sets = session.stage(texts.mapInArrow(convert, "id long, s array<long>"), "pair-sets")
+        sets = session.stage(texts.mapInArrow(convert, "id long, s array<long>"), "pair-sets", made)
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b"))
         shared = F.size(F.array_intersect("sa", "sb"))
-        return session.stage(both.select("a", "b", shared.alias("i"), (F.size("sa") + F.size("sb")).alias("s"))
-                             .filter(f"100 * i >= {self._percent} * (s - i)").select("a", "b"), "similar")
+        similar = session.stage(both.select("a", "b", shared.alias("i"), (F.size("sa") + F.size("sb")).alias("s"))
+                                .filter(f"100 * i >= {self._percent} * (s - i)").select("a", "b"), "similar")
+        _finish(spark, made)
+        return similar
+
+
+def _finish(spark: SparkSession, made: list[str]) -> None:
+    """Free the disk space of tables and shuffles that nothing reads any more."""
+    session.remove_staged(spark, made)
+    session.release_shuffles(spark)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,15 +150,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     shingle, its whole word sequence; one without words, or NULL, has none and
     links with nothing.  Keys must be distinct integers."""
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    firsts = session.stage(_first_shingles(docs, words, percent, wide_cells(docs, words)), "first-shingles")
+    spark, read_once, made = docs.sparkSession, [], []
+    firsts = session.stage(_first_shingles(docs, words, percent, wide_cells(docs, words)), "first-shingles", read_once)
     verify = _Verifier(docs, words, percent)
 
     # Documents with equal sets: the smallest key stands for all.
-    same = session.stage(firsts.filter("n > 0").groupBy("set_key").agg(F.min("id").alias("rep")), "equal-sets")
-    reps = firsts.join(same, F.col("id") == F.col("rep"), "left_semi").drop("set_key")
-    postings = reps.select("id", "n", "last", F.size("first").alias("p"), F.explode("first").alias("token"))
-    shared = postings.select("token", "id").groupBy("token").agg(F.count("*").alias("df")).filter("df > 1").select("token")
-    postings = session.stage(postings.join(shared, "token"), "postings")
+    keys = session.stage(firsts.select("id", "n", "set_key"), "set-keys")
+    same = session.stage(keys.filter("n > 0").groupBy("set_key").agg(F.min("id").alias("rep")), "equal-sets")
+    reps = session.stage(firsts.join(same, F.col("id") == F.col("rep"), "left_semi").drop("set_key"), "representatives", made)
+    _finish(spark, read_once)
+    # Most shingles occur in one set only: until those are gone, rows carry nothing but shingle and id.
+    tokens = reps.select("id", F.explode("first").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1").select("token")
+    postings = session.stage(tokens.join(shared, "token").join(reps.select("id", "n", "last", F.size("first").alias("p")), "id"), "postings", made)
+    session.release_shuffles(spark)
     fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     sizes = reps.select("id", "n", "last", "first")
 
@@ -164,7 +179,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
                .select("token", "id", "n", "last", "p", F.coalesce("component", "id").alias("g")))
     matrix = members.groupBy("token", "g").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("last").alias("most_last"))
     several = matrix.groupBy("token").agg(F.count("*").alias("k")).filter("k > 1").select("token")
-    members = session.stage(members.join(several, "token"), "members")
+    members = session.stage(members.join(several, "token"), "members", made)
     matrix = matrix.join(several, "token").withColumnRenamed("g", "other")
     least = f"greatest(least_n, {percent} * n / 100)"
     # Of two similar sets, the one whose first shingles end earlier sees all that they share up to there.
@@ -181,8 +196,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
              .filter(f"(hits + m - query_p) * {100 + percent} >= {percent} * (n + m)")
              .select(F.least("query", "id").alias("a"), F.greatest("query", "id").alias("b")).distinct())
     groups = connected(links.union(verify.similar(pairs)))
+    _finish(spark, made)
 
-    return (firsts.select("id", "n", "set_key").join(same, "set_key", "left")
+    return (keys.join(same, "set_key", "left")
             .join(groups, F.col("rep") == F.col("node"), "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "id").alias("component_id")))
 
