@@ -41,6 +41,9 @@ BEDROOMS = r"([0-9]+)" + WS + r"*quarto"
 BATHROOMS = r"([0-9]+)" + WS + r"*ban[^\n]"
 GARAGE = r"([0-9]+)" + WS + r"*vaga"
 COUNT = r"([0-9]+)"
+# Areas that some portals state apart: '360 m² tot. 120 m² útil'.
+TOTAL_AREA = AREA + WS + "*tot"
+USABLE_AREA = AREA + WS + "*útil"
 
 # Brazilian number: digits, then groups of a dot and three digits, then an
 # optional decimal comma part that is read but not kept.
@@ -106,6 +109,11 @@ def strip_text(text: Column | str) -> Column:
     return F.btrim(_col(text), F.lit(WS_CHARS))
 
 
+def folded_text(text: Column | str) -> Column:
+    """Text for comparing: every run of white space one space, ends trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(_col(text), WS + "+", " ")))
+
+
 def result_count(title: Column | str, grouped: bool = False) -> Column:
     """Number of results read from a title: the first ASCII digit run.
 

@@ -116,6 +116,20 @@ def extract_listings_grouped(spark: SparkSession, root: str) -> DataFrame:
                                     staged=True)
 
 
+@job
+def extract_listings_with_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The extract with two more columns: total and usable area, where a portal states them apart."""
+    patterns = {"total_area": (text.TOTAL_AREA, None), "usable_area": (text.USABLE_AREA, None)}
+    return extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root), staged=True,
+                                    patterns=patterns)
+
+
+@job
+def grouped_reading_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Listings the corrected number reading would gain, lose or change."""
+    return extract.grouped_reading_changes(tables.result_pages(spark, root), tables.sites(spark, root))
+
+
 @job
 def scan_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages with a complete page key (read from the URL where missing)."""
@@ -477,6 +491,28 @@ def combine_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return _combined(spark, root)
 
 
+def _snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.combine_snapshots(snapshots.unpack_snapshot_files(tables.snapshot_files(spark, root)))
+
+
+@job
+def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """All listing rows of the snapshots kept as whole files, typed alike."""
+    return _snapshot_files(spark, root)
+
+
+@job
+def property_history(spark: SparkSession, root: str) -> DataFrame:
+    """How long each property was on offer and how its rent moved, over all stored snapshots."""
+    return history.property_history(_snapshot_files(spark, root).unionByName(_combined(spark, root)))
+
+
+@job
+def rent_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Median rent per month and location line, and overall, beside the month before."""
+    return history.rent_trend(_snapshot_files(spark, root).unionByName(_combined(spark, root)))
+
+
 @job
 def scan_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The largest stored snapshot (one website, one day), typed."""
@@ -553,6 +589,12 @@ def rent_by_city(spark: SparkSession, root: str) -> DataFrame:
     return history.rent_by_city(_capture_listings(spark, root), tables.searches(spark, root))
 
 
+@job
+def current_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listings on offer in the newest readable run of each active saved search."""
+    return history.current_listings(_capture_listings(spark, root), _capture_counts(spark, root), tables.searches(spark, root))
+
+
 @job
 def new_and_gone_listings(spark: SparkSession, root: str) -> DataFrame:
     """Listings appearing or disappearing between consecutive captured days of a search."""

@@ -8,7 +8,7 @@ but empty; only the former rejects a card.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,10 +45,11 @@ def extract_fields(texts: Column | str, patterns: Mapping[str, tuple[str, int |
 
 
 def listing_columns(grouped: bool = False, patterns: Mapping[str, tuple[str, int | None]] | None = None) -> list[Column]:
-    """The eight typed listing columns, in order, computed from the five texts.
+    """The eight typed listing columns, in order, computed from the five texts,
+    then one column for each further entry of the caller's ``patterns``.
 
     ``grouped`` reads thousands groups and centavos in price, fee and area."""
-    feats = extract_fields("features_text", patterns or FEATURE_PATTERNS)
+    feats = extract_fields("features_text", {**FEATURE_PATTERNS, **(patterns or {})})
     if grouped:
         feats["area"] = text.parse_area("features_text", grouped=True)
     return [
@@ -60,9 +61,15 @@ def listing_columns(grouped: bool = False, patterns: Mapping[str, tuple[str, int
         feats["bedrooms"].alias("bedrooms"),
         feats["bathrooms"].alias("bathrooms"),
         feats["garage"].alias("garage"),
+        *[feats[name].alias(name) for name in extra_columns(patterns)],
     ]
 
 
+def extra_columns(patterns: Mapping[str, tuple[str, int | None]] | None) -> list[str]:
+    """The names a pattern table adds to the listing columns."""
+    return [name for name in patterns or {} if name not in FEATURE_PATTERNS]
+
+
 def reject_reason(price: Column | str = "price") -> Column:
     """The first failure of a card, or NULL for a valid one."""
     price = F.col(price) if isinstance(price, str) else price
@@ -74,10 +81,11 @@ def reject_reason(price: Column | str = "price") -> Column:
              .when(price.isNull(), REJECT_REASONS[5]))
 
 
-def classify(cards: DataFrame, key: list[str], grouped: bool = False) -> DataFrame:
-    """``key`` columns, the eight listing columns, ``reason`` and the five texts."""
-    return (cards.select(*key, *schemas.CARD_TEXT_FIELDS, *listing_columns(grouped))
-                 .select(*key, *schemas.LISTING_COLUMNS, reject_reason().alias("reason"),
+def classify(cards: DataFrame, key: list[str], grouped: bool = False,
+             patterns: Mapping[str, tuple[str, int | None]] | None = None) -> DataFrame:
+    """``key`` columns, the listing columns, ``reason`` and the five texts."""
+    return (cards.select(*key, *schemas.CARD_TEXT_FIELDS, *listing_columns(grouped, patterns))
+                 .select(*key, *schemas.LISTING_COLUMNS, *extra_columns(patterns), reject_reason().alias("reason"),
                          *schemas.CARD_TEXT_FIELDS))
 
 
@@ -86,9 +94,10 @@ def listing_record(cards: DataFrame, key: list[str], grouped: bool = False) -> D
     return cards.select(*key, *listing_columns(grouped))
 
 
-def valid_listings(classified: DataFrame, key: list[str]) -> DataFrame:
-    """Cards with all five elements and a readable price, as typed listings."""
-    return classified.where(F.col("reason").isNull()).select(*key, *schemas.LISTING_COLUMNS)
+def valid_listings(classified: DataFrame, key: list[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Cards with all five elements and a readable price, as typed listings;
+    ``extra`` names further columns to keep."""
+    return classified.where(F.col("reason").isNull()).select(*key, *schemas.LISTING_COLUMNS, *extra)
 
 
 def rejected_cards(classified: DataFrame, key: list[str]) -> DataFrame:

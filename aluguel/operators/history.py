@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aluguel import schemas, session
+from aluguel.functions import text
 from aluguel.sources import snapshots as snapshot_source
 
 DAY_KEY, LISTING = schemas.DAY_KEY, schemas.LISTING_COLUMNS
@@ -40,7 +41,7 @@ def rent_summary_by_neighborhood(listings: DataFrame) -> DataFrame:
                          "m.median_price", "s.avg_condominium"))
 
 
-def exact_median(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+def exact_median(df: DataFrame, group: list[str], value: str, name: str, weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values
     for an even count) without holding a group's values in memory.
 
@@ -48,8 +49,9 @@ def exact_median(df: DataFrame, group: list[str], value: str, name: str) -> Data
     repeats collapse map-side; a window ordered by value then gives each
     distinct value its rank range.  The window sorts and can spill, so a hot
     group with many distinct values costs disk, not executor memory (Spark's
-    median aggregate keeps one in-memory counter per distinct value)."""
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    median aggregate keeps one in-memory counter per distinct value).
+    ``weight`` names a column saying how many rows a row stands for."""
+    counts = df.groupBy(*group, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
     ranked = (counts.withColumn("_hi", F.sum("_c").over(ordered))
@@ -177,6 +179,79 @@ def price_changes(listings: DataFrame, scope: list[str]) -> DataFrame:
                          F.col("b.price").alias("old_price"), F.col("a.price").alias("new_price")))
 
 
+def property_history(snapshots: DataFrame) -> DataFrame:
+    """Per property (website, address and location line, compared without case
+    or spacing): first and last day on offer, number of days, lowest rent on the
+    first and last day, and whether the website's latest day still shows it.
+
+    Rows without an address identify no property, but count for the latest day.
+    Rows collapse to one per property and day first, staged for both uses."""
+    key = ["website", "address", "neighborhood"]
+    daily = session.stage(
+        snapshots.select("website", text.folded_text("address").alias("address"),
+                         text.folded_text("neighborhood").alias("neighborhood"), "snapshot_date", "price")
+        .groupBy(*key, "snapshot_date").agg(F.min("price").alias("price")), "property-days")
+    latest = daily.groupBy("website").agg(F.max("snapshot_date").alias("latest"))
+    return (daily.where("address <> ''").groupBy(*key)
+            .agg(F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"),
+                 F.count("snapshot_date").alias("days"), F.min_by("price", "snapshot_date").alias("first_price"),
+                 F.max_by("price", "snapshot_date").alias("last_price"))
+            .join(latest, "website")
+            .select(*key, "first_day", "last_day", "days", "first_price", "last_price",
+                    (F.col("last_day") == F.col("latest")).alias("on_offer")))
+
+
+def rent_trend(snapshots: DataFrame) -> DataFrame:
+    """Per month and location line (compared without case or spacing), and per
+    month over all (location NULL): rows, median rent and that of the month before.
+
+    Everything comes from one staged count of rows per month, location and rent."""
+    group = ["month", "location"]
+    counts = session.stage(
+        snapshots.select(F.trunc("snapshot_date", "month").alias("month"),
+                         F.coalesce(text.folded_text("neighborhood"), F.lit("")).alias("location"), "price")
+        .groupBy(*group, "price").agg(F.count(F.lit(1)).alias("n")), "rent-counts")
+    counts = counts.unionByName(counts.withColumn("location", F.lit(None).cast("string")))
+    listings = counts.groupBy(*group).agg(F.sum("n").alias("listings"))
+    median = exact_median(counts.where("price IS NOT NULL"), group, "price", "median_price", weight="n")
+    months = session.stage(listings.alias("s").join(
+        median.alias("m"), [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in group], "left")
+        .select("s.month", "s.location", "s.listings", "m.median_price"), "rent-months")
+    before = months.select(F.add_months("month", 1).alias("month"), "location",
+                           F.col("median_price").alias("previous_median_price"))
+    return (months.alias("s").join(before.alias("b"), [F.col(f"s.{c}").eqNullSafe(F.col(f"b.{c}")) for c in group], "left")
+            .select("s.month", "s.location", "s.listings", "s.median_price", "b.previous_median_price"))
+
+
+def current_listings(listings: DataFrame, counts: DataFrame, searches: DataFrame) -> DataFrame:
+    """What is on offer now: distinct listings of every active search's newest
+    run with a readable result count (``counts``), with the number of searches
+    that show each and the latest day it was seen.
+
+    An older run never stands in for a newest one without listings."""
+    search = ["website", "search_url"]
+    newest = (counts.where("result_count IS NOT NULL").groupBy(*search).agg(F.max("snapshot_date").alias("snapshot_date"))
+              .join(searches.where("active").select(*search).distinct(), search))
+    return (listings.join(newest, schemas.RUN_KEY).groupBy("website", *LISTING, "search_url")
+            .agg(F.max("snapshot_date").alias("seen")).groupBy("website", *LISTING)
+            .agg(F.count("search_url").alias("searches"), F.max("seen").alias("last_seen")))
+
+
+def reading_changes(current: DataFrame, corrected: DataFrame, page_key: list[str]) -> DataFrame:
+    """Cards that two readings of the same pages take differently: ``gained`` or
+    ``lost`` by the corrected one, or ``changed`` in rent, fee or area."""
+    card, values = ["page_id", "card_pos"], ["price", "condominium", "area"]
+    old, new = current.alias("o"), corrected.alias("n")
+    was, now = F.col("o.page_id").isNotNull(), F.col("n.page_id").isNotNull()
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    return (old.join(new, [F.col(f"o.{c}") == F.col(f"n.{c}") for c in card], "full").where(~(was & now & same))
+            .select(*[F.coalesce(f"o.{c}", f"n.{c}").alias(c) for c in (*card, *page_key)],
+                    F.when(~was, "gained").when(~now, "lost").otherwise("changed").alias("change"),
+                    *[F.col(f"o.{c}") for c in values], *[F.col(f"n.{c}").alias(f"new_{c}") for c in values]))
+
+
 # -- DuckDB statements of the same results, over tables registered as views -----
 
 _COMBINED = f"({snapshot_source.COMBINE_SNAPSHOTS_SQL})"

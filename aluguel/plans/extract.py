@@ -16,43 +16,52 @@ card texts and run counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aluguel import schemas
-from aluguel.operators import captures
+from aluguel import schemas, session
+from aluguel.operators import captures, history
 from aluguel.operators import cards as card_ops
 from aluguel.operators import pages as page_ops
 
 PAGE_KEY = schemas.PAGE_KEY
+Patterns = Mapping[str, tuple[str, int | None]]
 LISTING_KEY = ["page_id", "card_pos", *PAGE_KEY]
 
 
 def classified_page_cards(scanned: DataFrame, sites: DataFrame, grouped: bool = False,
-                          counts: DataFrame | None = None) -> DataFrame:
+                          counts: DataFrame | None = None, patterns: Patterns | None = None) -> DataFrame:
     """In-range cards of keyed pages with listing columns, reason and texts."""
     if counts is None:
         counts = page_ops.first_page_counts(scanned, sites, grouped)
     cards = page_ops.explode_cards(scanned.where(page_ops.has_key()), sites, keep=tuple(PAGE_KEY))
     cards = captures.cards_in_range(cards, counts)
-    return card_ops.classify(cards, LISTING_KEY, grouped)
+    return card_ops.classify(cards, LISTING_KEY, grouped, patterns)
 
 
-def staged_classified_cards(scanned: DataFrame, sites: DataFrame, grouped: bool = False) -> DataFrame:
+def staged_classified_cards(scanned: DataFrame, sites: DataFrame, grouped: bool = False,
+                            patterns: Patterns | None = None) -> DataFrame:
     """classified_page_cards computed from staged_page_rows (one HTML scan)."""
-    staged = page_ops.staged_page_rows(scanned, sites, grouped)
+    return _classified_rows(page_ops.staged_page_rows(scanned, sites, grouped), grouped, patterns)
+
+
+def _classified_rows(staged: DataFrame, grouped: bool, patterns: Patterns | None = None) -> DataFrame:
     counts = page_ops.staged_first_page_counts(staged)
-    return card_ops.classify(captures.cards_in_range(page_ops.staged_cards(staged), counts), LISTING_KEY, grouped)
+    cards = captures.cards_in_range(page_ops.staged_cards(staged), counts)
+    return card_ops.classify(cards, LISTING_KEY, grouped, patterns)
 
 
 def extract_listings(result_pages: DataFrame, sites: DataFrame, grouped: bool = False,
-                     staged: bool = False) -> DataFrame:
+                     staged: bool = False, patterns: Patterns | None = None) -> DataFrame:
     """Valid listings of in-range pages: page_id, card_pos, page key, eight columns.
 
     Every fetch contributes (repeated fetches included).  Runs whose page 1
     yields no count contribute nothing; they are reported, not fatal.
     ``grouped`` reads counts, rents, fees and areas with thousands groups.
+    ``patterns`` maps further column names to (pattern with one captured digit
+    run, value without a match), read from each card's features text.
 
     ``staged=True`` reads and parses the HTML once and stages the card rows
     in the shared checkpoint folder (an eager job) before the page range is
@@ -60,9 +69,18 @@ def extract_listings(result_pages: DataFrame, sites: DataFrame, grouped: bool =
     plan, which scans the page table twice (once for page-1 titles) but lets
     filters added later by the caller reach the scan."""
     scanned = page_ops.scan_pages(result_pages)
-    classified = (staged_classified_cards(scanned, sites, grouped) if staged
-                  else classified_page_cards(scanned, sites, grouped))
-    return card_ops.valid_listings(classified, LISTING_KEY)
+    classified = (staged_classified_cards(scanned, sites, grouped, patterns) if staged
+                  else classified_page_cards(scanned, sites, grouped, patterns=patterns))
+    return card_ops.valid_listings(classified, LISTING_KEY, card_ops.extra_columns(patterns))
+
+
+def grouped_reading_changes(result_pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """Listings that reading numbers with thousands groups would gain, lose or
+    change, with both readings; the pages are parsed once."""
+    staged = session.stage(page_ops.page_rows(page_ops.scan_pages(result_pages), sites, both=True), "page-rows")
+    corrected = staged.withColumn("first_page_count", F.col("grouped_page_count"))
+    return history.reading_changes(card_ops.valid_listings(_classified_rows(staged, False), LISTING_KEY),
+                                   card_ops.valid_listings(_classified_rows(corrected, True), LISTING_KEY), PAGE_KEY)
 
 
 def union_pages(result_pages: DataFrame, sites: DataFrame) -> DataFrame:

@@ -49,6 +49,8 @@ RAW_SNAPSHOTS = struct(
     ("neighborhood", S), ("area", D), ("bedrooms", D), ("bathrooms", L), ("garage", D),
 )
 
+SNAPSHOT_FILES = struct(("file_id", L), ("source_path", S), ("content", T.BinaryType()))
+
 INPUTS = {
     "sites": SITES,
     "searches": SEARCHES,
@@ -56,6 +58,7 @@ INPUTS = {
     "card_texts": CARD_TEXTS,
     "search_titles": SEARCH_TITLES,
     "raw_snapshots": RAW_SNAPSHOTS,
+    "snapshot_files": SNAPSHOT_FILES,
 }
 
 # Key columns.

@@ -15,6 +15,8 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +67,36 @@ def scan_snapshot(raw: DataFrame, website: str, day: dt.date | str) -> DataFrame
                        *typed_listing_columns()))
 
 
+def unpack_snapshot_files(files: DataFrame) -> DataFrame:
+    """Snapshots kept as whole Parquet files in a table (``source_path``,
+    ``content``): one row per listing row of any file, shaped like the other
+    stored snapshots.
+
+    Each file is read with its own types and each of its columns cast alone, so
+    whole, floating and all-NULL counts of different days come out alike.  A
+    missing column is NULL; a file without columns, or a NULL one, has no rows."""
+    types = {"price": pa.float64(), "condominium": pa.float64(), "address": pa.string(), "neighborhood": pa.string(),
+             "area": pa.int64(), "bedrooms": pa.int64(), "bathrooms": pa.int64(), "garage": pa.int64()}
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1)):
+                if not content.is_valid:
+                    continue
+                for part in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
+                    if part.num_columns:
+                        columns = [part.column(n).cast(t) if n in part.schema.names else pa.nulls(len(part), t)
+                                   for n, t in types.items()]
+                        yield pa.record_batch([pa.array([path.as_py()] * len(part), pa.string()), *columns],
+                                              names=["source_path", *types])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LISTING_FIELDS.fields)
+    return files.select("source_path", "content").mapInArrow(unpack, f"source_path string, {fields}")
+
+
 def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each file path, its Parquet schema as 'name:type;...' ('' for no columns)."""
     import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
     for batch in batches:
         signatures = []
         for uri in batch["path"]:

@@ -47,6 +47,10 @@ def raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_snapshots")
 
 
+def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "snapshot_files")
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table exactly as stored: its own column names, order and types.
 
