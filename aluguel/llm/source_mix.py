@@ -3,8 +3,8 @@
 Each source gets a target size: its share of the whole by weight, but no more
 than ``most_repeats`` times what it has; what is cut off there goes to the other
 sources.  A source's documents are dealt into blocks by a hash.  A target of,
-say, 2.3 times the source takes every block twice and, of a third permutation,
-the blocks up to the remainder.  A splitting tree then divides the drawn blocks
+say, 2.3 times the source takes every block twice and fills the remainder from a
+third permutation, passing over each document that no longer fits.  A splitting tree then divides the drawn blocks
 among the output shards: at each node the left half of the shards gets a
 multivariate-hypergeometric share of every source's blocks, so every shard is a
 fair sample of the mixture and the quotas add up exactly.  Permuted blocks are
@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aluguel import session
 
@@ -56,6 +57,41 @@ def shard_quotas(blocks: list[int], shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def fill(units: DataFrame, gaps: dict[int, float]) -> tuple[DataFrame, dict[int, float]]:
+    """Fill each source's gap with its documents in the order of ``spot``, passing over each that does not fit.
+
+    Returns the stretches of that order and the gaps left, each smaller than any
+    document left.  A stretch takes the documents of at most ``room`` between
+    ``after`` and ``stop``, where the next one did not fit; NULL is an open end."""
+    spark, spot = units.sparkSession, units.schema["spot"].dataType
+    schema = StructType().add("source_no", "integer").add("room", "double").add("after", spot).add("stop", spot)
+    done, gaps, open_at = [], dict(gaps), dict.fromkeys(gaps)
+    while open_at := {i: spot for i, spot in open_at.items() if gaps[i] >= 1}:
+        ahead = spark.createDataFrame([(i, gaps[i], after, None) for i, after in open_at.items()], schema).drop("stop")
+        fitting = (units.select("source_no", "block", "spot", "mix_size").join(F.broadcast(ahead), "source_no")
+                   .filter((F.col("mix_size") > 0) & (F.col("mix_size") <= F.col("room"))
+                           & (F.col("after").isNull() | (F.col("spot") > F.col("after")))))
+        # Running sums over blocks find the block where the gap is full, those over its documents the place.
+        blocks = (fitting.groupBy("source_no", "room", "block", "spot.turn").agg(F.sum("mix_size").alias("n"))
+                  .withColumn("filled", F.expr("sum(n) over (partition by source_no order by turn, block"
+                                               " rows between unbounded preceding and current row)")))
+        full = blocks.groupBy("source_no").agg(F.max("filled").alias("whole"), F.min(F.when(
+            F.col("filled") > F.col("room"), F.struct("filled", "block", (F.col("filled") - F.col("n")).alias("before")))).alias("at"))
+        stops = (fitting.join(F.broadcast(full.select("source_no", "at.block", "at.before")), ["source_no", "block"])
+                 .withColumn("upto", F.col("before") + F.expr("sum(mix_size) over (partition by source_no order by spot"
+                                                              " rows between unbounded preceding and current row)"))
+                 .filter(F.col("upto") > F.col("room")).groupBy("source_no")
+                 .agg(F.min(F.struct("spot", (F.col("upto") - F.col("mix_size")).alias("taken"))).alias("stop")))
+        found, after = full.select("source_no", "whole").join(stops, "source_no", "left").collect(), open_at
+        open_at = {}
+        for r in found:
+            done.append((r.source_no, gaps[r.source_no], after[r.source_no], r.stop and r.stop.spot))
+            gaps[r.source_no] -= r.stop.taken if r.stop else r.whole
+            if r.stop:
+                open_at[r.source_no] = r.stop.spot
+    return spark.createDataFrame(done, schema), gaps
+
+
 def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most_repeats: float = 3.0,
                 shards: int = 64, seed: int = 17, key: str = "doc_id", source: str = "source") -> tuple[DataFrame, DataFrame]:
     """The mixture of ``docs`` (distinct keys, a ``size`` column), as two tables.
@@ -65,13 +101,15 @@ def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2
     taken copy: ``key``, ``copy`` (from 0), ``shard`` and ``place``, the order within the shard.
 
     Sources in code-point order, NULL last, take the weights in turn.  Documents
-    stay whole, so a source misses its target by less than its smallest documents'
-    size.  Documents of size 0 go with the full rounds of their source.  The same
+    stay whole, so a source misses its target by at most half the size of the
+    smallest document that its last round leaves out.  Documents of size 0 go with the full rounds of their source.  The same
     rows, parameters and seed give the same mixture in any partitioning."""
     spark = docs.sparkSession
     units = session.stage(docs.select(
         F.col(key).alias("mix_key"), F.col(source).alias("mix_source"), F.col(size).cast("long").alias("mix_size"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BLOCKS)).cast("int").alias("block")), "mix-sizes")
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BLOCKS)).cast("int").alias("block"))
+        .withColumn("spot", F.struct(F.xxhash64("block", "mix_source").alias("turn"), "block", F.xxhash64("mix_key").alias("place"), "mix_key")),
+        "mix-sizes")
     # One row per source: the mixture's own configuration.
     found = sorted(units.groupBy("mix_source").agg(F.sum("mix_size").alias("n")).collect(),
                    key=lambda r: (r.mix_source is None, (r.mix_source or "").encode()))
@@ -83,47 +121,20 @@ def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2
         "source_no int, plan_source string, source_size long, target double, rounds int, rest double")
     units = units.join(plan, F.col("mix_source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
 
-    # The last, partial round: permuted blocks while they fit ...
-    block_sizes = units.groupBy("source_no", "block", "rest").agg(F.sum("mix_size").alias("block_size"))
-    running = ("sum(block_size) over (partition by source_no order by xxhash64(block, source_no), block"
-               " rows between unbounded preceding and current row)")
-    block_sizes = block_sizes.withColumn("filled", F.expr(running))
-    cut = block_sizes.withColumn("fits", F.col("filled") <= F.col("rest"))
-    next_block = (cut.filter("not fits").groupBy("source_no")
-                  .agg(F.min_by("block", "filled").alias("open_block"), F.min("filled").alias("open_filled"),
-                       F.min_by("block_size", "filled").alias("open_size")))
-    cut = session.stage(cut.select("source_no", "block", "fits").join(next_block, "source_no", "left"), "mix-blocks")
-    units = units.join(cut, ["source_no", "block"])
-    # ... then documents of the next block while they fit ...
-    inner = (units.filter(F.col("block") == F.col("open_block"))
-             .withColumn("inner", F.expr("sum(mix_size) over (partition by source_no order by xxhash64(mix_key), mix_key"
-                                         " rows between unbounded preceding and current row)"))
-             .filter(F.col("open_filled") - F.col("open_size") + F.col("inner") <= F.col("rest"))
-             .select(F.col("mix_key").alias("inner_key"), F.lit(True).alias("inner_fits")))
-    units = units.join(inner, F.col("mix_key").eqNullSafe(F.col("inner_key")), "left")
-    units = session.stage(units.select("mix_key", "mix_source", "mix_size", "source_no", "block", "source_size", "target",
-                                       "rounds", "rest", (F.col("fits") | F.coalesce("inner_fits", F.lit(False))).alias("more")), "mix-units")
-    # ... and last, a few single documents that fill the gap left, the largest that fits each time.
-    got = {r.source_no: r.n for r in units.filter("more").groupBy("source_no").agg(F.sum("mix_size").alias("n")).collect()}
-    gaps = {i: t - r * n - got.get(i, 0) for i, (t, r, n) in enumerate(zip(goal, rounds, sizes)) if n}
-    extra: list[int] = []
-    for _ in range(8):
-        open_gaps = [(i, float(g)) for i, g in gaps.items() if g >= 1]
-        if not open_gaps:
-            break
-        gap = spark.createDataFrame(open_gaps, "source_no int, gap double")
-        # A document up to twice the gap brings the total nearer than leaving it out would.
-        best = (units.filter(~F.col("more") & (F.col("mix_size") > 0)).join(gap, "source_no")
-                .filter((F.col("mix_size") < 2 * F.col("gap")) & ~F.col("mix_key").isin(extra))
-                .groupBy("source_no").agg(F.min_by(F.struct("mix_key", "mix_size"), F.struct(
-                    F.abs(F.col("mix_size") - F.col("gap")), F.col("mix_key"))).alias("b")).collect())
-        if not best:
-            break
-        for r in best:
-            extra.append(r.b.mix_key)
-            gaps[r.source_no] -= r.b.mix_size
-        gaps = {r.source_no: gaps[r.source_no] for r in best}
-    units = units.withColumn("times", F.col("rounds") + (F.col("more") | F.col("mix_key").isin(extra)).cast("int"))
+    # The last, partial round takes documents in permuted order, passing over those that do not fit.
+    stretches, gaps = fill(units, {i: t - r * n for i, (t, r, n) in enumerate(zip(goal, rounds, sizes)) if n})
+    here = ((F.col("source_no") == F.col("in_source")) & (F.col("mix_size") <= F.col("room"))
+            & (F.col("after").isNull() | (F.col("spot") > F.col("after"))) & (F.col("stop").isNull() | (F.col("spot") < F.col("stop"))))
+    units = units.join(F.broadcast(stretches.withColumnRenamed("source_no", "in_source")), here, "left")
+    units = session.stage(units.withColumn("more", F.col("in_source").isNotNull()).drop(*stretches.columns[1:], "in_source"), "mix-units")
+    # The smallest document left is larger than the gap; it is taken where that comes nearer to the target.
+    nearer = (units.filter(~F.col("more") & (F.col("mix_size") > 0)).groupBy("source_no")
+              .agg(F.min(F.struct("mix_size", "spot")).alias("least"))
+              .join(spark.createDataFrame(list(gaps.items()), "source_no int, gap double"), "source_no")
+              .filter(F.col("least.mix_size") < 2 * F.col("gap")).select("source_no", F.col("least.spot").alias("last_spot")))
+    units = units.join(F.broadcast(nearer), "source_no", "left")
+    last = F.col("last_spot").isNotNull() & F.col("spot").eqNullSafe(F.col("last_spot"))
+    units = units.withColumn("times", F.col("rounds") + (F.col("more") | last).cast("int"))
 
     # Drawn blocks, numbered within their source in permuted order, and the shard of each by the quotas.
     drawn = [r + 1 for r in rounds]

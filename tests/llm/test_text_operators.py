@@ -134,6 +134,16 @@ def test_source_mix_meets_targets(spark):
     assert source_mix.mix_sources(table.limit(0), "size")[0].count() == 0
 
 
+def test_source_mix_passes_over_long_documents(spark):
+    rows = [(f"{s:02}", 3_000 if i == 0 else 20 + i % 7) for s in range(40) for i in range(400)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, size long")
+    per_doc, taken = source_mix.mix_sources(table, "size", weights=(2.0, 1.0))
+    copies = taken.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    mixed = per_doc.join(table.select("doc_id", "source"), "doc_id").join(copies, "doc_id", "left").groupBy("source").agg(
+        F.first("target").alias("target"), F.sum(F.col("size") * F.coalesce("copies", F.lit(0))).alias("n")).collect()
+    assert len(mixed) == 40 and max(abs(r.n - r.target) for r in mixed) <= 13
+
+
 def test_tokens_equal_the_library(docs):
     from tokenizers import Tokenizer
 
