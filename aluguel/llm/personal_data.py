@@ -3,8 +3,8 @@
 Four kinds follow fixed patterns (``PATTERNS``).  A linear-chain conditional
 random field (CRF) over the shapes of words finds what the patterns miss, such
 as access keys or numbers written in an unusual way.  It is trained on a small
-labelled table, and decodes texts with the Viterbi algorithm, many word
-sequences at a time in numpy.  Spans of the patterns always stay; the CRF only
+labelled table, and decodes every word of a text with the Viterbi algorithm,
+many word sequences at a time in numpy.  Spans of the patterns always stay; the CRF only
 adds spans that overlap none of them."""
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -66,37 +67,14 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-# --- sequences of words around anything that looks like data
+# --- a text as one sequence of words, with its line ends as words of their own
 
 _MARK = re.compile(r"[0-9@]")
-_WORD = re.compile(r"[^ \t-\r]+")
+_WORD = re.compile(r"[^ \t-\r]+|\n")
 _CORE = re.compile(r"[A-Za-z0-9@+].*[A-Za-z0-9]", re.S)
 REACH = 2
-
-
-def sequences(text: str) -> Iterable[list[re.Match]]:
-    """The text's words within ``REACH`` words of one with a digit or ``@``, as runs."""
-    at, end = 0, len(text)
-    while m := _MARK.search(text, at):
-        # Only the lines with such a word are read word by word.
-        first, last = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.start())
-        last = end if last < 0 else last
-        words = list(_WORD.finditer(text, first, last))
-        near = np.zeros(len(words) + 1, np.int64)
-        for i, w in enumerate(words):
-            if _MARK.search(text, w.start(), w.end()):
-                near[max(0, i - REACH)] += 1
-                near[min(len(words), i + REACH + 1)] -= 1
-        inside, run = np.cumsum(near) > 0, []
-        for i, w in enumerate(words):
-            if inside[i]:
-                run.append(w)
-            elif run:
-                yield run
-                run = []
-        if run:
-            yield run
-        at = last + 1
+PLAIN_SHARE = 16  # one in so many pieces of plain text is trained on
+KEEP_CHARS = 2_000_000
 
 
 def _shape(word: str) -> str:
@@ -105,21 +83,23 @@ def _shape(word: str) -> str:
     return re.sub(r"(.)\1{2,}", r"\1\1", kinds)
 
 
+def _parts(word: str) -> tuple[list[str], list[str], list[str], list[str]]:
+    """What a word tells the model: about itself, the next word, the one after that, and the word before."""
+    shape, digits, letters = _shape(word), sum("0" <= c <= "9" for c in word[:256]), sum(c.isalpha() for c in word[:256])
+    own = ["bias", "s=" + shape, f"n={min(len(word), 63).bit_length()}", f"d={min(digits, 15)}",
+           f"mix={bool(digits)}{bool(letters)}{min(len(word), 40) // 8}",
+           f"hex={digits > 3 and letters > 3 and not re.search('[^0-9a-fA-F]', word.strip(chr(34)))}"]
+    if digits >= 12:
+        own.append(f"check={_luhn(_NOT_DIGIT.sub('', word[:256]))}")
+    name = [word.lower()] if len(word) <= 12 else []
+    return own, ["-1=" + shape, *("w-1=" + w for w in name)], ["w-2=" + w for w in name], ["+1=" + shape]
+
+
 def features(words: list[str]) -> list[list[str]]:
-    """What the model knows of each word: its shape, length, mix of letters and digits, and its neighbours' shapes."""
-    shapes = [_shape(w) for w in words]
-    out = []
-    for i, w in enumerate(words):
-        digits, letters = sum("0" <= c <= "9" for c in w[:256]), sum(c.isalpha() for c in w[:256])
-        known = ["bias", "s=" + shapes[i], f"n={min(len(w), 63).bit_length()}", f"d={min(digits, 15)}",
-                 f"mix={bool(digits)}{bool(letters)}{min(len(w), 40) // 8}", f"hex={digits > 3 and letters > 3 and not re.search('[^0-9a-fA-F]', w.strip(chr(34)))}"]
-        known += [f"{name}={shapes[j] if 0 <= j < len(words) else '|'}" for name, j in (("-1", i - 1), ("+1", i + 1))]
-        if digits >= 12:
-            known.append(f"check={_luhn(_NOT_DIGIT.sub('', w[:256]))}")
-        if i and len(words[i - 1]) <= 12:
-            known.append("w-1=" + words[i - 1].lower())
-        out.append(known)
-    return out
+    """What the model knows of each word: its shape, length, mix of letters and digits, and its neighbours."""
+    parts = [_parts(w) for w in words]
+    return [own + (parts[i - 1][1] if i else []) + (parts[i - 2][2] if i > 1 else []) + (parts[i + 1][3] if i + 1 < len(parts) else [])
+            for i, (own, *_) in enumerate(parts)]
 
 
 class Crf:
@@ -128,18 +108,49 @@ class Crf:
     def __init__(self, tags: list[str]):
         self.tags, self.index = tags, {}
         self.emit, self.move = np.zeros((1, len(tags))), np.zeros((len(tags), len(tags)))
-
-    def _scores(self, rows: list[list[list[str]]]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Padded tag scores, sequence lengths, and the known feature numbers of each word."""
-        longest, lengths = max(map(len, rows)), np.array([len(r) for r in rows])
-        ids = [[self.index[f] for f in word if f in self.index] for row in rows for word in row]
-        flat = np.array([k for word in ids for k in word] or [0])
-        word_of = np.repeat(np.arange(len(ids)), [len(w) for w in ids])
-        summed = np.zeros((len(ids), len(self.tags)))
-        np.add.at(summed, word_of, self.emit[flat[:len(word_of)]])
-        scores = np.zeros((len(rows), longest, len(self.tags)))
-        scores[np.arange(longest) < lengths[:, None]] = summed
-        return scores, lengths, [word_of, flat[:len(word_of)]]
+        self._seen: dict[str, int] = {}
+        self._seen_chars, self._seen_scores = 0, np.zeros((0, 4, len(tags)))
+
+    def _numbers(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The known features of all words: the number of the word, and that of the feature."""
+        ids = [[self.index[f] for f in word if f in self.index] for word in words]
+        return np.repeat(np.arange(len(ids)), [len(w) for w in ids]), np.array([k for word in ids for k in word], int)
+
+    def _sums(self, n: int, word_of: np.ndarray, flat: np.ndarray) -> np.ndarray:
+        """Tag scores of ``n`` words from their features."""
+        return np.stack([np.bincount(word_of, self.emit[flat, k], n) for k in range(len(self.tags))], 1)
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Tag scores of every word of a text.  What a word adds to its own and its
+        neighbours' scores is kept, so each distinct word is looked at once."""
+        if self._seen_chars > KEEP_CHARS:
+            self._seen, self._seen_chars, self._seen_scores = {}, 0, self._seen_scores[:0]
+        if new := [w for w in dict.fromkeys(words) if w not in self._seen]:
+            self._seen.update(zip(new, range(len(self._seen), len(self._seen) + len(new))))
+            self._seen_chars += sum(map(len, new))
+            sums = self._sums(4 * len(new), *self._numbers([part for w in new for part in _parts(w)])).reshape(len(new), 4, -1)
+            if len(self._seen) > len(self._seen_scores):
+                room = np.zeros((2 * len(self._seen), 4, len(self.tags)))
+                room[:len(self._seen_scores)] = self._seen_scores
+                self._seen_scores = room
+            self._seen_scores[len(self._seen) - len(new):len(self._seen)] = sums
+        parts = self._seen_scores[np.fromiter(map(self._seen.__getitem__, words), int, len(words))]
+        scores = parts[:, 0].copy()
+        scores[1:] += parts[:-1, 1]
+        scores[2:] += parts[:-2, 2]
+        scores[:-1] += parts[1:, 3]
+        return scores
+
+    def open_runs(self, scores: np.ndarray) -> list[tuple[int, int]]:
+        """Runs of words that may have a tag other than 0.
+
+        For all others tag 0 wins whatever their neighbours' tags are, so the likeliest
+        tags of the whole text are those of its runs, each between words of tag 0."""
+        move = self.move
+        most = np.maximum((move - move[:, :1]).max(0), 0) + np.maximum((move - move[:1]).max(1), 0)
+        may = (scores[:, 1:] + most[1:] >= scores[:, :1]).any(1)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], may, [False]]).astype(np.int8)))
+        return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
     def fit(self, rows: list[list[list[str]]], tags: list[list[int]], passes: int = 120, rate: float = 0.15, decay: float = 1e-4) -> Crf:
         """Maximize the log-likelihood of the tagged sequences by Adam on the full set."""
@@ -156,9 +167,11 @@ class Crf:
         for i, t in enumerate(tags):
             truth[i, :len(t)] = t
         moments = [np.zeros((2, *w.shape)) for w in (self.emit, self.move)]
+        live = np.arange(longest) < np.array([len(r) for r in rows])[:, None]
+        word_of, flat = self._numbers([word for row in rows for word in row])
         for step in range(1, passes + 1):
-            scores, lengths, (word_of, flat) = self._scores(rows)
-            live = np.arange(longest) < lengths[:, None]
+            scores = np.zeros((*live.shape, k))
+            scores[live] = self._sums(int(live.sum()), word_of, flat)
             ahead, back = np.zeros_like(scores), np.zeros_like(scores)
             ahead[:, 0] = scores[:, 0]
             for t in range(1, longest):
@@ -167,8 +180,7 @@ class Crf:
                 back[:, t] = np.where(live[:, t + 1, None], _log_sum(self.move + (scores[:, t + 1] + back[:, t + 1])[:, None, :], 2), 0)
             total = _log_sum(ahead[:, -1], 1)[:, None, None]
             gap = (np.eye(k)[truth] - np.exp(ahead + back - total))[live]
-            emit = np.zeros_like(self.emit)
-            np.add.at(emit, flat, gap[word_of])
+            emit = np.stack([np.bincount(flat, gap[word_of, j], len(self.emit)) for j in range(k)], 1)
             pair = ahead[:, :-1, :, None] + self.move + (scores + back)[:, 1:, None, :] - total[..., None]
             both = live[:, 1:]
             move = -np.exp(pair[both]).sum(0)
@@ -181,12 +193,20 @@ class Crf:
         return self
 
     def decode(self, rows: list[list[list[str]]]) -> list[np.ndarray]:
-        """The likeliest tags of each sequence, sequences of like length together."""
+        """The likeliest tags of each sequence of words, given by their features."""
+        return self.best_tags([self._sums(len(row), *self._numbers(row)) for row in rows])
+
+    def best_tags(self, rows: list[np.ndarray]) -> list[np.ndarray]:
+        """The likeliest tags of each sequence of tag scores, sequences of like length together."""
         order = sorted(range(len(rows)), key=lambda i: len(rows[i]))
         out: list[np.ndarray] = [np.empty(0, int)] * len(rows)
-        for first in range(0, len(order), 512):
-            group = order[first:first + 512]
-            scores, lengths, _ = self._scores([rows[i] for i in group])
+        while order:
+            # The longest left, and as many others as keep the padded table small.
+            group = order[-max(1, min(512, 100_000 // len(rows[order[-1]]))):]
+            del order[-len(group):]
+            lengths = np.array([len(rows[i]) for i in group])
+            scores = np.zeros((len(group), lengths.max(), len(self.tags)))
+            scores[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate([rows[i] for i in group])
             best, came = scores[:, 0], []
             for t in range(1, scores.shape[1]):
                 through = best[:, :, None] + self.move
@@ -215,25 +235,46 @@ def train(labelled: Iterable[tuple[str, list[Span]]]) -> Crf:
     for text, spans in labelled:
         spans = sorted(spans)
         starts = [s[0] for s in spans]
-        for run in sequences(text):
-            found = []
-            for w in run:
-                i = bisect_left(starts, w.end()) - 1
-                found.append(model.tags.index(spans[i][2]) if i >= 0 and spans[i][1] > w.start() else 0)
-            for i in range(0, len(run), 48):
-                rows.append(features([w[0] for w in run[i:i + 48]]))
-                tags.append(found[i:i + 48])
+        words, found = list(_WORD.finditer(text)), []
+        for w in words:
+            i = bisect_left(starts, w.end()) - 1
+            found.append(model.tags.index(spans[i][2]) if i >= 0 and spans[i][1] > w.start() else 0)
+        # All words near a label, a digit or an @, and a share of the plain ones.
+        marked = np.array([bool(tag or _MARK.search(w[0])) for w, tag in zip(words, found)], bool)
+        near = np.convolve(marked, np.ones(2 * REACH + 1), "full")[REACH:REACH + len(words)] > 0.5 if words else marked
+        edges = [0, *(np.flatnonzero(near[1:] != near[:-1]) + 1).tolist(), len(words)]
+        for first, last in zip(edges, edges[1:]):
+            for a in range(first, last, 48):
+                b = min(a + 48, last)
+                if near[a] or crc32(text[words[a].start():words[b - 1].end()].encode("utf-8", "replace")) % PLAIN_SHARE == 0:
+                    left = max(0, a - 2)
+                    rows.append(features([w[0] for w in words[left:b + 1]])[a - left:b - left])
+                    tags.append(found[a:b])
     return model.fit(rows, tags)
 
 
 def model_spans(texts: list[str], model: Crf, known: list[list[Span]]) -> list[list[Span]]:
     """Spans that the model adds to the known ones: neighbouring words of one tag make one span."""
-    runs = [(i, run) for i, text in enumerate(texts) for run in sequences(text)]
+    runs, rows = [], []
+    for i, text in enumerate(texts):
+        words = _WORD.findall(text)
+        scores = model.word_scores(words)
+        for a, b in model.open_runs(scores):
+            row = scores[a:b].copy()
+            row[0] += model.move[0] if a else 0
+            row[-1] += model.move[:, 0] if b < len(words) else 0
+            runs.append((i, a))
+            rows.append(row)
     out: list[list[Span]] = [[] for _ in texts]
-    for (i, run), tags in zip(runs, model.decode([features([w[0] for w in run]) for _, run in runs])):
+    at, places = -1, []
+    for (i, first), tags in zip(runs, model.best_tags(rows)):
+        if not tags.any():
+            continue
+        if i != at:
+            at, places = i, [m.span() for m in _WORD.finditer(texts[i])]
         edges = np.flatnonzero(np.diff(np.concatenate([[0], tags, [0]])))
         for a, b in zip(edges, edges[1:]):
-            if tags[a] and (core := _CORE.search(texts[i], run[a].start(), run[b - 1].end())):
+            if tags[a] and (core := _CORE.search(texts[i], places[first + a][0], places[first + b - 1][1])):
                 out[i].append((*core.span(), model.tags[tags[a]]))
     for i, spans in enumerate(known):
         taken = sorted(spans)

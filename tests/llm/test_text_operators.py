@@ -90,6 +90,24 @@ def test_personal_data_patterns_and_model():
     assert personal_data.pattern_spans("a" * 200_000 + "1" * 200_000) == []
 
 
+def test_model_reads_words_without_digits():
+    rnd = random.Random(4)
+    words = ["casa", "rua", "sol", "mar", "well-known", "Lisboa"]
+    texts, spans = [], []
+    for _ in range(80):  # passwords made up for the test
+        start = " ".join(rnd.choices(words, k=rnd.randint(3, 30))) + '\npassword = "'
+        secret = "-".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(4))
+        texts.append(f'{start}{secret}"\n' + " ".join(rnd.choices(words, k=20)))
+        spans.append([(len(start), len(start) + len(secret), "key")])
+    model = personal_data.train(zip(texts[:60], spans[:60]))
+    assert personal_data.model_spans(texts[60:], model, [[]] * 20) == spans[60:]
+    for text in texts:  # the runs decoded alone give the tags of the whole text
+        scores = model.word_scores(personal_data._WORD.findall(text))
+        whole = model.best_tags([scores])[0]
+        inside = {i for a, b in model.open_runs(scores) for i in range(a, b)}
+        assert set(np.flatnonzero(whole).tolist()) <= inside and len(inside) < len(scores)
+
+
 def test_chat_parts_and_escapes(spark):
     visitor = chat_format.PartVisitor()
     part = dict.fromkeys(("text", "uri", "width", "height", "seconds", "pages"))
