@@ -69,14 +69,23 @@ KEY_LINE = r'(?i)\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*"?([A-Za-z0-9_
 LABELLED_TEXTS = 400
 
 
+def texts_to_label(docs: DataFrame) -> DataFrame:
+    """Ids of ``LABELLED_TEXTS`` documents, chosen by hash: up to half from those
+    with a key in a configuration line, however rare, the others from all that hold digits."""
+    turn = F.xxhash64("doc_id")
+    keyed = docs.filter(F.col("text").rlike(KEY_LINE)).select("doc_id").orderBy(turn, "doc_id").limit(LABELLED_TEXTS // 2)
+    others = docs.filter(F.col("text").rlike("[0-9]{3}")).select("doc_id").orderBy(turn, "doc_id").limit(LABELLED_TEXTS)
+    both = keyed.withColumn("half", F.lit(0)).union(others.withColumn("half", F.lit(1)))
+    return both.groupBy("doc_id").agg(F.min("half").alias("half")).orderBy("half", turn, "doc_id").limit(LABELLED_TEXTS).select("doc_id")
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, by patterns and by a model of word shapes.
 
-    The labelled table has ``LABELLED_TEXTS`` documents that hold digits, with the
-    patterns' matches and keys in configuration lines as labels."""
+    The labelled table has the documents of ``texts_to_label``, with the patterns'
+    matches and keys in configuration lines as labels."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    ids = docs.filter(F.col("text").rlike("[0-9]{3}")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
-    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").collect()  # only the chosen texts leave their tasks
+    chosen = docs.join(F.broadcast(texts_to_label(docs)), "doc_id", "left_semi").collect()  # only the chosen texts leave their tasks
     labelled = [(r.text, pii.pattern_spans(r.text) + [(*m.span(1), "key") for m in re.finditer(KEY_LINE, r.text)]) for r in chosen]
     found = pii.find_personal_data(docs, pii.train(labelled)).withColumn("base", F.filter("found", lambda s: ~s["by_model"]))
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aluguel.llm import (chat_format, components, id_coder, line_dedup, metric_search, personal_data, quality_rules,
+from aluguel.llm import (chat_format, components, id_coder, line_dedup, metric_search, personal_data, quality_rules, queries,
                          sentence_pieces, shingle_join, source_mix, token_counts, token_files)
 from aluguel.llm.chunks import tokenizer_file
 
@@ -108,6 +108,13 @@ def test_model_reads_words_without_digits():
         assert set(np.flatnonzero(whole).tolist()) <= inside and len(inside) < len(scores)
 
 
+def test_rare_keys_are_labelled(spark):
+    # The keys are made up for the test.
+    rows = [(i, f"room {i + 100}" + (" password=abcdefghijklmnopqrst" if i % 1000 == 7 else "")) for i in range(5000)]
+    chosen = {r.doc_id for r in queries.texts_to_label(spark.createDataFrame([*rows, (9000, 'secret: "only-letters-in-here"')], "doc_id long, text string")).collect()}
+    assert len(chosen) == queries.LABELLED_TEXTS and {7, 1007, 2007, 3007, 4007, 9000} <= chosen
+
+
 def test_chat_parts_and_escapes(spark):
     visitor = chat_format.PartVisitor()
     part = dict.fromkeys(("text", "uri", "width", "height", "seconds", "pages"))
