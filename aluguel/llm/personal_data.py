@@ -70,27 +70,37 @@ def pattern_spans(text: str) -> list[Span]:
 # --- a text as one sequence of words, with its line ends as words of their own
 
 _MARK = re.compile(r"[0-9@]")
-_WORD = re.compile(r"[^ \t-\r]+|\n")
+# A word of up to 64 characters is whole; longer ones, such as JSON without spaces, are cut where punctuation begins or ends.
+_WORD = re.compile(r"\n|(?<![^ \t-\r])[^ \t-\r]{1,64}+(?![^ \t-\r])|[\w-]+|[^\w \t-\r-]+")
 _CORE = re.compile(r"[A-Za-z0-9@+].*[A-Za-z0-9]", re.S)
 REACH = 2
 PLAIN_SHARE = 16  # one in so many pieces of plain text is trained on
 KEEP_CHARS = 2_000_000
 
 
-def _shape(word: str) -> str:
-    """Letters, digits and other characters by kind, runs cut to two."""
-    kinds = "".join(["9" if "0" <= c <= "9" else "a" if c.islower() else "A" if c.isupper() else c for c in word[:64]])
-    return re.sub(r"(.)\1{2,}", r"\1\1", kinds)
+class _Kinds(dict):
+    """Code point -> 9 for a digit, a or A for a letter, or the character itself."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = kind = "9" if "0" <= c <= "9" else "a" if c.islower() else "A" if c.isupper() else c
+        return kind
+
+
+_KINDS = _Kinds()
+_REPEATS = re.compile(r"(.)\1{2,}", re.S)
 
 
 def _parts(word: str) -> tuple[list[str], list[str], list[str], list[str]]:
     """What a word tells the model: about itself, the next word, the one after that, and the word before."""
-    shape, digits, letters = _shape(word), sum("0" <= c <= "9" for c in word[:256]), sum(c.isalpha() for c in word[:256])
+    kinds = word.translate(_KINDS)
+    shape = _REPEATS.sub(r"\1\1", kinds)  # runs cut to two
+    digits, letters = kinds.count("9"), sum(map(str.isalpha, word))
     own = ["bias", "s=" + shape, f"n={min(len(word), 63).bit_length()}", f"d={min(digits, 15)}",
            f"mix={bool(digits)}{bool(letters)}{min(len(word), 40) // 8}",
            f"hex={digits > 3 and letters > 3 and not re.search('[^0-9a-fA-F]', word.strip(chr(34)))}"]
     if digits >= 12:
-        own.append(f"check={_luhn(_NOT_DIGIT.sub('', word[:256]))}")
+        own.append(f"check={_luhn(_NOT_DIGIT.sub('', word))}")
     name = [word.lower()] if len(word) <= 12 else []
     return own, ["-1=" + shape, *("w-1=" + w for w in name)], ["w-2=" + w for w in name], ["+1=" + shape]
 

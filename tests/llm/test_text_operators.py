@@ -108,6 +108,17 @@ def test_model_reads_words_without_digits():
         assert set(np.flatnonzero(whole).tolist()) <= inside and len(inside) < len(scores)
 
 
+def test_model_finds_keys_deep_in_long_words():
+    rnd = random.Random(6)
+    texts, spans = [], []
+    for _ in range(80):  # keys made up for the test
+        start = "casa {" + ",".join(f'"{rnd.choice(["rua", "sol", "mar"])}":"azul"' for _ in range(rnd.randint(30, 60))) + ',"token":"'
+        texts.append(f'{start}{rnd.getrandbits(160):040x}","sol":"mar"}} sol')
+        spans.append([(len(start), len(start) + 40, "key")])
+    model = personal_data.train(zip(texts[:60], spans[:60]))
+    assert personal_data.model_spans(texts[60:], model, [[]] * 20) == spans[60:]
+
+
 def test_rare_keys_are_labelled(spark):
     # The keys are made up for the test.
     rows = [(i, f"room {i + 100}" + (" password=abcdefghijklmnopqrst" if i % 1000 == 7 else "")) for i in range(5000)]
