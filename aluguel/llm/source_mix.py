@@ -136,18 +136,17 @@ def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2
     last = F.col("last_spot").isNotNull() & F.col("spot").eqNullSafe(F.col("last_spot"))
     units = units.withColumn("times", F.col("rounds") + (F.col("more") | last).cast("int"))
 
-    # Drawn blocks, numbered within their source in permuted order, and the shard of each by the quotas.
-    drawn = [r + 1 for r in rounds]
-    quotas = shard_quotas([BLOCKS * r for r in drawn], shards, seed) if found else np.zeros((shards, 0), np.int64)
+    # The blocks really taken, numbered within their source in permuted order, and the shard of each by the quotas.
+    copies = F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy")
+    taken = units.filter("times > 0").select("mix_key", "source_no", "block", copies)
+    drawn = session.stage(taken.select("source_no", "block", "copy").distinct(), "mix-drawn")
+    counts = {r.source_no: r.n for r in drawn.groupBy("source_no").agg(F.count("*").alias("n")).collect()}
+    quotas = shard_quotas([counts.get(i, 0) for i in range(len(found))], shards, seed) if found else np.zeros((shards, 0), np.int64)
     limits = spark.createDataFrame([(i, [int(x) for x in np.cumsum(quotas[:, i])]) for i in range(len(found))],
                                    "source_no int, limits array<long>")
-    places = (spark.createDataFrame([(i, c) for i, r in enumerate(drawn) for c in range(r)], "source_no int, copy int")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
-              .withColumn("turn", F.expr(f"row_number() over (partition by source_no order by xxhash64(block, copy, {seed}), block, copy) - 1"))
+    places = (drawn.withColumn("turn", F.expr(f"row_number() over (partition by source_no order by xxhash64(block, copy, {seed}), block, copy) - 1"))
               .join(limits, "source_no")
               .select("source_no", "block", "copy", F.expr("size(filter(limits, x -> x <= turn))").alias("shard")))
-    copies = F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy")
-    taken = units.filter("times > 0").select("mix_key", "source_no", "block", copies)
     taken = taken.join(places, ["source_no", "block", "copy"]).select(
         F.col("mix_key").alias(key), "copy", "shard", F.xxhash64("mix_key", "copy", F.lit(seed)).alias("place"))
     return units.select(F.col("mix_key").alias(key), F.col("mix_size").alias("size"), "source_size", "target", "times"), taken

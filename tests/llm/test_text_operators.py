@@ -180,6 +180,14 @@ def test_source_mix_passes_over_long_documents(spark):
     assert len(mixed) == 40 and max(abs(r.n - r.target) for r in mixed) <= 13
 
 
+def test_shards_get_equal_numbers_of_taken_blocks(spark):
+    table = spark.range(6000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', 'b') as source", "10L as size")
+    _, taken = source_mix.mix_sources(table, "size", weights=(39.0, 1.0), shards=8, seed=17)
+    block = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(source_mix.BLOCKS))
+    blocks = taken.select("shard", F.col("doc_id") % 2, "copy", block).distinct().groupBy("shard").count().collect()
+    assert len(blocks) == 8 and max(r["count"] for r in blocks) - min(r["count"] for r in blocks) <= 1
+
+
 def test_tokens_equal_the_library(docs):
     from tokenizers import Tokenizer
 
