@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aluguel import session
-from aluguel.llm import line_dedup, metric_search, quality_rules, sentence_pieces, shingle_join, source_mix, token_counts, token_files
+from aluguel.llm import line_dedup, metric_search, phrase_mining, quality_rules, sentence_pieces, shingle_join, source_mix, token_counts, token_files, toxicity
 from aluguel.llm import personal_data as pii
 from aluguel.llm.chunks import tokenizer_file
 from aluguel.llm.text import word_count
@@ -108,3 +108,18 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     docs, folder = table(spark, root, "documents"), session.scratch_path(spark, "token-files")
     token_files.write_ids(token_files.tokenize(docs, tokenizer_file("word_bpe_49k.json"), end_id=1), docs.select("doc_id"), folder)
     return token_files.read_ids(spark, folder).withColumnRenamed("key", "doc_id")
+
+
+def phrase_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most over their parts."""
+    return phrase_mining.collocations(table(spark, root, "documents"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic; every fourth labelled document is held out from learning."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn(docs, table(spark, root, "labels").filter(~held_out))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"))
