@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aluguel import session
-from aluguel.llm import line_dedup, metric_search, phrase_mining, quality_rules, sentence_pieces, shingle_join, source_mix, token_counts, token_files, toxicity
+from aluguel.llm import (line_dedup, metric_search, middle_fill, phrase_mining, quality_rules, sentence_pieces, shingle_join,
+                         source_mix, token_counts, token_files, toxicity)
 from aluguel.llm import personal_data as pii
 from aluguel.llm.chunks import tokenizer_file
 from aluguel.llm.text import word_count
@@ -123,3 +124,10 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
         F.size("passages").cast("long").alias("n_passages"))
+
+
+def middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text rebuilt from that."""
+    moved = middle_fill.move_middles(table(spark, root, "documents"))
+    return moved.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(middle_fill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
