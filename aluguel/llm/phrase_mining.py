@@ -3,10 +3,10 @@
 A phrase of several words is a pair of overlapping shorter ones ("new york city"
 is "new york" followed by "york city"), so one step finds phrases of every
 length: count which ids stand side by side, keep the frequent pairs, and give
-them ids by falling frequency for the next step.
+them ids for the next step.
 
-Texts are cut into blocks of coded words.  Within a block the ids are split into
-square tiles by rank; a tile with many pairs is counted by direct addressing
+Texts are cut into blocks of coded words.  Within a block ids are ranked by how
+frequent they are in the whole corpus, and pairs of ranks are split into square tiles; a tile with many pairs is counted by direct addressing
 (one ``bincount``), the others as sorted lists of coordinates.  Spark adds up the
 blocks' counts, so a frequent word costs one row per block, not one per occurrence."""
 
@@ -17,13 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aluguel import session
 
-BLOCK_WORDS = 2_000_000  # words that a task codes before it writes them as a block
+BLOCK_WORDS = 4_000_000  # words that a task codes before it writes them as a block
 TILE = 1_024  # ids along each side of a tile
 
 # Marks that end a piece of text become line ends and tabs become spaces; all are single bytes in UTF-8.
@@ -119,15 +121,14 @@ def count_neighbours(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Coded blocks with the ids of their frequent codes -> one row with the places' pair numbers and one per distinct pair."""
-    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("idx", pa.int32()), ("a", pa.int64()), ("b", pa.int64()),
-                        ("n", pa.int64()), ("codes", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), ("idx", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64()), ("codes", pa.binary())])
     for batch in batches:
         for i in range(batch.num_rows):
-            block, lang = batch.column("block")[i].as_py(), batch.column("lang")[i].as_py()
+            block = batch.column("block")[i].as_py()
             codes = np.frombuffer(batch.column("codes")[i].as_buffer(), np.int32)
             known = batch.column("known")[i].values
-            ids, idx = known.field("id").to_numpy(), known.field("idx").to_numpy()
-            order = np.argsort(ids)
+            totals, ids, idx = (known.field(name).to_numpy() for name in ("total", "id", "idx"))
+            order = np.lexsort((ids, -totals))
             rank = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
             rank[idx[order]] = np.arange(1, len(ids) + 1)
             ranks = rank[codes]
@@ -137,34 +138,46 @@ def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ids = np.concatenate([[0], ids[order]])
             size = len(counts) + 1
             yield pa.record_batch([
-                pa.array(np.full(size, block)), pa.array([lang] * size, pa.string()), pa.array(np.arange(size, dtype=np.int32)),
+                pa.array(np.full(size, block)), pa.array(np.arange(size, dtype=np.int32)),
                 pa.array(np.concatenate([[0], ids[first]])), pa.array(np.concatenate([[0], ids[second]])),
                 pa.array(np.concatenate([[0], counts]).astype(np.int64)),
                 pa.array([numbers.tobytes(), *[None] * len(counts)], pa.binary())], schema=schema)
 
 
-def _frequent(coded: DataFrame, key: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """Keys with at least ``least`` occurrences, with ids by falling frequency, and where the blocks hold them."""
-    entries = coded.filter("idx > 0").select("block", "idx", "lang", *key, "n")
-    total = F.sum("n").over(Window.partitionBy("lang", *key)).alias("total")
-    places = session.stage(entries.select("block", "idx", "lang", *key, total).filter(F.col("total") >= least), "frequent-places")
-    ranked = (places.groupBy("lang", *key).agg(F.first("total").alias("total")).orderBy(F.desc("total"), "lang", *key)
-              .withColumn("id", F.monotonically_increasing_id()))
-    return session.stage(ranked, "frequent"), places
+def _frequent(coded: DataFrame, key: list[str], least: int) -> DataFrame:
+    """Where the blocks hold keys with at least ``least`` occurrences in all.
+
+    Every key gets an id; the first of its rows is marked as leading."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows in order of their key -> the same rows with one id per key."""
+        last, before = None, TaskContext.get().partitionId() << 32
+        for batch in filter(len, batches):
+            columns = [batch.column(k) for k in key]
+            leads = np.zeros(len(batch), bool)
+            leads[0] = last != [c[0].as_py() for c in columns]
+            for c in columns:
+                leads[1:] |= pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False)
+            ids = before + np.cumsum(leads)
+            last, before = [c[-1].as_py() for c in columns], ids[-1]
+            yield pa.record_batch([*batch.columns, pa.array(ids), pa.array(leads)], names=[*batch.schema.names, "id", "leads"])
+
+    entries = coded.filter("idx > 0")
+    total = F.sum("n").over(Window.partitionBy(*key)).alias("total")
+    frequent = entries.select("block", "idx", *key, total).filter(F.col("total") >= least).sortWithinPartitions(*key)
+    return frequent.mapInArrow(number, T.StructType([*frequent.schema, T.StructField("id", T.LongType()), T.StructField("leads", T.BooleanType())]))
 
 
-def _next_blocks(coded: DataFrame, frequent: DataFrame, places: DataFrame, key: list[str]) -> DataFrame:
+def _neighbours(coded: DataFrame, places: DataFrame) -> DataFrame:
     """The blocks' pairs of neighbouring frequent keys."""
-    known = (places.join(frequent.select("lang", *key, "id"), ["lang", *key])
-             .groupBy("block").agg(F.collect_list(F.struct("id", "idx")).alias("known")))  # at most a block's distinct keys
-    blocks = coded.filter("idx = 0").select("block", "lang", "codes")
-    return session.stage(blocks.join(known, "block").mapInArrow(
-        _pairs_in_blocks, "block long, lang string, idx int, a long, b long, n long, codes binary"), "pairs")
+    known = places.groupBy("block").agg(F.collect_list(F.struct("total", "id", "idx")).alias("known"))  # at most a block's distinct keys
+    return coded.filter("idx = 0").select("block", "codes").join(known, "block").mapInArrow(
+        _pairs_in_blocks, "block long, idx int, a long, b long, n long, codes binary")
 
 
 def _longer(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
     """Frequent pairs as phrases: their text, and the counts of all their first and last parts."""
-    first = shorter.select(F.col("id").alias("a"), F.col("phrase").alias("start"), "heads")
+    first = shorter.select(F.col("id").alias("a"), "lang", F.col("phrase").alias("start"), "heads")
     second = shorter.select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("last"), "tails")
     return pairs.join(first, "a").join(second, "b").select(
         "id", "lang", "total", "a", "b", F.concat_ws(" ", "start", "last").alias("phrase"),
@@ -181,17 +194,21 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[
     ``longest``, the phrases that occur at least ``least`` times: ``phrase``,
     ``total``, and how often their first and last 1, 2, ... words occur (``heads``, ``tails``)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    coded = session.stage(texts.mapInArrow(_words_in_blocks, "block long, lang string, idx int, word string, n long, codes binary"), "words")
+    spark, made = docs.sparkSession, []
+    coded = session.stage(texts.mapInArrow(_words_in_blocks, "block long, lang string, idx int, word string, n long, codes binary"), "words", made)
     sizes = session.stage(coded.filter("idx > 0").groupBy("lang").agg(F.sum("n").alias("n")), "language-sizes")
-    frequent, places = _frequent(coded, ["word"], least)
+    places = session.stage(_frequent(coded, ["lang", "word"], least), "frequent-words", made)
     counts = F.array("total")
-    levels, key = [frequent.select("id", "lang", "total", F.col("word").alias("phrase"), counts.alias("heads"), counts.alias("tails"))], ["word"]
+    levels = [session.stage(places.filter("leads").select("id", "lang", "total", F.col("word").alias("phrase"), counts.alias("heads"),
+                                                          counts.alias("tails")), "phrases")]
     while len(levels) < longest:
-        coded = _next_blocks(coded, frequent, places, key)
-        key = ["a", "b"]
-        frequent, places = _frequent(coded, key, least)
-        levels.append(session.stage(_longer(frequent, levels[-1]), "phrases"))
-        session.release_shuffles(docs.sparkSession)
+        read, made = made, []
+        coded = session.stage(_neighbours(coded, places), "pairs", made)
+        session.remove_staged(spark, read)
+        session.release_shuffles(spark)
+        places = session.stage(_frequent(coded, ["a", "b"], least), "frequent-pairs", made)
+        levels.append(session.stage(_longer(places.filter("leads"), levels[-1]), "phrases"))
+    session.remove_staged(spark, made)
     return sizes, levels
 
 

@@ -116,8 +116,9 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def sample_labelled(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """Up to TEXTS_PER_LABEL texts of either label, equal texts once, chosen by hash; and how many there are in all."""
-    marked = docs.join(labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
-    distinct = session.stage(marked.groupBy(F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    digests = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))  # texts stay where they are read
+    marked = digests.join(labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    distinct = session.stage(marked.groupBy("digest")
                              .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "labelled")
     sizes = {r.toxic: r["count"] for r in distinct.groupBy("toxic").count().collect()}
     chosen = [distinct.filter(F.col("toxic") == t).orderBy("digest").limit(TEXTS_PER_LABEL) for t in (0, 1)]
