@@ -29,7 +29,7 @@ from aluguel.operators import cards as card_ops
 from aluguel.operators import pages as page_ops
 from aluguel.plans import captures as capture_plans
 from aluguel.functions import text
-from aluguel.plans import daily, export, extract
+from aluguel.plans import daily, export, extract, page_store, reruns
 from aluguel.plans import snapshots as snapshot_plans
 from aluguel.sources import snapshots, tables
 from aluguel.streaming import pages as page_stream
@@ -277,6 +277,23 @@ def daily_run_report(spark: SparkSession, root: str) -> DataFrame:
     return daily.run_reports(spark, out, website)
 
 
+@job
+def store_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All stored result pages taken into a page store by website and day; its manifest."""
+    path = session.scratch_path(spark, "page-store")
+    page_store.store_pages(tables.result_pages(spark, root), path)
+    return page_store.manifest(page_store.read_store(spark, path))
+
+
+@job
+def rerun_late_days(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job of every day at its time, then again for the days with late
+    pages; those days with their listings before and after."""
+    out, pages, sites = session.scratch_path(spark, "reruns"), tables.result_pages(spark, root), tables.sites(spark, root)
+    reruns.run_on_schedule(spark, pages, sites, out)
+    return reruns.rerun_late_days(spark, pages, sites, out)
+
+
 @job
 def local_extract_export(spark: SparkSession, root: str) -> DataFrame:
     """One search's listings of one day exported as CSV and Parquet; the CSV read back."""
@@ -313,7 +330,7 @@ def result_count_grouped(spark: SparkSession, root: str) -> DataFrame:
 @job
 def page_urls(spark: SparkSession, root: str) -> DataFrame:
     """Fetch manifest: the URL of every page each captured run should have."""
-    return captures.page_urls(_capture_counts(spark, root), tables.sites(spark, root))
+    return page_ops.expected_pages(_capture_counts(spark, root), tables.sites(spark, root))
 
 
 @job
@@ -626,10 +643,8 @@ def snapshot_price_changes(spark: SparkSession, root: str) -> DataFrame:
 def extract_listings_stream(spark: SparkSession, root: str) -> DataFrame:
     """The streaming extract run over everything stored so far; its output read back."""
     out = session.scratch_path(spark, "stream-listings")
-    single_file = not tables.is_directory(spark, tables.table_path(root, "result_pages"))
-    spread = spark.sparkContext.defaultParallelism if single_file else None
     query = page_stream.start(spark, tables.read_stream(spark, root, "result_pages"), tables.sites(spark, root),
-                              f"{out}/listings", f"{out}/_checkpoint", spread_tasks=spread)
+                              f"{out}/listings", f"{out}/_checkpoint")
     query.awaitTermination()
     return page_stream.read_output(spark, f"{out}/listings")
 

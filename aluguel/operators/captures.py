@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aluguel import schemas
 from aluguel.functions import text
 from aluguel.operators import cards as card_ops
-from aluguel.operators.pages import in_range, page_numbers, site_profile
+from aluguel.operators.pages import in_range, site_profile
 
 CARD_KEY, RUN_KEY = schemas.CARD_KEY, schemas.RUN_KEY
 
@@ -41,17 +41,6 @@ def run_counts(search_titles: DataFrame, sites: DataFrame, grouped: bool = False
                     text.page_count(count, "page_size").alias("page_count")))
 
 
-def page_urls(counts: DataFrame, sites: DataFrame) -> DataFrame:
-    """The URL of every result page each run should have (a fetch manifest)."""
-    suffixes = site_profile(sites, "next_page_suffix")
-    return (counts.where(F.col("page_count") > 0)
-                  .join(suffixes, "website", "left")
-                  .select(*RUN_KEY, "next_page_suffix", F.explode(page_numbers(F.col("page_count"))).alias("page_no"))
-                  .select(*RUN_KEY, F.col("page_no").cast("int").alias("page_no"),
-                          text.page_url("search_url", "page_no",
-                                        F.coalesce(F.col("next_page_suffix"), F.lit(text.PAGE_SUFFIX))).alias("url")))
-
-
 def cards_in_range(cards: DataFrame, counts: DataFrame) -> DataFrame:
     """Cards whose page lies within 1..page_count of their run (runs without a
     count, or with count 0, keep nothing)."""
@@ -78,11 +67,7 @@ def classified_captures(card_texts: DataFrame, grouped: bool = False) -> DataFra
 
 
 def extract_card_captures(card_texts: DataFrame, search_titles: DataFrame, sites: DataFrame) -> DataFrame:
-    """Distinct in-range captured cards, classified: listing columns, reason, texts.
-
-    The run counts (one row per captured run) are broadcast to the cards when
-    a count shows they are few enough, so the cards are shuffled once (to
-    collapse copies) and not again for the page range."""
+    """Distinct in-range captured cards, classified: listing columns, reason, texts."""
     counts = run_counts(search_titles, sites)
     return card_ops.classify(cards_in_range(distinct_cards(card_texts), counts), CARD_KEY)
 

@@ -91,13 +91,13 @@ def search_completeness(card_texts: DataFrame, search_titles: DataFrame, sites:
     counts = captures.run_counts(search_titles, sites)
     grouped = captures.run_counts(search_titles, sites, grouped=True).select(
         *RUN_KEY, F.col("result_count").alias("result_count_grouped"))
-    classified = captures.classified_captures(card_texts)
-    per_run = (classified.join(counts.select(*RUN_KEY, "page_count"), RUN_KEY)
-               .withColumn("_in", F.coalesce(pages.in_range(F.col("page_no"), F.col("page_count")), F.lit(False)))
-               .groupBy(*RUN_KEY)
-               .agg(F.count(F.lit(1)).alias("captured_cards"),
-                    _count_if(F.col("_in")).alias("cards_in_range"),
-                    _count_if(F.col("_in") & F.col("reason").isNull()).alias("listings")))
+    # Counted per page first, so a large search joins its count with few rows, not with every card.
+    per_page = (captures.classified_captures(card_texts).groupBy(*RUN_KEY, "page_no")
+                .agg(F.count(F.lit(1)).alias("cards"), _count_if(F.col("reason").isNull()).alias("valid")))
+    within = pages.in_range(F.col("page_no"), F.col("page_count"))
+    per_run = (per_page.join(counts.select(*RUN_KEY, "page_count"), RUN_KEY).groupBy(*RUN_KEY)
+               .agg(F.sum("cards").alias("captured_cards"), F.sum(F.when(within, F.col("cards"))).alias("cards_in_range"),
+                    F.sum(F.when(within, F.col("valid"))).alias("listings")))
     zero = F.lit(0).cast("bigint")
     return (counts.join(grouped, RUN_KEY, "left").join(per_run, RUN_KEY, "left")
                   .select(*RUN_KEY, "result_count", "result_count_grouped",

@@ -33,19 +33,22 @@ def page_key_from_url(pages: DataFrame, suffix: str = text.PAGE_SUFFIX) -> DataF
     return pages.select("page_id", "url", search_url.alias("search_url"), page_no.alias("page_no"))
 
 
-def scan_pages(pages: DataFrame, suffix: str = text.PAGE_SUFFIX) -> DataFrame:
-    """Stored pages with a complete page key.
+def complete_keys(pages: DataFrame, suffix: str = text.PAGE_SUFFIX) -> DataFrame:
+    """``pages`` with their page key completed.
 
     Stored keys are kept when both parts are present; otherwise both come from
     the URL (and stay NULL when the URL does not fit the page template)."""
     url_search, url_page = text.key_from_url("url", suffix)
     stored = F.col("search_url").isNotNull() & F.col("page_no").isNotNull()
-    return pages.select(
-        "page_id", "website", "snapshot_date",
-        F.when(stored, F.col("search_url")).otherwise(url_search).alias("search_url"),
-        F.when(stored, F.col("page_no")).otherwise(url_page).cast("int").alias("page_no"),
-        "url", "http_status", "fetched_at", "html",
-    )
+    return pages.withColumns({
+        "search_url": F.when(stored, F.col("search_url")).otherwise(url_search),
+        "page_no": F.when(stored, F.col("page_no")).otherwise(url_page).cast("int")})
+
+
+def scan_pages(pages: DataFrame, suffix: str = text.PAGE_SUFFIX) -> DataFrame:
+    """Stored pages with a complete page key."""
+    return complete_keys(pages, suffix).select(
+        "page_id", "website", "snapshot_date", "search_url", "page_no", "url", "http_status", "fetched_at", "html")
 
 
 def has_key() -> F.Column:
@@ -71,7 +74,7 @@ HTML_TASKS = "aluguel.html.tasks"
 def spread(pages: DataFrame) -> DataFrame:
     """``pages`` dealt over as many tasks as the session's ``HTML_TASKS`` asks for."""
     tasks = pages.sparkSession.conf.get(HTML_TASKS, None)
-    return pages.repartition(int(tasks)) if tasks and not pages.isStreaming else pages
+    return pages.repartition(int(tasks)) if tasks else pages
 
 
 def page_text_struct() -> F.Column:
@@ -204,24 +207,32 @@ def out_of_range_pages(scanned: DataFrame, counts: DataFrame) -> DataFrame:
                   .where(F.col("reason").isNotNull()))
 
 
-def page_numbers(page_count: F.Column) -> F.Column:
-    """1..n as an array, empty for 0 or NULL (sequence(1, 0) would count down)."""
-    return F.when(page_count > 0, F.sequence(F.lit(1), page_count.try_cast("int"))).otherwise(F.array().cast("array<int>"))
+# Page numbers are made in two steps, so that no single array holds all of a run's.
+_NUMBERS_AT_ONCE = 10_000
+LARGEST_PAGE_NO = 2**31 - 1
 
 
 def expected_pages(counts: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every page a run should have, by its page count: run key, page_no, url."""
+    """Every page a run should have, by its page count: run key, page_no, url.
+
+    A run whose count exceeds what ``page_no`` can hold (its title was misread, or is
+    nonsense) has one row with NULL ``page_no`` and ``url``, which reports it."""
     suffixes = site_profile(sites, "next_page_suffix")
-    return (counts.where(F.col("page_count") > 0)
+    count, at_once = F.col("page_count"), F.lit(_NUMBERS_AT_ONCE)
+    starts = F.when(count <= LARGEST_PAGE_NO, F.sequence(F.lit(1).cast("bigint"), F.least(count, F.lit(LARGEST_PAGE_NO)), at_once.cast("bigint")))
+    numbers = F.sequence(F.col("start").cast("int"), F.least(F.col("start") + at_once - 1, count).cast("int"))
+    return (counts.where(count > 0)
                   .join(suffixes, "website", "left")
-                  .select(*RUN_KEY, "next_page_suffix", F.explode(page_numbers(F.col("page_count"))).alias("page_no"))
+                  .select(*RUN_KEY, "page_count", "next_page_suffix", F.explode_outer(starts).alias("start"))
+                  .select(*RUN_KEY, "next_page_suffix", F.explode_outer(numbers).alias("page_no"))
                   .select(*RUN_KEY, "page_no",
                           text.page_url("search_url", "page_no",
                                         F.coalesce(F.col("next_page_suffix"), F.lit(text.PAGE_SUFFIX))).alias("url")))
 
 
 def missing_pages(scanned: DataFrame, counts: DataFrame, sites: DataFrame) -> DataFrame:
-    """Pages 1..n of each run with no successful fetch (status 200 and HTML)."""
+    """Pages 1..n of each run with no successful fetch (status 200 and HTML);
+    runs with an impossible count are reported as in ``expected_pages``."""
     fetched = (scanned.where(has_key() & (F.col("http_status") == 200) & F.col("html").isNotNull())
                       .select(*PAGE_KEY))
     return expected_pages(counts, sites).join(fetched, PAGE_KEY, "left_anti")

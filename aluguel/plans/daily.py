@@ -182,7 +182,7 @@ def promote_days(spark: SparkSession, tables: DailyTables, website: str, days: l
     """Copy the raw snapshots of ``days`` unchanged to the processed stage."""
     raw = (storage.read_partitioned(spark, tables.raw, schemas.DAILY_LISTINGS)
            .where((F.col("website") == website) & F.col("snapshot_date").isin(days)))
-    storage.write_partitioned(raw, tables.processed, cluster_by=("search_url", "page_no", "card_pos"))
+    storage.write_partitioned(raw, tables.processed)  # file by file, as the raw snapshot is laid out
     present = {r[0] for r in raw.select("snapshot_date").distinct().collect()}
     storage.empty_stale_partitions(spark, tables.processed, [(website, d) for d in days if d not in present],
                                    schemas.DAILY_LISTINGS, create=True)

@@ -28,13 +28,14 @@ def local_extract_export(spark: SparkSession, result_pages: DataFrame, sites: Da
 
     A search without valid cards gives files that hold only the header or the
     schema."""
-    rows = extract.search_listings(result_pages, sites, search_url, day).select(*extract.EXPORT_COLUMNS)
+    rows = extract.search_listings(result_pages, sites, search_url, day).select("page_id", *extract.EXPORT_COLUMNS)
     made: list[str] = []
     # One search and day: the rows are staged once and written twice.
-    rows = session.stage(rows, "export", made)
-    order = ("page_no", "card_pos")
-    storage.write_csv(rows, f"{out_dir}/csv", single_file=True, order=order)
-    rows.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite").parquet(f"{out_dir}/parquet")
+    staged = session.stage(rows, "export", made)
+    # page_id keeps the cards of two fetches of one page apart; it is not exported.
+    rows = staged.coalesce(1).sortWithinPartitions("page_no", "card_pos", "page_id").select(*extract.EXPORT_COLUMNS)
+    storage.write_csv(rows, f"{out_dir}/csv")
+    rows.write.mode("overwrite").parquet(f"{out_dir}/parquet")
     session.remove_staged(spark, made)
     return storage.read_csv(spark, f"{out_dir}/csv", EXPORT_SCHEMA)
 

@@ -85,10 +85,12 @@ def grouped_reading_changes(result_pages: DataFrame, sites: DataFrame) -> DataFr
 
 def union_pages(result_pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Valid listings of every stored page (no page range; keys may be NULL),
-    ordered by page key, card and page_id."""
+    ordered by page key, card and page_id.
+
+    A global sort reads its input twice, so the parsed listings are staged before it."""
     scanned = page_ops.scan_pages(result_pages)
     cards = page_ops.explode_cards(scanned, sites, keep=tuple(PAGE_KEY))
-    listings = card_ops.valid_listings(card_ops.classify(cards, LISTING_KEY), LISTING_KEY)
+    listings = session.stage(card_ops.valid_listings(card_ops.classify(cards, LISTING_KEY), LISTING_KEY), "all-listings")
     return listings.orderBy(*[F.col(c).asc_nulls_first() for c in (*PAGE_KEY, "card_pos", "page_id")])
 
 
@@ -106,7 +108,6 @@ EXPORT_COLUMNS = ["page_no", "card_pos", *schemas.LISTING_COLUMNS]
 
 
 def search_listings(result_pages: DataFrame, sites: DataFrame, search_url: str, day: dt.date) -> DataFrame:
-    """extract_listings restricted to one search and day, in page, card, page_id order."""
+    """extract_listings restricted to one search and day."""
     scanned = search_pages(result_pages, search_url, day)
-    listings = card_ops.valid_listings(classified_page_cards(scanned, sites), LISTING_KEY)
-    return listings.orderBy("page_no", "card_pos", "page_id")
+    return card_ops.valid_listings(classified_page_cards(scanned, sites), LISTING_KEY)

@@ -6,35 +6,30 @@ once its run's page 1 has arrived.  The plan:
     readStream result_pages (declared schema)
       -> complete the page key, attach the site profile (stream-static join)
       -> [narrow] read title and cards of each page (the Arrow UDF, once)
-      -> keep valid cards plus one count row per page 1
-      -> group by run: applyInPandasWithState
-           state = the run's best page count so far and the valid cards of
-                   pages beyond it (pending)
-           emit   cards whose page_no <= page count; hold the rest
+      -> keep valid cards, plus the page count of each page 1
+      -> group by run and bucket: transformWithState
+           state = the run's largest page count so far, and a list of the
+                   valid cards of pages beyond it
+           emit   cards whose page_no <= page count; append the rest to the list
       -> append to a Parquet table partitioned by website and day
          (file sink + checkpoint: exactly once across restarts)
 
 A run's count is the largest count read from any of its page-1 fetches, so
-it only grows: a card emitted once stays in range, and a held card is
-released as soon as a larger count arrives.  Pages whose page 1 never
-arrives are never emitted.  State is kept per run and holds only valid
-cards of pages not yet in range.
-"""
+it only grows: a card emitted once stays in range.  The list of waiting cards is only
+appended to, and read again only when a larger count arrives.  Pages whose page 1 never
+arrives are never emitted.  Pages are dealt to ``BUCKETS`` buckets, so a very large run
+keeps its cards in many small states; page counts go to every bucket."""
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
-import json
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from aluguel import schemas
 from aluguel.functions import text
@@ -42,7 +37,7 @@ from aluguel.operators import cards as card_ops
 from aluguel.operators import pages as page_ops
 
 RUN_KEY = schemas.RUN_KEY
-LISTING_KEY = ["page_id", "card_pos", *schemas.PAGE_KEY]
+BUCKETS = 16  # states of a run; a changed number needs a new checkpoint
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("card_pos", T.IntegerType()),
@@ -50,106 +45,84 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("search_url", T.StringType()), T.StructField("page_no", T.IntegerType()),
     *schemas.LISTING_FIELDS.fields,
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("page_count", T.LongType()),
-    T.StructField("pending", T.StringType()),  # JSON list of held listing rows
-])
 _VALUE_COLUMNS = ["page_id", "card_pos", "page_no", *schemas.LISTING_COLUMNS]
-_OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
+_WAITING_SCHEMA = T.StructType([OUTPUT_SCHEMA[name] for name in _VALUE_COLUMNS])
 
-# The state function runs in Python workers, which receive it by value.
+# The state's processor runs in Python workers, which receive it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def stream_rows(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | None = None) -> DataFrame:
-    """Per page: a count row for page 1 (its run's page_count) and one row per
-    valid card, all keyed by run.
-
-    ``spread_tasks`` redistributes each micro-batch over that many tasks
-    before the HTML reader; use it only when the source arrives as a few
-    large files (each read by one task), since it moves the HTML."""
-    scanned = page_ops.scan_pages(pages_stream)
-    if spread_tasks:
-        scanned = scanned.repartition(spread_tasks)
-    rows = page_ops.page_rows(scanned, sites)
+def stream_rows(pages_stream: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per valid card, and for each page 1 with a readable count one row
+    per bucket with its run's page count; all keyed by run and bucket."""
+    rows = page_ops.page_rows(page_ops.scan_pages(pages_stream), sites)
+    page_count = text.page_count("first_page_count", "page_size")
     classified = rows.select(
         "page_id", *schemas.PAGE_KEY, "card_pos", *schemas.CARD_TEXT_FIELDS, *card_ops.listing_columns(),
-        text.page_count("first_page_count", "page_size").alias("run_page_count"))
+        # page_rows repeats the count on every card of a page; one row is enough to announce it
+        F.when(F.coalesce("card_pos", F.lit(1)) == 1, page_count).alias("page_count"))
     valid_card = F.col("card_pos").isNotNull() & card_ops.reject_reason().isNull()
-    return (classified.where(valid_card | F.col("run_page_count").isNotNull())
-                      .select(*RUN_KEY, "run_page_count",
-                              F.when(valid_card, F.lit(True)).otherwise(F.lit(False)).alias("is_card"),
-                              "page_id", "card_pos", "page_no", *schemas.LISTING_COLUMNS))
-
-
-_EPOCH = dt.date(1970, 1, 1)
-_DAY_MS = 86_400_000
-
-
-def _release(key, batches: Iterator[pd.DataFrame], state: GroupState,
-             lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        # The stream has moved past this run's day by the allowed lateness:
-        # its held cards can no longer come into range.
-        state.remove()
-        return
-    website, snapshot_date, search_url = key
-    best, pending = None, []
-    if state.exists:
-        best, held = state.get
-        pending = json.loads(held) if held else []
-    for batch in batches:
-        counts = batch["run_page_count"].dropna()
-        if len(counts):
-            top = int(counts.max())
-            best = top if best is None else max(best, top)
-        cards = batch[batch["is_card"]]
-        if len(cards):
-            pending.extend(json.loads(cards[_VALUE_COLUMNS].to_json(orient="records")))
-    ready, held = [], []
-    for row in pending:
-        (ready if best is not None and 1 <= row["page_no"] <= best else held).append(row)
-    state.update((best, json.dumps(held) if held else None))
-    if lateness_ms is not None:
-        state.setTimeoutTimestamp((snapshot_date - _EPOCH).days * _DAY_MS + lateness_ms)
-    if ready:
-        out = pd.DataFrame(ready, columns=_VALUE_COLUMNS)
-        out.insert(2, "website", website)
-        out.insert(3, "snapshot_date", snapshot_date)
-        out.insert(4, "search_url", search_url)
-        yield out[_OUTPUT_COLUMNS]
-
-
-def extract_listings_stream(pages_stream: DataFrame, sites: DataFrame, spread_tasks: int | None = None,
-                            max_lateness_days: int | None = None) -> DataFrame:
-    """The streaming extract as a DataFrame of listings (append mode).
-
-    Without ``max_lateness_days`` every run keeps its (small) state for good,
-    which is exact for any arrival order.  With it, the stream's event time is
-    the run's day: pages stored more than that many days after the newest day
-    seen are dropped as late, and a run's state is removed once the stream
-    has moved that far past its day, which bounds the state."""
-    rows = stream_rows(pages_stream, sites, spread_tasks)
-    grouped = rows
-    timeout, release = GroupStateTimeout.NoTimeout, _release
-    if max_lateness_days is not None:
-        grouped = (rows.withColumn("_day_ts", F.to_timestamp(F.col("snapshot_date")))
-                       .withWatermark("_day_ts", f"{max_lateness_days} days"))
-        timeout = GroupStateTimeout.EventTimeTimeout
-        release = functools.partial(_release, lateness_ms=max_lateness_days * _DAY_MS)
-    return (grouped.groupBy(*RUN_KEY)
-                   .applyInPandasWithState(release, OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout))
+    own = F.pmod(F.hash("page_id"), F.lit(BUCKETS))
+    everywhere = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda b: F.struct(b.alias("bucket"), F.lit(False).alias("is_card")))
+    card = F.array(F.struct(own.alias("bucket"), F.lit(True).alias("is_card")))
+    nothing = F.slice(card, 1, 0)
+    targets = F.concat(F.when(valid_card, card).otherwise(nothing), F.when(F.col("page_count").isNotNull(), everywhere).otherwise(nothing))
+    return (classified.withColumn("target", F.explode(targets))
+            .select(*RUN_KEY, "target.bucket", "target.is_card", "page_count", *_VALUE_COLUMNS))
+
+
+class ReleaseInRange(StatefulProcessor):
+    """Lets a run's cards through once its page count covers their page."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._count = handle.getValueState("page_count", "page_count long")
+        self._waiting = handle.getListState("waiting", _WAITING_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        website, snapshot_date, search_url, _ = key
+        before = self._count.get()[0] if self._count.exists() else 0
+        count, cards = before, []
+        for row in rows:
+            if row.is_card:
+                cards.append(tuple(row[name] for name in _VALUE_COLUMNS))
+            else:
+                count = max(count, row.page_count)
+        page_no = _VALUE_COLUMNS.index("page_no")
+        waiting = [c for c in cards if c[page_no] > count]
+        ready = [c for c in cards if 1 <= c[page_no] <= count]
+        if count > before:
+            self._count.update((count,))
+            earlier = [tuple(c) for c in self._waiting.get()] if self._waiting.exists() else []
+            released = [c for c in earlier if c[page_no] <= count]
+            if released:
+                ready += released
+                waiting = [c for c in earlier if c[page_no] > count] + waiting
+                self._waiting.clear()
+        if waiting:
+            self._waiting.appendList(waiting)
+        for card in ready:
+            yield Row(**dict(zip(_VALUE_COLUMNS, card)), website=website, snapshot_date=snapshot_date, search_url=search_url)
+
+    def close(self) -> None:
+        pass
+
+
+def extract_listings_stream(pages_stream: DataFrame, sites: DataFrame) -> DataFrame:
+    """The streaming extract as a DataFrame of listings (append mode), exact for any arrival order.
+
+    Every run keeps one number per bucket, and the cards that no page count covers yet."""
+    return (stream_rows(pages_stream, sites).groupBy(*RUN_KEY, "bucket")
+            .transformWithState(ReleaseInRange(), OUTPUT_SCHEMA, "Append", "None"))
 
 
 def start(spark: SparkSession, pages_stream: DataFrame, sites: DataFrame, out_root: str,
-          checkpoint: str, available_now: bool = True, spread_tasks: int | None = None,
-          max_lateness_days: int | None = None):
+          checkpoint: str, available_now: bool = True):
     """Start the streaming extract appending to ``out_root`` (partitioned by
     website and day) with its progress in ``checkpoint``; returns the query.
 
     A restart with the same checkpoint resumes after the last committed batch
     without losing or repeating rows."""
-    writer = (extract_listings_stream(pages_stream, sites, spread_tasks, max_lateness_days).writeStream
+    writer = (extract_listings_stream(pages_stream, sites).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .partitionBy("website", "snapshot_date"))

@@ -7,10 +7,8 @@
       -> foreachBatch: replace the counts table with the current totals
 
 Copies are exact, so a copy arriving days later hits the deduplication state
-and is not counted again.  With ``max_lateness`` set, the deduplication state
-of a day is dropped once the stream has moved that far past it (captures of
-that day arriving later are then ignored); without it the state keeps every
-card key, which is exact for any arrival order.  The counts table is small
+and is not counted again: the state keeps every card key, which is exact for any
+arrival order.  The counts table is small
 (websites x days x reasons), so rewriting it per batch is cheap and makes each
 batch's write idempotent on replay.
 """
@@ -27,27 +25,20 @@ from aluguel.operators import monitoring
 CARD_KEY = schemas.CARD_KEY
 
 
-def reject_counts_stream(cards_stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def reject_counts_stream(cards_stream: DataFrame) -> DataFrame:
     """Running reject counts per website, day and reason (complete output mode)."""
-    if max_lateness:
-        day_ts = F.to_timestamp(F.col("snapshot_date"))
-        cards_stream = (cards_stream.withColumn("_day_ts", day_ts)
-                        .withWatermark("_day_ts", max_lateness)
-                        .dropDuplicates([*CARD_KEY, "_day_ts"]))
-    else:
-        cards_stream = cards_stream.dropDuplicates(CARD_KEY)
-    classified = card_ops.classify(cards_stream, CARD_KEY)
+    classified = card_ops.classify(cards_stream.dropDuplicates(CARD_KEY), CARD_KEY)
     return monitoring.reject_reason_counts(classified)
 
 
 def start(spark: SparkSession, cards_stream: DataFrame, out_path: str, checkpoint: str,
-          max_lateness: str | None = None, available_now: bool = True):
+          available_now: bool = True):
     """Start the running counts, keeping the current totals at ``out_path``."""
 
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(out_path)
 
-    writer = (reject_counts_stream(cards_stream, max_lateness).writeStream
+    writer = (reject_counts_stream(cards_stream).writeStream
               .outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(replace_totals))

@@ -8,7 +8,8 @@ from aluguel.__main__ import _job_names, main
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
-    assert "extract_listings " in out and len(_job_names()) == 70
+    listed = {line.split()[0] for line in out.splitlines() if line}
+    assert listed == set(_job_names()) and {"extract_listings", "daily_run"} <= listed
 
 
 def test_runs_a_job(spark, data_dir, tmp_path, capsys):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pyarrow as pa
@@ -45,22 +46,36 @@ def test_stream_extract_survives_restart_in_any_order(spark, data_dir, tmp_path)
             (source / f.rsplit("/", 1)[1]).write_bytes(open(f, "rb").read())
         stream = (spark.readStream.schema(tables.schemas.RESULT_PAGES)
                   .option("maxFilesPerTrigger", 1).parquet(str(source)))
-        page_stream.start(spark, stream, sites, out, ckpt, spread_tasks=4).awaitTermination()
+        page_stream.start(spark, stream, sites, out, ckpt).awaitTermination()
     got = page_stream.read_output(spark, out)
     assert got.count() == got.select("page_id", "card_pos").distinct().count()
     assert spark_rows(got) == spark_rows(jobs.extract_listings(spark, root))
 
 
-def test_stream_extract_with_bounded_state(spark, data_dir, tmp_path):
-    root = f"{data_dir}/odd"
-    source = tmp_path / "source"
-    source.mkdir()
-    split_by_arrival(f"{root}/result_pages.parquet", str(source), "stored_at", 4)
-    stream = spark.readStream.schema(tables.schemas.RESULT_PAGES).option("maxFilesPerTrigger", 1).parquet(str(source))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    page_stream.start(spark, stream, tables.sites(spark, root), out, ckpt, spread_tasks=4,
-                      max_lateness_days=400).awaitTermination()
-    assert spark_rows(page_stream.read_output(spark, out)) == spark_rows(jobs.extract_listings(spark, root))
+def test_stream_keeps_large_numbers_and_waits_for_larger_counts(spark, data_dir, tmp_path):
+    """Page 3 waits for a count that covers it; its area, made up for the test, exceeds what a double holds."""
+    area, day = 2**53 + 1, dt.date(2026, 10, 1)
+    site = tables.sites(spark, f"{data_dir}/odd").first().asDict()
+
+    def element(role, content):
+        return f"<div class='{site[role + '_selector'].strip('.').replace('.', ' ')}'>{content}</div>"
+
+    def page(page_id, page_no, title):
+        card = element("card", element("price", "R$ 900") + element("expenses", "") + element("address", "Rua A") +
+                       element("location", "Centro") + element("features", f"{area} m²"))
+        at = dt.datetime(2026, 10, 1)
+        return (page_id, site["website"], day, "https://x.example/a.html", page_no, "https://x.example/a.html", 200, at, at,
+                element("title", title) + card)
+
+    arrivals = [[page(1, 3, "")], [page(2, 1, "21 Imóveis")], [page(3, 1, "41 Imóveis")], [page(4, 3, ""), page(5, 4, "")]]
+    source, out, ckpt = str(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    seen = []
+    for rows in arrivals:
+        spark.createDataFrame(rows, tables.schemas.RESULT_PAGES).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(tables.schemas.RESULT_PAGES).parquet(source)
+        page_stream.start(spark, stream, tables.sites(spark, f"{data_dir}/odd"), out, ckpt).awaitTermination()
+        seen.append(sorted((r.page_id, r.area) for r in page_stream.read_output(spark, out).collect()))
+    assert seen == [[], [(2, area)], [(1, area), (2, area), (3, area)], [(1, area), (2, area), (3, area), (4, area)]]
 
 
 def test_stream_reject_counts_ignore_late_copies(spark, data_dir, tmp_path):
@@ -125,17 +140,10 @@ def test_page_filter_of_one_day_reaches_the_scan(spark, data_dir):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(website", plan)
 
 
-def test_profile_join_broadcasts_without_automatic_threshold(spark, data_dir):
+def test_site_profiles_are_broadcast(spark, data_dir):
+    """Otherwise all HTML would be shuffled by a handful of website names."""
     root = f"{data_dir}/sf0.01"
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root))
-        plan = explain(df)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    plan = explain(extract.extract_listings(tables.result_pages(spark, root), tables.sites(spark, root)))
     assert plan.count("BroadcastHashJoin") >= 2
     for block in re.findall(r"\(\d+\) Exchange\n(?:.+\n)+", plan):
-        inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", block).group(1)
-        if "html" in inputs:
-            assert "RoundRobinPartitioning" in block
+        assert "html" not in re.search(r"Input \[\d+\]: \[([^\]]*)\]", block).group(1)
