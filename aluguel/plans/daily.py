@@ -1,4 +1,4 @@
-"""The daily job and its backfill: one website, explicit days, idempotent writes.
+"""The daily job and its backfill: explicit websites and days, idempotent writes.
 
 For each day the job reads that day's stored pages, keeps the latest
 successful fetch of each page, reads the page range from page 1's title,
@@ -24,9 +24,11 @@ per-day summary (one row per day) reaches the driver.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +43,7 @@ PROCESSED_STAGE = "outputs_processed_data"
 REJECTS = "rejects"
 REPORTS = "run_reports"
 
+DAY_KEY = list(storage.PARTITION_COLUMNS)
 LISTING_KEY = ["page_id", "card_pos", *schemas.PAGE_KEY]
 DAY_LISTING_COLUMNS = [f.name for f in schemas.DAILY_LISTINGS.fields]
 DAY_REJECT_COLUMNS = [f.name for f in schemas.DAILY_REJECTS.fields]
@@ -82,15 +85,33 @@ class DailyTables:
         return self.path(REPORTS)
 
 
-def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: list[dt.date],
-              made: list[str] | None = None):
+Days = dict[str, list[dt.date]]  # the days to run of each website
+
+
+def of_days(days: Days) -> Column:
+    """Whether a row belongs to one of the days; reaches the scan."""
+    return functools.reduce(operator.or_, [(F.col("website") == w) & F.col("snapshot_date").isin(chosen) for w, chosen in days.items()])
+
+
+def _pairs(days: Days) -> list[tuple[str, dt.date]]:
+    return [(website, day) for website, chosen in days.items() for day in chosen]
+
+
+def _by_website(pairs: list[tuple[str, dt.date]]) -> Days:
+    days: Days = {}
+    for website, day in pairs:
+        days.setdefault(website, []).append(day)
+    return days
+
+
+def day_cards(result_pages: DataFrame, sites: DataFrame, days: Days, made: list[str] | None = None):
     """(classified in-range cards, run counts, stored rows, chosen pages) of the days.
 
     The latest successful fetch of each page key is chosen from keys and
     timestamps alone.  The days' pages are read and parsed once (staged in
     the shared checkpoint folder) and then joined to the chosen page ids, so
     the HTML is neither read twice nor moved."""
-    stored = result_pages.where((F.col("website") == website) & F.col("snapshot_date").isin(days))
+    stored = result_pages.where(of_days(days))
     scanned = page_ops.scan_pages(stored)
     latest = page_ops.latest_page_fetch(scanned)
     chosen = latest.select("page_id")
@@ -103,66 +124,67 @@ def day_cards(result_pages: DataFrame, sites: DataFrame, website: str, days: lis
 
 
 def _day_summary(spark: SparkSession, counts: DataFrame, stored: DataFrame, chosen: DataFrame) -> dict:
-    runs = (counts.groupBy("snapshot_date")
+    runs = (counts.groupBy(*DAY_KEY)
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.sum(F.when(F.col("result_count").isNull(), 1).otherwise(0)).cast("bigint").alias("unreadable_runs")))
-    fetched = stored.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("fetched_pages"))
-    summary = {r["snapshot_date"]: r.asDict() for r in fetched.join(runs, "snapshot_date", "left").collect()}
-    return summary
+    fetched = stored.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("fetched_pages"))
+    return {(r["website"], r["snapshot_date"]): r.asDict() for r in fetched.join(runs, DAY_KEY, "left").collect()}
 
 
-def run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, website: str,
-             days: list[dt.date], out_root: str, require_all: bool = False) -> DataFrame:
-    """Run the daily job for ``website`` on ``days`` and return the report rows.
+def run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, days: Days, out_root: str,
+             require_all: bool = False) -> DataFrame:
+    """Run the daily job for the days of all given websites together and return the report rows.
 
     ``require_all`` makes a day without a readable run fatal (raising before
     any write); otherwise such days are reported as failed and skipped."""
     tables = DailyTables(out_root)
     made: list[str] = []
     try:
-        return _run_days(spark, result_pages, sites, website, days, tables, require_all, made)
+        return _run_days(spark, result_pages, sites, days, tables, require_all, made)
     finally:
         # The outputs are written tables; the staged rows behind them are not
         # needed once the run has finished (or failed).
         session.remove_staged(spark, made)
 
 
-def _run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, website: str,
-              days: list[dt.date], tables: DailyTables, require_all: bool, made: list[str]) -> DataFrame:
-    classified, counts, stored, chosen = day_cards(result_pages, sites, website, days, made)
+def _run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, days: Days, tables: DailyTables,
+              require_all: bool, made: list[str]) -> DataFrame:
+    if not _pairs(days):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    classified, counts, stored, chosen = day_cards(result_pages, sites, days, made)
     summary = _day_summary(spark, counts, stored, chosen)
     ok_days, failed = [], []
-    for day in days:
+    for day in _pairs(days):
         info = summary.get(day)
         readable = info and info.get("runs") and (info["runs"] - (info["unreadable_runs"] or 0)) > 0
         (ok_days if readable else failed).append(day)
     if require_all and failed:
-        raise NoReadableRun(f"{website}: no run with a readable result count on {', '.join(map(str, failed))}")
+        raise NoReadableRun("no run with a readable result count: " + ", ".join(f"{website} on {day}" for website, day in failed))
 
     reports = []
     if ok_days:
-        kept = session.stage(classified.where(F.col("snapshot_date").isin(ok_days)), "daily-cards", made)
-        per_day = {r["snapshot_date"]: r for r in kept.groupBy("snapshot_date").agg(
+        kept = session.stage(classified.where(of_days(_by_website(ok_days))), "daily-cards", made)
+        per_day = {(r["website"], r["snapshot_date"]): r for r in kept.groupBy(*DAY_KEY).agg(
             F.count(F.lit(1)).alias("cards"),
             F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("bigint").alias("listings"),
             F.countDistinct("page_id").alias("pages")).collect()}
         listings = card_ops.valid_listings(kept, LISTING_KEY).select(*DAY_LISTING_COLUMNS)
         rejects = kept.where(F.col("reason").isNotNull()).select(*DAY_REJECT_COLUMNS)
-        _write_days(spark, listings, tables.raw, website, ok_days, schemas.DAILY_LISTINGS,
+        _write_days(spark, listings, tables.raw, schemas.DAILY_LISTINGS,
                     [d for d in ok_days if not per_day.get(d) or not per_day[d]["listings"]])
-        _write_days(spark, rejects, tables.rejects, website, ok_days, schemas.DAILY_REJECTS,
+        _write_days(spark, rejects, tables.rejects, schemas.DAILY_REJECTS,
                     [d for d in ok_days if not per_day.get(d) or per_day[d]["cards"] == per_day[d]["listings"]])
-        promote_days(spark, tables, website, ok_days)
+        promote_days(spark, tables, ok_days)
         for day in ok_days:
             row = per_day.get(day)
             cards = row["cards"] if row else 0
             good = row["listings"] if row else 0
             info = summary[day]
-            reports.append((website, day, "ok", info["fetched_pages"], row["pages"] if row else 0,
+            reports.append((*day, "ok", info["fetched_pages"], row["pages"] if row else 0,
                             info["runs"], info["unreadable_runs"], cards, good, cards - good))
     for day in failed:
         info = summary.get(day) or {}
-        reports.append((website, day, "failed", info.get("fetched_pages") or 0, 0, info.get("runs") or 0,
+        reports.append((*day, "failed", info.get("fetched_pages") or 0, 0, info.get("runs") or 0,
                         info.get("unreadable_runs") or 0, 0, 0, 0))
     report = spark.createDataFrame(reports, REPORT_SCHEMA)
     if reports:
@@ -170,21 +192,21 @@ def _run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, we
     return report
 
 
-def _write_days(spark: SparkSession, df: DataFrame, root: str, website: str, days: list[dt.date],
-                schema: T.StructType, empty_days: list[dt.date]) -> None:
-    """Replace the partitions of ``days``: rows via dynamic overwrite, and an
-    explicitly empty partition for each day that has no rows."""
+def _write_days(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType,
+                empty_days: list[tuple[str, dt.date]]) -> None:
+    """Replace the partitions of the days that ``df`` covers: rows via dynamic
+    overwrite, and an explicitly empty partition for each day that has no rows."""
     storage.write_partitioned(df, root, cluster_by=("search_url", "page_no", "card_pos"))
-    storage.empty_stale_partitions(spark, root, [(website, day) for day in empty_days], schema, create=True)
+    storage.empty_stale_partitions(spark, root, empty_days, schema, create=True)
 
 
-def promote_days(spark: SparkSession, tables: DailyTables, website: str, days: list[dt.date]) -> None:
+def promote_days(spark: SparkSession, tables: DailyTables, days: list[tuple[str, dt.date]]) -> None:
     """Copy the raw snapshots of ``days`` unchanged to the processed stage."""
     raw = (storage.read_partitioned(spark, tables.raw, schemas.DAILY_LISTINGS)
-           .where((F.col("website") == website) & F.col("snapshot_date").isin(days)))
+           .where(of_days(_by_website(days))))
     storage.write_partitioned(raw, tables.processed)  # file by file, as the raw snapshot is laid out
-    present = {r[0] for r in raw.select("snapshot_date").distinct().collect()}
-    storage.empty_stale_partitions(spark, tables.processed, [(website, d) for d in days if d not in present],
+    present = {tuple(r) for r in raw.select(*DAY_KEY).distinct().collect()}
+    storage.empty_stale_partitions(spark, tables.processed, [day for day in days if day not in present],
                                    schemas.DAILY_LISTINGS, create=True)
 
 
@@ -203,7 +225,7 @@ def daily_run(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, we
 
     Raises NoReadableRun (writing nothing) when no run of the day has a
     readable result count."""
-    run_days(spark, result_pages, sites, website, [day], out_root, require_all=True)
+    run_days(spark, result_pages, sites, {website: [day]}, out_root, require_all=True)
     return processed_listings(spark, out_root, website, [day])
 
 
@@ -228,6 +250,6 @@ def backfill(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, web
     Returns (processed listings of the completed days, report of every day);
     failed days keep whatever they held before."""
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    report = run_days(spark, result_pages, sites, website, days, out_root)
+    report = run_days(spark, result_pages, sites, {website: days}, out_root)
     ok = [r["snapshot_date"] for r in report.where(F.col("status") == "ok").select("snapshot_date").collect()]
     return processed_listings(spark, out_root, website, ok), report

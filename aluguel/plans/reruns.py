@@ -36,10 +36,9 @@ def _run(spark: SparkSession, pages: DataFrame, sites: DataFrame, marks: DataFra
 
     A broken-off call leaves the old marks, so the same days are run again."""
     days = defaultdict(list)
-    for row in marks.select(*DAY_KEY).collect():
+    for row in marks.select(*DAY_KEY).orderBy(*DAY_KEY).collect():
         days[row.website].append(row.snapshot_date)
-    for website, chosen in sorted(days.items()):
-        daily.run_days(spark, pages, sites, website, sorted(chosen), out_root)
+    daily.run_days(spark, pages, sites, days, out_root)
     storage.write_partitioned(marks, daily.DailyTables(out_root).path(MARKS))
 
 

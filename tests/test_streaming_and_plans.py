@@ -135,7 +135,7 @@ def test_page_filter_of_one_day_reaches_the_scan(spark, data_dir):
     from aluguel.plans import daily
     root = f"{data_dir}/sf0.01"
     website, day = jobs.busiest_page_day(spark, root)
-    classified, _, _, _ = daily.day_cards(tables.result_pages(spark, root), tables.sites(spark, root), website, [day])
+    classified, _, _, _ = daily.day_cards(tables.result_pages(spark, root), tables.sites(spark, root), {website: [day]})
     plan = classified._sc._jvm.PythonSQLUtils.explainString(classified._jdf.queryExecution(), "formatted")
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(website", plan)
 

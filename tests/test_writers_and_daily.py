@@ -24,7 +24,7 @@ def test_daily_run_is_idempotent_and_scoped(spark, data_dir, tmp_root):
     other_days = [r["snapshot_date"] for r in pages.where(F.col("website") == website)
                   .select("snapshot_date").distinct().orderBy("snapshot_date").limit(2).collect()]
     other = next(d for d in other_days if d != day)
-    daily.run_days(spark, pages, sites, website, [other], tmp_root)
+    daily.run_days(spark, pages, sites, {website: [other]}, tmp_root)
     again = spark_rows(daily.daily_run(spark, pages, sites, website, day, tmp_root))
     assert again == first
     assert spark_rows(daily.processed_listings(spark, tmp_root, website, [other]))
@@ -39,7 +39,7 @@ def test_daily_rejects_and_listings_cover_the_chosen_cards(spark, data_dir, tmp_
     assert set(r["reason"] for r in rejects.collect()) <= {
         "missing_price", "missing_expenses", "missing_address", "missing_location",
         "missing_features", "unparseable_price"}
-    classified, _, _, _ = daily.day_cards(pages, sites, website, [day])
+    classified, _, _, _ = daily.day_cards(pages, sites, {website: [day]})
     assert classified.count() == listings + rejects.count()
     raw = storage.read_partitioned(spark, daily.DailyTables(tmp_root).raw, schemas.DAILY_LISTINGS)
     processed = storage.read_partitioned(spark, daily.DailyTables(tmp_root).processed, schemas.DAILY_LISTINGS)
