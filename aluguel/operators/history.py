@@ -30,11 +30,13 @@ def distinct_snapshot_rows(snapshots: DataFrame) -> DataFrame:
 def rent_summary_by_neighborhood(listings: DataFrame) -> DataFrame:
     """Per website, day and location line: listings, min/max/median rent, mean fee."""
     group = [*DAY_KEY, "neighborhood"]
-    stats = (listings.groupBy(*group)
-             .agg(F.count(F.lit(1)).alias("listings"),
-                  F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                  F.avg("condominium").alias("avg_condominium")))
-    median = exact_median(listings, group, "price", "median_price").alias("m")
+    # The captures are read once: all figures come from one row per group and price.
+    per_price = session.stage(listings.groupBy(*group, "price").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("condominium").alias("fees"), F.count("condominium").alias("fee_rows")), "rents")
+    stats = (per_price.groupBy(*group)
+             .agg(F.sum("rows").alias("listings"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+                  F.try_divide(F.sum("fees"), F.sum("fee_rows")).alias("avg_condominium")))
+    median = exact_median(per_price, group, "price", "median_price", "rows").alias("m")
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in group]
     return (stats.alias("s").join(median, same)
                  .select(*[F.col(f"s.{c}") for c in group], "s.listings", "s.min_price", "s.max_price",
@@ -45,20 +47,26 @@ def exact_median(df: DataFrame, group: list[str], value: str, name: str, weight:
     """Exact median of ``value`` per ``group`` (mean of the two middle values
     for an even count) without holding a group's values in memory.
 
-    Values are first counted per (group, value) with partial aggregation, so
-    repeats collapse map-side; a window ordered by value then gives each
-    distinct value its rank range.  The window sorts and can spill, so a hot
-    group with many distinct values costs disk, not executor memory (Spark's
-    median aggregate keeps one in-memory counter per distinct value).
+    Values are first counted per (group, value) with partial aggregation.  Slices
+    of the value range, each about a thousandth wide, are counted next; they are few, whatever
+    the group's size.  Only the values of the slice that holds the median are then ranked.
     ``weight`` names a column saying how many rows a row stands for."""
-    counts = df.groupBy(*group, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
-    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    ranked = (counts.withColumn("_hi", F.sum("_c").over(ordered))
-                    .withColumn("_n", F.sum("_c").over(whole))
-                    .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-                    .withColumn("_k1", F.floor((F.col("_n") + 1) / 2))
-                    .withColumn("_k2", F.floor(F.col("_n") / 2) + 1))
+    counts = (df.groupBy(*group, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
+              .withColumn("_slice", F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1_000)))  # rises with the value
+    upwards = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = (counts.groupBy(*group, "_slice").agg(F.sum("_c").alias("_in"))
+              .withColumn("_below", F.sum("_in").over(upwards) - F.col("_in"))
+              .withColumn("_n", F.sum("_in").over(Window.partitionBy(*group)))
+              .withColumn("_k1", F.floor((F.col("_n") + 1) / 2))
+              .withColumn("_k2", F.floor(F.col("_n") / 2) + 1)
+              .where((F.col("_below") < F.col("_k2")) & (F.col("_k1") <= F.col("_below") + F.col("_in"))))
+    key = [*group, "_slice"]
+    near = (counts.alias("v").join(slices.alias("s"), [F.col(f"v.{c}").eqNullSafe(F.col(f"s.{c}")) for c in key])
+            .select("v.*", "s._below", "s._k1", "s._k2"))
+    ordered = Window.partitionBy(*key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (near.withColumn("_hi", F.col("_below") + F.sum("_c").over(ordered))
+                  .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
+
     def covers(rank: str) -> F.Column:
         return (F.col("_lo") <= F.col(rank)) & (F.col(rank) <= F.col("_hi"))
 
@@ -276,13 +284,10 @@ def rent_by_city(listings: DataFrame, searches: DataFrame) -> DataFrame:
     """Per website, day, city, state and listing kind (rent or holiday): the
     number of listings, their median rent and the median rent per square
     metre (over listings with an area), using the saved search each listing
-    was captured from.  Nationwide searches have no city or state.
-
-    The saved searches (one row per search) are broadcast to the listings
-    when a count shows they are few enough."""
+was captured from.  Nationwide searches have no city or state."""
     group = [*DAY_KEY, "city", "state", "listing_kind"]
     places = searches.select("search_url", "city", "state", "listing_kind")
-    located = listings.join(places, "search_url", "left")
+    located = session.stage(listings.join(places, "search_url", "left").select(*group, "price", "area"), "located-listings")
     stats = located.groupBy(*group).agg(F.count(F.lit(1)).alias("listings"))
     median = exact_median(located, group, "price", "median_price").alias("m")
     per_sqm = exact_median(located.where(F.col("area") > 0).withColumn("_ppsqm", F.col("price") / F.col("area")),

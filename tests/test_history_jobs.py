@@ -5,6 +5,8 @@ and counts, and listing changes between consecutive days."""
 from __future__ import annotations
 
 import math
+import random
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -125,3 +127,13 @@ def test_rent_by_city_matches_brute_force(spark, data_dir):
         expected.append((*key, len(rows), statistics.median(r["price"] for r in rows),
                          statistics.median(ratios) if ratios else None))
     assert spark_rows(jobs.rent_by_city(spark, root)) == rows_of(expected)
+
+
+def test_exact_median_over_a_wide_range(spark):
+    """Negative, tiny, huge and repeated values, and a group that is NULL; odd and even counts."""
+    rnd = random.Random(8)
+    rows = [(g, rnd.choice([-1, 1]) * 10 ** rnd.uniform(-6, 12)) for g in ("a", "b", None) for _ in range(500 + (g == "b"))]
+    rows += [("c", 1_000 + i * 1e-7) for i in range(300)] + [("d", 0.0), ("d", -0.5)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.m for r in history.exact_median(df, ["g"], "x", "m").collect()}
+    assert got == {g: statistics.median(x for h, x in rows if h == g) for g in ("a", "b", "c", "d", None)}
