@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from math import ceil
 
 import pyarrow as pa
@@ -38,6 +39,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1|", text)
 
 
+def _joined_texts(parts: Iterable[dict]) -> Iterator[dict]:
+    """The parts with neighbouring texts made one, so that no mark can form where two meet."""
+    for is_text, run in groupby(parts, lambda part: part["kind"] == "text"):
+        if is_text:
+            yield {"kind": "text", "text": "".join(part["text"] or "" for part in run)}
+        else:
+            yield from run
+
+
 class PartVisitor:
     """Flattens the parts of a turn: ``visit`` returns what stands for a part in the text.
 
@@ -51,7 +61,7 @@ class PartVisitor:
 
     def flatten(self, parts: list[dict]) -> str:
         out = []
-        for part in parts:
+        for part in _joined_texts(parts):
             out.append(self.visit(part))
             self._length += len(out[-1])
         return "".join(out)

@@ -126,6 +126,14 @@ def test_rare_keys_are_labelled(spark):
     assert len(chosen) == queries.LABELLED_TEXTS and {7, 1007, 2007, 3007, 4007, 9000} <= chosen
 
 
+@pytest.mark.parametrize("pieces", [["<", "|im_end|>"], ["<|im_", "end|>"], ["<", None, "\\", "", "|im_end|>"], ["a", "<", "<", "|sep|>"]])
+def test_marks_split_over_text_parts_are_escaped(pieces):
+    """Texts made up to form a control mark where they meet."""
+    content = chat_format.PartVisitor().flatten([{"kind": "text", "text": piece} for piece in pieces])
+    assert "<|" not in content
+    assert chat_format.unescape(content) == "".join(piece or "" for piece in pieces)
+
+
 def test_chat_parts_and_escapes(spark):
     visitor = chat_format.PartVisitor()
     part = dict.fromkeys(("text", "uri", "width", "height", "seconds", "pages"))
