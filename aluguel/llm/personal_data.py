@@ -95,7 +95,7 @@ def _parts(word: str) -> tuple[list[str], list[str], list[str], list[str]]:
     """What a word tells the model: about itself, the next word, the one after that, and the word before."""
     kinds = word.translate(_KINDS)
     shape = _REPEATS.sub(r"\1\1", kinds)  # runs cut to two
-    digits, letters = kinds.count("9"), sum(map(str.isalpha, word))
+    digits, letters = kinds.count("9"), sum(map(str.isalpha, kinds))
     own = ["bias", "s=" + shape, f"n={min(len(word), 63).bit_length()}", f"d={min(digits, 15)}",
            f"mix={bool(digits)}{bool(letters)}{min(len(word), 40) // 8}",
            f"hex={digits > 3 and letters > 3 and not re.search('[^0-9a-fA-F]', word.strip(chr(34)))}"]
@@ -118,8 +118,14 @@ class Crf:
     def __init__(self, tags: list[str]):
         self.tags, self.index = tags, {}
         self.emit, self.move = np.zeros((1, len(tags))), np.zeros((len(tags), len(tags)))
+        self._names: set[str] = set()
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the table of words: what each adds to its own scores and to those of its neighbours."""
         self._seen: dict[str, int] = {}
-        self._seen_chars, self._seen_scores = 0, np.zeros((0, 4, len(tags)))
+        self._looks: dict[str, int] = {}
+        self._seen_chars, self._scores, self._leads = 0, np.zeros((1, 4, len(self.tags))), np.zeros((1, 4))
 
     def _numbers(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The known features of all words: the number of the word, and that of the feature."""
@@ -130,37 +136,60 @@ class Crf:
         """Tag scores of ``n`` words from their features."""
         return np.stack([np.bincount(word_of, self.emit[flat, k], n) for k in range(len(self.tags))], 1)
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """Tag scores of every word of a text.  What a word adds to its own and its
-        neighbours' scores is kept, so each distinct word is looked at once."""
+    def _rows(self, words: list[str]) -> np.ndarray:
+        """Each word's row in the table of scores, between two empty rows before and one after.
+
+        Words that look alike to the model share a row, so few distinct words need their features spelt out."""
         if self._seen_chars > KEEP_CHARS:
-            self._seen, self._seen_chars, self._seen_scores = {}, 0, self._seen_scores[:0]
-        if new := [w for w in dict.fromkeys(words) if w not in self._seen]:
-            self._seen.update(zip(new, range(len(self._seen), len(self._seen) + len(new))))
-            self._seen_chars += sum(map(len, new))
-            sums = self._sums(4 * len(new), *self._numbers([part for w in new for part in _parts(w)])).reshape(len(new), 4, -1)
-            if len(self._seen) > len(self._seen_scores):
-                room = np.zeros((2 * len(self._seen), 4, len(self.tags)))
-                room[:len(self._seen_scores)] = self._seen_scores
-                self._seen_scores = room
-            self._seen_scores[len(self._seen) - len(new):len(self._seen)] = sums
-        parts = self._seen_scores[np.fromiter(map(self._seen.__getitem__, words), int, len(words))]
-        scores = parts[:, 0].copy()
-        scores[1:] += parts[:-1, 1]
-        scores[2:] += parts[:-2, 2]
-        scores[:-1] += parts[1:, 3]
-        return scores
-
-    def open_runs(self, scores: np.ndarray) -> list[tuple[int, int]]:
-        """Runs of words that may have a tag other than 0.
+            self._forget()
+        fresh = []
+        for w in set(words).difference(self._seen):
+            kinds = w.translate(_KINDS)
+            alike = kinds.count("9") <= 3 and not (len(w) <= 12 and w.lower() in self._names)
+            look = kinds if alike else " " + w  # no word has a space
+            if look not in self._looks:
+                self._looks[look] = len(self._looks) + 1
+                fresh.append(w)
+            self._seen[w] = self._looks[look]
+            self._seen_chars += len(w)
+        if fresh:
+            sums = self._sums(4 * len(fresh), *self._numbers([part for w in fresh for part in _parts(w)])).reshape(len(fresh), 4, -1)
+            if len(self._looks) >= len(self._scores):
+                more = 2 * len(self._looks) + 1 - len(self._scores)
+                self._scores = np.concatenate([self._scores, np.zeros((more, *self._scores.shape[1:]))])
+                self._leads = np.concatenate([self._leads, np.zeros((more, 4))])
+            new = slice(len(self._looks) + 1 - len(fresh), len(self._looks) + 1)
+            self._scores[new] = sums
+            self._leads[new] = (sums[:, :, 1:] - sums[:, :, :1]).max(2, initial=-np.inf)
+        rows = np.zeros(len(words) + 3, int)
+        rows[2:-1] = np.fromiter(map(self._seen.__getitem__, words), int, len(words))
+        return rows
+
+    def _scores_at(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Tag scores of the words at some places: their own, and what the words around them add."""
+        table = self._scores
+        return table[rows[places + 2], 0] + table[rows[places + 1], 1] + table[rows[places], 2] + table[rows[places + 3], 3]
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Tag scores of every word of a text."""
+        return self._scores_at(self._rows(words), np.arange(len(words)))
+
+    def open_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Places and tag scores of the words that may have a tag other than 0.
 
         For all others tag 0 wins whatever their neighbours' tags are, so the likeliest
-        tags of the whole text are those of its runs, each between words of tag 0."""
-        move = self.move
+        tags of the whole text are those of the open words, each run between words of tag 0.
+        Most words are ruled out by the lead over tag 0 that they and their neighbours can add at most."""
+        if len(self.tags) == 1:
+            return np.empty(0, int), np.empty((0, 1))
+        rows, move = self._rows(words), self.move
         most = np.maximum((move - move[:, :1]).max(0), 0) + np.maximum((move - move[:1]).max(1), 0)
+        leads = self._leads[rows]
+        lead = leads[2:-1, 0] + leads[1:-2, 1] + leads[:-3, 2] + leads[3:, 3]
+        places = np.flatnonzero(lead + most[1:].max() >= -1e-6)  # the margin covers rounding
+        scores = self._scores_at(rows, places)
         may = (scores[:, 1:] + most[1:] >= scores[:, :1]).any(1)
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], may, [False]]).astype(np.int8)))
-        return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+        return places[may], scores[may]
 
     def fit(self, rows: list[list[list[str]]], tags: list[list[int]], passes: int = 120, rate: float = 0.15, decay: float = 1e-4) -> Crf:
         """Maximize the log-likelihood of the tagged sequences by Adam on the full set."""
@@ -170,6 +199,7 @@ class Crf:
         for f in (f for row in rows for word in row for f in word):
             counts[f] += 1
         self.index = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n > 1))}
+        self._names = {f[4:] for f in self.index if f.startswith(("w-1=", "w-2="))}
         k = len(self.tags)
         self.emit = np.zeros((len(self.index) + 1, k))
         longest = max(map(len, rows))
@@ -268,12 +298,12 @@ def model_spans(texts: list[str], model: Crf, known: list[list[Span]]) -> list[l
     runs, rows = [], []
     for i, text in enumerate(texts):
         words = _WORD.findall(text)
-        scores = model.word_scores(words)
-        for a, b in model.open_runs(scores):
-            row = scores[a:b].copy()
-            row[0] += model.move[0] if a else 0
-            row[-1] += model.move[:, 0] if b < len(words) else 0
-            runs.append((i, a))
+        open_at, scores = model.open_words(words)
+        cuts = np.flatnonzero(np.diff(open_at) > 1) + 1
+        for at, row in zip(np.split(open_at, cuts), np.split(scores, cuts)) if len(open_at) else ():
+            row[0] += model.move[0] if at[0] else 0
+            row[-1] += model.move[:, 0] if at[-1] + 1 < len(words) else 0
+            runs.append((i, at[0]))
             rows.append(row)
     out: list[list[Span]] = [[] for _ in texts]
     at, places = -1, []

@@ -101,11 +101,14 @@ def test_model_reads_words_without_digits():
         spans.append([(len(start), len(start) + len(secret), "key")])
     model = personal_data.train(zip(texts[:60], spans[:60]))
     assert personal_data.model_spans(texts[60:], model, [[]] * 20) == spans[60:]
-    for text in texts:  # the runs decoded alone give the tags of the whole text
-        scores = model.word_scores(personal_data._WORD.findall(text))
+    for text in texts:  # the open words decoded alone give the tags of the whole text
+        words = personal_data._WORD.findall(text)
+        scores = model.word_scores(words)
+        spelt_out = model._sums(len(words), *model._numbers(personal_data.features(words)))
         whole = model.best_tags([scores])[0]
-        inside = {i for a, b in model.open_runs(scores) for i in range(a, b)}
-        assert set(np.flatnonzero(whole).tolist()) <= inside and len(inside) < len(scores)
+        inside, inside_scores = model.open_words(words)
+        assert np.allclose(scores, spelt_out) and (inside_scores == scores[inside]).all()
+        assert set(np.flatnonzero(whole).tolist()) <= set(inside.tolist()) and len(inside) < len(scores)
 
 
 def test_model_finds_keys_deep_in_long_words():
