@@ -84,7 +84,8 @@ class LineRuns:
 
 def without_lines(docs: DataFrame, dropped: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that ``LineRuns.add`` reports, plus ``n_lines``
-    (before) and ``n_dropped``.  The lines that stay are unchanged."""
+    (before) and ``n_dropped``.  The lines that stay are unchanged.  Columns of these
+    names, and ``dropped`` and ``line_doc``, are replaced or dropped."""
     docs = docs.drop("n_lines", "n_dropped", "dropped", "line_doc")
     # Documents that lose lines are a share of all, so their list is joined by shuffle at any size.
     joined = docs.join(dropped.hint("merge"), F.col(key) == F.col("line_doc"), "left").drop("line_doc")
@@ -117,9 +118,9 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, fanout: int = 4, leas
     runs = LineRuns(docs.sparkSession, fanout, least_chars)
     bounds = docs.select(F.percentile_approx(key, [i / batches for i in range(1, batches)], 1000).alias("b")).first()["b"]
     bounds = sorted(set(bounds or []))
-    number = F.when(F.col(key).isNull(), F.lit(len(bounds)))
-    for i, bound in enumerate(bounds):
-        number = number.when(F.col(key) < F.lit(bound), F.lit(i))
-    number = number.otherwise(F.lit(len(bounds)))
-    dropped = [runs.add(docs.filter(number == i), key, text) for i in range(len(bounds) + 1)]
+    # Plain bounds on the key reach the scan, so a batch skips the parts of a table that hold other keys.
+    ranges = [F.col(key) >= F.lit(low) for low in bounds]
+    ranges = [a & b for a, b in zip([F.lit(True), *ranges], [*(F.col(key) < F.lit(high) for high in bounds), F.lit(True)])]
+    ranges[-1] = ranges[-1] | F.col(key).isNull()
+    dropped = [runs.add(docs.filter(keys), key, text) for keys in ranges]
     return without_lines(docs, reduce(DataFrame.union, dropped), key, text)

@@ -57,7 +57,8 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_words``; ``word_chars``, code points within words; ``n_symbols``;
     ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``,
-    words within three-word windows found twice or more; ``severity``."""
+    words within three-word windows found twice or more; ``severity``.  Columns of
+    these names, and ``n_lines``, ``n_shouts`` and ``n_capitals``, are replaced or dropped."""
     t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0)
     out = docs.withColumns({
@@ -133,7 +134,9 @@ def proven_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang"
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", least_words: int = 50, most_repeated: int = 50) -> DataFrame:
     """``measured`` with ``base_failed`` (under ``least_words`` words, or more than
-    ``most_repeated`` percent of them repeated) and ``kept``: neither that nor at its stratum's cutoff."""
+    ``most_repeated`` percent of them repeated) and ``kept``: neither that nor at its stratum's cutoff.
+    Columns ``cut_stratum`` and ``cutoff`` of ``measured`` are dropped."""
+    measured = measured.drop("cut_stratum", "cutoff")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return (measured.join(cutoffs, F.col(stratum).eqNullSafe(F.col("cut_stratum")), "left")
             .withColumn("base_failed", failed)

@@ -32,12 +32,12 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document a mixture of the sources takes."""
+    """How many words of every document a mixture of the sources takes, and the shards that get them."""
     docs = table(spark, root, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     per_doc, taken = source_mix.mix_sources(docs, "size")
-    copies = taken.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    copies = taken.groupBy("doc_id").agg(F.count("*").alias("copies"), F.sort_array(F.collect_list("shard")).alias("shards"))
     return per_doc.join(copies, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), "shards")
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -4,8 +4,9 @@ Each source gets a target size: its share of the whole by weight, but no more
 than ``most_repeats`` times what it has; what is cut off there goes to the other
 sources.  A source's documents are dealt into blocks by a hash.  A target of,
 say, 2.3 times the source takes every block twice and fills the remainder from a
-third permutation, passing over each document that no longer fits.  A splitting tree then divides the drawn blocks
-among the output shards: at each node the left half of the shards gets a
+third permutation, passing over each document that no longer fits; sources of few
+documents then exchange single ones to come near their targets.  A splitting tree
+divides the drawn blocks among the output shards: at each node the left half of the shards gets a
 multivariate-hypergeometric share of every source's blocks, so every shard is a
 fair sample of the mixture and the quotas add up exactly.  Permuted blocks are
 dealt to the shards by these quotas, and each shard is shuffled on its own."""
@@ -13,13 +14,15 @@ dealt to the shards by these quotas, and each shard is shuffled on its own."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aluguel import session
 
 BLOCKS = 1024
+SHARDS = 64
+NEAR = 0.002  # a source this share of its target away from it needs no exchange
 
 
 def targets(sizes: list[int], weights: list[float], most_repeats: float = 3.0) -> list[float]:
@@ -92,8 +95,43 @@ def fill(units: DataFrame, gaps: dict[int, float]) -> tuple[DataFrame, dict[int,
     return spark.createDataFrame(done, schema), gaps
 
 
+def _with_changes(units: DataFrame, changes: dict) -> DataFrame:
+    """``units`` with ``more`` set anew for the given keys, a few per source."""
+    schema = StructType().add("changed_key", units.schema["mix_key"].dataType).add("now", "boolean")
+    changed = F.broadcast(units.sparkSession.createDataFrame(list(changes.items()), schema))
+    return (units.join(changed, F.col("mix_key") == F.col("changed_key"), "left")
+            .withColumn("more", F.coalesce("now", "more")).drop("changed_key", "now"))
+
+
+def exchange(units: DataFrame, gaps: dict[int, float], goal: list[float], changes: dict) -> dict:
+    """Exchange a taken document for one left out, as long as that brings a source nearer to its target.
+
+    Returns ``changes`` (key -> whether the last round takes the document) with the exchanges added."""
+    spark, changes = units.sparkSession, dict(changes)
+    gaps = {i: gap for i, gap in gaps.items() if abs(gap) > NEAR * goal[i]}
+    while gaps:
+        ahead = spark.createDataFrame(list(gaps.items()), "source_no int, gap double")
+        # One document of each size is enough, so even a large source gives few rows.
+        sizes = (_with_changes(units, changes).filter("mix_size > 0").join(F.broadcast(ahead), "source_no")
+                 .groupBy("source_no", "more", (F.col("mix_size") + F.when(F.col("more"), F.col("gap")).otherwise(0)).alias("fit"))
+                 .agg(F.min("spot").alias("spot")))
+        # The best partner of a taken document is the one left out whose size is next to its own plus the gap.
+        left_out = F.last(F.when(~F.col("more"), F.struct("fit", "spot")), ignorenulls=True)
+        by_source = Window.partitionBy("source_no")
+        partners = F.array(left_out.over(by_source.orderBy("fit", "more")), left_out.over(by_source.orderBy(F.desc("fit"), "more")))
+        best = (sizes.withColumn("partners", partners).withColumn("partner", F.explode("partners")).filter("more and partner is not null").groupBy("source_no")
+                .agg(F.min(F.struct(F.abs(F.col("fit") - F.col("partner.fit")).alias("miss"), "spot", "partner", "fit")).alias("best")))
+        found, before, gaps = best.collect(), gaps, {}
+        for i, pair in found:
+            if pair.miss < abs(before[i]) - 0.5:
+                changes |= {pair.spot.mix_key: False, pair.partner.spot.mix_key: True}
+                if pair.miss > NEAR * goal[i]:
+                    gaps[i] = pair.fit - pair.partner.fit
+    return changes
+
+
 def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most_repeats: float = 3.0,
-                shards: int = 64, seed: int = 17, key: str = "doc_id", source: str = "source") -> tuple[DataFrame, DataFrame]:
+                shards: int = SHARDS, seed: int = 17, key: str = "doc_id", source: str = "source") -> tuple[DataFrame, DataFrame]:
     """The mixture of ``docs`` (distinct keys, a ``size`` column), as two tables.
 
     The first has one row per document: ``key``, ``size``, ``source_size``,
@@ -102,8 +140,10 @@ def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2
 
     Sources in code-point order, NULL last, take the weights in turn.  Documents
     stay whole, so a source misses its target by at most half the size of the
-    smallest document that its last round leaves out.  Documents of size 0 go with the full rounds of their source.  The same
-    rows, parameters and seed give the same mixture in any partitioning."""
+    smallest document that its last round leaves out, and by less where an
+    exchange of two documents helps.  Documents of size 0 go with the full rounds
+    of their source.  The same rows, parameters and seed give the same mixture in
+    any partitioning."""
     spark = docs.sparkSession
     units = session.stage(docs.select(
         F.col(key).alias("mix_key"), F.col(source).alias("mix_source"), F.col(size).cast("long").alias("mix_size"),
@@ -128,13 +168,15 @@ def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2
     units = units.join(F.broadcast(stretches.withColumnRenamed("source_no", "in_source")), here, "left")
     units = session.stage(units.withColumn("more", F.col("in_source").isNotNull()).drop(*stretches.columns[1:], "in_source"), "mix-units")
     # The smallest document left is larger than the gap; it is taken where that comes nearer to the target.
-    nearer = (units.filter(~F.col("more") & (F.col("mix_size") > 0)).groupBy("source_no")
-              .agg(F.min(F.struct("mix_size", "spot")).alias("least"))
-              .join(spark.createDataFrame(list(gaps.items()), "source_no int, gap double"), "source_no")
-              .filter(F.col("least.mix_size") < 2 * F.col("gap")).select("source_no", F.col("least.spot").alias("last_spot")))
-    units = units.join(F.broadcast(nearer), "source_no", "left")
-    last = F.col("last_spot").isNotNull() & F.col("spot").eqNullSafe(F.col("last_spot"))
-    units = units.withColumn("times", F.col("rounds") + (F.col("more") | last).cast("int"))
+    least = (units.filter(~F.col("more") & (F.col("mix_size") > 0)).groupBy("source_no")
+             .agg(F.min(F.struct("mix_size", "spot")).alias("least")).collect())
+    changes = {}
+    for i, (smallest, spot) in least:
+        if smallest < 2 * gaps.get(i, 0):
+            changes[spot.mix_key] = True
+            gaps[i] -= smallest
+    changes = exchange(units, gaps, goal, changes)
+    units = _with_changes(units, changes).withColumn("times", F.col("rounds") + F.col("more").cast("int"))
 
     # The blocks really taken, numbered within their source in permuted order, and the shard of each by the quotas.
     copies = F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy")
@@ -152,9 +194,14 @@ def mix_sources(docs: DataFrame, size: str, weights: tuple[float, ...] = (5.0, 2
     return units.select(F.col("mix_key").alias(key), F.col("mix_size").alias("size"), "source_size", "target", "times"), taken
 
 
-def mixed_documents(docs: DataFrame, taken: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The mixture itself: ``docs`` as often as it takes them, each shard in one partition and in its own random order."""
-    places = taken.select(F.col(key).alias("mix_key"), F.col("shard").alias("mix_shard"), F.col("place").alias("mix_place"))
+def mixed_documents(docs: DataFrame, taken: DataFrame, shards: int = SHARDS, parts: int = 1, key: str = "doc_id") -> DataFrame:
+    """The mixture itself: ``docs`` as often as it takes them, each shard in its own random order.
+
+    A shard fills ``parts`` partitions, one after the other in that order, so a
+    large mixture is written by ``shards * parts`` tasks."""
+    # Places are spread evenly over all 64-bit numbers.
+    part = F.least(F.floor((F.col("place") / 2.0**64 + 0.5) * parts), F.lit(parts - 1))
+    places = taken.select(F.col(key).alias("mix_key"), (F.col("shard") * parts + part).cast("int").alias("mix_part"), F.col("place").alias("mix_place"))
     return (docs.join(places, F.col(key).eqNullSafe(F.col("mix_key")))
-            .repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place", "mix_key")
+            .repartitionById(shards * parts, F.col("mix_part")).sortWithinPartitions("mix_place", "mix_key")
             .select(*docs.columns))

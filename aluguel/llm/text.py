@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
@@ -23,3 +23,16 @@ def word_count(text: Column) -> Column:
 def count_of(text: Column, characters: str) -> Column:
     """How many characters of the text are among the given ones."""
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the ``used`` columns and all others in one struct, ``others``,
+    so that columns an operator adds cannot clash with them (see ``bring_back``)."""
+    names = [c for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in names]).alias("others"))
+
+
+def bring_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns, those that ``set_aside`` put away included."""
+    away = docs.schema["others"].dataType.names
+    return docs.select(*[(F.col("others").getField(c) if c in away else F.col(c)).alias(c) for c in columns])

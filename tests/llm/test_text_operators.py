@@ -191,6 +191,33 @@ def test_source_mix_passes_over_long_documents(spark):
     assert len(mixed) == 40 and max(abs(r.n - r.target) for r in mixed) <= 13
 
 
+def test_small_sources_exchange_documents_to_meet_targets(spark):
+    rnd = random.Random(8)
+    table = spark.createDataFrame([(i, f"{i % 12:02}", rnd.randint(100, 500)) for i in range(144)], "doc_id long, source string, size long")
+    per_doc, taken = source_mix.mix_sources(table, "size")
+    copies = taken.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    assert per_doc.join(copies, "doc_id", "left").filter("times <> coalesce(copies, 0) or times > 3").count() == 0
+    rows = per_doc.join(table.select("doc_id", "source"), "doc_id").collect()
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        target, rounds = own[0].target, own[0].target // own[0].source_size
+        gap = target - sum(r.size * r.times for r in own)
+        swaps = [b.size - a.size for a in own for b in own if a.times > rounds and b.times == rounds]
+        assert abs(gap) <= 0.05 * target
+        assert abs(gap) <= source_mix.NEAR * target or all(abs(gap - more) >= abs(gap) - 0.5 for more in swaps)
+
+
+def test_large_shards_fill_several_partitions(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "1L as size", "'a' as source", "id as mix_part")
+    _, taken = source_mix.mix_sources(docs, "size", shards=4)
+    mixed = source_mix.mixed_documents(docs.drop("mix_part"), taken, shards=4, parts=5)
+    rows = mixed.select("doc_id", F.spark_partition_id().alias("part")).collect()
+    sizes = Counter(r.part for r in rows)
+    assert sorted(r.doc_id for r in rows) == list(range(3000)) and len(sizes) == 20 and max(sizes.values()) < 250
+    shard = {r.doc_id: r.shard for r in taken.collect()}
+    assert all(shard[r.doc_id] == r.part // 5 for r in rows)
+
+
 def test_shards_get_equal_numbers_of_taken_blocks(spark):
     table = spark.range(6000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', 'b') as source", "10L as size")
     _, taken = source_mix.mix_sources(table, "size", weights=(39.0, 1.0), shards=8, seed=17)
@@ -282,3 +309,17 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     out = corpus_pipeline.run(spark, root)
     assert out.columns == [*docs.columns, "piece_ids"] and 0 < out.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_pipeline_stages_keep_clashing_columns(spark, data_dir):
+    names = ["n_lines", "cutoff", "dropped", "line_doc", "n_words", "severity", "kept", "base_failed", "n_dropped", "decoded_text",
+             "others", "mix_key", "mix_part", "size", "a.b"]
+    docs = spark.createDataFrame(made_up_docs(), DOCS).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names[:-1]})
+    docs = docs.withColumnRenamed("others", "a.b").withColumn("others", F.concat(F.lit("others"), "doc_id"))
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, os.path.join(data_dir, "sf0.001"))
+        assert out.columns[:len(docs.columns)] == docs.columns, name
+        rows = out.collect()
+        assert rows and all(r[n] == f"{'others' if n == 'a.b' else n}{r.doc_id}" for r in rows for n in names), name
+        empty = stage(spark, docs.limit(0), os.path.join(data_dir, "sf0.001"))
+        assert empty.columns == out.columns and empty.count() == 0, name
