@@ -22,7 +22,7 @@ from aluguel import session
 
 BLOCKS = 1024
 SHARDS = 64
-NEAR = 0.002  # a source this share of its target away from it needs no exchange
+NEAR = 0.01  # a source this share of its target away from it needs no exchange
 
 
 def targets(sizes: list[int], weights: list[float], most_repeats: float = 3.0) -> list[float]:
