@@ -87,20 +87,19 @@ class _Counts:
     """Odds from how many toxic and clean texts hold each form of a word."""
 
     def __init__(self, forms: dict[str, tuple[float, float]], toxic: float, clean: float):
-        self.forms, self.share = forms, toxic / (toxic + clean)
+        self.forms, self.shares = forms, (toxic / (toxic + clean), clean / (toxic + clean))
 
     def odds(self, forms: list[str], own: tuple[float, float] = (0.0, 0.0)) -> float:
-        """The last form's log-odds less the corpus's; ``own``: counts of the text at hand, to leave out."""
-        share = self.share
+        """The last form's log-odds less the corpus's; ``own``: counts of the text at hand, to leave out.
+
+        Both shares are carried along: that of clean texts may be too small to be told from 1 less the other."""
+        toxic_share, clean_share = self.shares
         for form in forms:
             toxic, clean = self.forms.get(form, own)
             toxic, clean = toxic - own[0], clean - own[1]
-            share = (toxic + PRIOR_TEXTS * share) / (toxic + clean + PRIOR_TEXTS)
-        return _logit(share) - _logit(self.share)
-
-
-def _logit(p: float) -> float:
-    return math.log(p / (1 - p))
+            texts = toxic + clean + PRIOR_TEXTS
+            toxic_share, clean_share = (toxic + PRIOR_TEXTS * toxic_share) / texts, (clean + PRIOR_TEXTS * clean_share) / texts
+        return math.log(toxic_share / clean_share) - math.log(self.shares[0] / self.shares[1])
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,8 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from aluguel.llm import middle_fill, phrase_mining, toxicity
 
 DOCS = "doc_id long, text string, lang string, score double, n long, form string, word string"
@@ -122,6 +124,16 @@ def test_toxic_texts_are_found_and_clean_ones_left(spark):
             assert any("zorg" in t[p.start:p.end] for p in scored[i].passages)
 
 
+def test_toxicity_learns_from_many_texts_with_one_insult(spark):
+    """So many that the clean share of the word, invented for the test, vanishes beside the toxic one."""
+    toxic = (F.col("doc_id") % 2).cast("int")
+    rows = spark.range(100_000).withColumnRenamed("id", "doc_id")
+    docs = rows.select("doc_id", F.concat(F.when(toxic == 1, "zorgling ").otherwise("garden "), "doc_id").alias("text"))
+    model = toxicity.learn(docs, rows.select("doc_id", toxic.alias("toxic")))
+    scores = {r.doc_id: r.score for r in toxicity.score_texts(docs.filter("doc_id < 10"), model).collect()}
+    assert all((score >= 0.3) == (doc_id % 2 == 1) for doc_id, score in scores.items()) and len(scores) == 10
+
+
 def test_toxicity_without_labels(spark, docs):
     labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
     assert toxicity.learn(docs, labels) is None
