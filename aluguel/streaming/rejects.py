@@ -31,12 +31,19 @@ def reject_counts_stream(cards_stream: DataFrame) -> DataFrame:
     return monitoring.reject_reason_counts(classified)
 
 
+def write_totals(totals: DataFrame, out_path: str) -> None:
+    """Replace the small table of totals, counted in as many tasks as there are, by one file.
+
+    ``coalesce`` would have a single task count everything and hold memory for each part of the state."""
+    totals.repartition(1).write.mode("overwrite").parquet(out_path)
+
+
 def start(spark: SparkSession, cards_stream: DataFrame, out_path: str, checkpoint: str,
           available_now: bool = True):
     """Start the running counts, keeping the current totals at ``out_path``."""
 
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        write_totals(batch, out_path)
 
     writer = (reject_counts_stream(cards_stream).writeStream
               .outputMode("complete")

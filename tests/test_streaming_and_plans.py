@@ -7,6 +7,8 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from aluguel import jobs
 from aluguel.operators import captures, monitoring, pages
@@ -92,6 +94,13 @@ def test_stream_reject_counts_ignore_late_copies(spark, data_dir, tmp_path):
     assert spark_rows(reject_stream.read_counts(spark, out)) == spark_rows(expected)
 
 
+def test_totals_are_counted_in_many_tasks_and_written_as_one_file(spark, tmp_path):
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "long").asNondeterministic()
+    reject_stream.write_totals(spark.range(0, 8, 1, 8).select(task().alias("task")), str(tmp_path / "totals"))
+    assert spark.read.parquet(str(tmp_path / "totals")).distinct().count() == 8
+    assert len(list((tmp_path / "totals").glob("*.parquet"))) == 1
+
+
 def explain(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
