@@ -17,8 +17,9 @@ once its run's page 1 has arrived.  The plan:
 A run's count is the largest count read from any of its page-1 fetches, so
 it only grows: a card emitted once stays in range.  The list of waiting cards is only
 appended to, and read again only when a larger count arrives.  Pages whose page 1 never
-arrives are never emitted.  Pages are dealt to ``BUCKETS`` buckets, so a very large run
-keeps its cards in many small states; page counts go to every bucket."""
+arrives are never emitted.  Every ``BUCKET_PAGES`` pages of a run have a bucket, so a very large
+run keeps its cards in many small states and a common one in a single state; a page count goes
+to the buckets of the pages it covers, and to no others."""
 
 from __future__ import annotations
 
@@ -37,7 +38,9 @@ from aluguel.operators import cards as card_ops
 from aluguel.operators import pages as page_ops
 
 RUN_KEY = schemas.RUN_KEY
-BUCKETS = 16  # states of a run; a changed number needs a new checkpoint
+# A changed number needs a new checkpoint.
+BUCKET_PAGES = 50  # neighbouring pages of a run that share a state
+BUCKETS = 256  # states of a run at most; beyond, buckets are used again from the first
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("card_pos", T.IntegerType()),
@@ -53,20 +56,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def stream_rows(pages_stream: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per valid card, and for each page 1 with a readable count one row
-    per bucket with its run's page count; all keyed by run and bucket."""
+    """One row per valid card, and for each page 1 with a readable count one row per
+    bucket that has pages within the count; all keyed by run and bucket."""
     rows = page_ops.page_rows(page_ops.scan_pages(pages_stream), sites)
     page_count = text.page_count("first_page_count", "page_size")
     classified = rows.select(
         "page_id", *schemas.PAGE_KEY, "card_pos", *schemas.CARD_TEXT_FIELDS, *card_ops.listing_columns(),
         # page_rows repeats the count on every card of a page; one row is enough to announce it
         F.when(F.coalesce("card_pos", F.lit(1)) == 1, page_count).alias("page_count"))
-    valid_card = F.col("card_pos").isNotNull() & card_ops.reject_reason().isNull()
-    own = F.pmod(F.hash("page_id"), F.lit(BUCKETS))
-    everywhere = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda b: F.struct(b.alias("bucket"), F.lit(False).alias("is_card")))
-    card = F.array(F.struct(own.alias("bucket"), F.lit(True).alias("is_card")))
+    valid_card = F.col("card_pos").isNotNull() & card_ops.reject_reason().isNull() & (F.col("page_no") >= 1)
+
+    def block(page: F.Column) -> F.Column:
+        return F.floor((page - 1) / BUCKET_PAGES)
+
+    last = F.least(block(F.col("page_count")), F.lit(BUCKETS - 1)).cast("int")
+    covered = F.transform(F.sequence(F.lit(0), last), lambda b: F.struct(b.alias("bucket"), F.lit(False).alias("is_card")))
+    card = F.array(F.struct((block(F.col("page_no")) % BUCKETS).cast("int").alias("bucket"), F.lit(True).alias("is_card")))
     nothing = F.slice(card, 1, 0)
-    targets = F.concat(F.when(valid_card, card).otherwise(nothing), F.when(F.col("page_count").isNotNull(), everywhere).otherwise(nothing))
+    targets = F.concat(F.when(valid_card, card).otherwise(nothing), F.when(F.col("page_count") >= 1, covered).otherwise(nothing))
     return (classified.withColumn("target", F.explode(targets))
             .select(*RUN_KEY, "target.bucket", "target.is_card", "page_count", *_VALUE_COLUMNS))
 
@@ -80,7 +87,7 @@ class ReleaseInRange(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
         website, snapshot_date, search_url, _ = key
-        before = self._count.get()[0] if self._count.exists() else 0
+        before = (self._count.get() or (0,))[0]
         count, cards = before, []
         for row in rows:
             if row.is_card:
@@ -92,7 +99,7 @@ class ReleaseInRange(StatefulProcessor):
         ready = [c for c in cards if 1 <= c[page_no] <= count]
         if count > before:
             self._count.update((count,))
-            earlier = [tuple(c) for c in self._waiting.get()] if self._waiting.exists() else []
+            earlier = [tuple(c) for c in self._waiting.get()]
             released = [c for c in earlier if c[page_no] <= count]
             if released:
                 ready += released

@@ -80,6 +80,23 @@ def test_stream_keeps_large_numbers_and_waits_for_larger_counts(spark, data_dir,
     assert seen == [[], [(2, area)], [(1, area), (2, area), (3, area)], [(1, area), (2, area), (3, area), (4, area)]]
 
 
+def test_page_counts_go_only_to_the_states_of_pages_they_cover(spark, data_dir):
+    root = f"{data_dir}/odd"
+    rows = page_stream.stream_rows(tables.result_pages(spark, root), tables.sites(spark, root))
+    told = rows.where("NOT is_card").groupBy("page_id").agg(F.count("*").alias("states"), F.max("page_count").alias("pages")).collect()
+    assert told and all(r.states == min(-(-r.pages // page_stream.BUCKET_PAGES), page_stream.BUCKETS) for r in told)
+
+
+def test_stream_extract_with_a_run_in_many_states(spark, data_dir, tmp_path, monkeypatch):
+    """States of one page each, used again from the fourth page on."""
+    monkeypatch.setattr(page_stream, "BUCKET_PAGES", 1)
+    monkeypatch.setattr(page_stream, "BUCKETS", 3)
+    root = f"{data_dir}/odd"
+    stream = tables.read_stream(spark, root, "result_pages")
+    page_stream.start(spark, stream, tables.sites(spark, root), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert spark_rows(page_stream.read_output(spark, str(tmp_path / "out"))) == spark_rows(jobs.extract_listings(spark, root))
+
+
 def test_stream_reject_counts_ignore_late_copies(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     source = tmp_path / "source"
