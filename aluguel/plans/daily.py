@@ -104,18 +104,21 @@ def _by_website(pairs: list[tuple[str, dt.date]]) -> Days:
     return days
 
 
-def day_cards(result_pages: DataFrame, sites: DataFrame, days: Days, made: list[str] | None = None):
+def day_cards(result_pages: DataFrame, sites: DataFrame, days: Days, made: list[str] | None = None,
+              rows: DataFrame | None = None):
     """(classified in-range cards, run counts, stored rows, chosen pages) of the days.
 
     The latest successful fetch of each page key is chosen from keys and
     timestamps alone.  The days' pages are read and parsed once (staged in
     the shared checkpoint folder) and then joined to the chosen page ids, so
-    the HTML is neither read twice nor moved."""
+    the HTML is neither read twice nor moved.  ``rows``: the pages' rows, where they
+    have been parsed before (``page_rows`` of the same pages); no HTML is read then."""
     stored = result_pages.where(of_days(days))
     scanned = page_ops.scan_pages(stored)
     latest = page_ops.latest_page_fetch(scanned)
     chosen = latest.select("page_id")
-    staged = page_ops.staged_page_rows(scanned, sites, made=made).join(chosen, "page_id")
+    parsed = page_ops.staged_page_rows(scanned, sites, made=made) if rows is None else rows.where(of_days(days))
+    staged = parsed.join(chosen, "page_id")
     first = page_ops.staged_first_page_counts(staged)
     # Every run with a stored page counts, also one whose fetches all failed.
     counts = scanned.where(page_ops.has_key()).select(*schemas.RUN_KEY).distinct().join(first, schemas.RUN_KEY, "left")
@@ -132,15 +135,16 @@ def _day_summary(spark: SparkSession, counts: DataFrame, stored: DataFrame, chos
 
 
 def run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, days: Days, out_root: str,
-             require_all: bool = False) -> DataFrame:
+             require_all: bool = False, rows: DataFrame | None = None) -> DataFrame:
     """Run the daily job for the days of all given websites together and return the report rows.
 
     ``require_all`` makes a day without a readable run fatal (raising before
-    any write); otherwise such days are reported as failed and skipped."""
+    any write); otherwise such days are reported as failed and skipped.
+    ``rows``: the pages' parsed rows, if there are any yet (see ``day_cards``)."""
     tables = DailyTables(out_root)
     made: list[str] = []
     try:
-        return _run_days(spark, result_pages, sites, days, tables, require_all, made)
+        return _run_days(spark, result_pages, sites, days, tables, require_all, made, rows)
     finally:
         # The outputs are written tables; the staged rows behind them are not
         # needed once the run has finished (or failed).
@@ -148,10 +152,10 @@ def run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, day
 
 
 def _run_days(spark: SparkSession, result_pages: DataFrame, sites: DataFrame, days: Days, tables: DailyTables,
-              require_all: bool, made: list[str]) -> DataFrame:
+              require_all: bool, made: list[str], rows: DataFrame | None) -> DataFrame:
     if not _pairs(days):
         return spark.createDataFrame([], REPORT_SCHEMA)
-    classified, counts, stored, chosen = day_cards(result_pages, sites, days, made)
+    classified, counts, stored, chosen = day_cards(result_pages, sites, days, made, rows)
     summary = _day_summary(spark, counts, stored, chosen)
     ok_days, failed = [], []
     for day in _pairs(days):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aluguel import schemas, session
+from aluguel.operators import pages as page_ops
 from aluguel.plans import daily
 from aluguel.sources import storage
 
@@ -31,22 +32,30 @@ def read_marks(spark: SparkSession, out_root: str) -> DataFrame:
     return storage.read_partitioned(spark, path, MARK_SCHEMA)
 
 
-def _run(spark: SparkSession, pages: DataFrame, sites: DataFrame, marks: DataFrame, out_root: str) -> None:
+def parse_pages(pages: DataFrame, sites: DataFrame, made: list[str]) -> DataFrame:
+    """The rows of all pages, staged, for several runs over the same pages: their HTML is then read once."""
+    return session.stage(page_ops.page_rows(page_ops.complete_keys(pages), sites, keep=("stored_at",)), "parsed-pages", made)
+
+
+def _run(spark: SparkSession, pages: DataFrame, sites: DataFrame, marks: DataFrame, out_root: str, rows: DataFrame | None) -> None:
     """Run the days of ``marks`` over ``pages``, then store the marks (also those of failed days).
 
     A broken-off call leaves the old marks, so the same days are run again."""
     days = defaultdict(list)
     for row in marks.select(*DAY_KEY).orderBy(*DAY_KEY).collect():
         days[row.website].append(row.snapshot_date)
-    daily.run_days(spark, pages, sites, days, out_root)
+    daily.run_days(spark, pages, sites, days, out_root, rows=rows)
     storage.write_partitioned(marks, daily.DailyTables(out_root).path(MARKS))
 
 
-def run_on_schedule(spark: SparkSession, pages: DataFrame, sites: DataFrame, out_root: str) -> None:
-    """The daily job of every website and day, each over the pages stored by the time of its run."""
+def run_on_schedule(spark: SparkSession, pages: DataFrame, sites: DataFrame, out_root: str, rows: DataFrame | None = None) -> None:
+    """The daily job of every website and day, each over the pages stored by the time of its run.
+
+    ``rows``: what ``parse_pages`` gives for the pages, if they have been parsed."""
     moment = F.col("snapshot_date").cast("timestamp") + F.lit(RUN_AFTER)
     marks = session.stage(pages.select(*DAY_KEY).distinct().withColumn("read_before", moment), "read-marks")
-    _run(spark, pages.where(F.col("stored_at") < moment), sites, marks, out_root)
+    in_time = F.col("stored_at") < moment
+    _run(spark, pages.where(in_time), sites, marks, out_root, None if rows is None else rows.where(in_time))
 
 
 def late_pages(pages: DataFrame, marks: DataFrame) -> DataFrame:
@@ -70,15 +79,16 @@ def _snapshot_sizes(spark: SparkSession, out_root: str, days: DataFrame) -> dict
     return sizes
 
 
-def rerun_late_days(spark: SparkSession, pages: DataFrame, sites: DataFrame, out_root: str) -> DataFrame:
+def rerun_late_days(spark: SparkSession, pages: DataFrame, sites: DataFrame, out_root: str, rows: DataFrame | None = None) -> DataFrame:
     """Run the daily job again for the days that got pages since their last run, over all their pages.
 
     One row per such day: the pages that came late, of any status, and the listings of its processed snapshot
     before and after.  NULL listings: there is no snapshot, as no run of the day could be read.
-    Where the rerun fails the earlier snapshot stays.  A second call without new pages runs nothing."""
+    Where the rerun fails the earlier snapshot stays.  A second call without new pages runs nothing.
+    ``rows``: what ``parse_pages`` gives for the pages, if they have been parsed."""
     late = session.stage(late_pages(pages, read_marks(spark, out_root)), "late-days")
     before = _snapshot_sizes(spark, out_root, late)
-    _run(spark, pages, sites, late.select(*DAY_KEY, "read_before"), out_root)
+    _run(spark, pages, sites, late.select(*DAY_KEY, "read_before"), out_root, rows)
     after = _snapshot_sizes(spark, out_root, late)
     rows = [(r.website, r.snapshot_date, r.late_pages, before.get((r.website, r.snapshot_date)), after.get((r.website, r.snapshot_date)))
             for r in late.select(*DAY_KEY, "late_pages").collect()]

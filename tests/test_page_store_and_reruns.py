@@ -88,6 +88,16 @@ def test_late_days_and_no_others_are_run_again(spark, data_dir, tmp_path):
     assert reruns.rerun_late_days(spark, stored, sites, out).count() == 0
 
 
+def test_pages_are_parsed_once_for_both_runs_of_their_days(spark, data_dir, tmp_path, monkeypatch):
+    root, out, parse, parsed = f"{data_dir}/sf0.001", str(tmp_path / "daily"), pages.page_rows, []
+    monkeypatch.setattr(pages, "page_rows", lambda *args, **more: parsed.append(1) or parse(*args, **more))
+    got = spark_rows(jobs.rerun_late_days(spark, root))
+    assert got and len(parsed) == 1
+    stored, sites = tables.result_pages(spark, root), tables.sites(spark, root)
+    reruns.run_on_schedule(spark, stored, sites, out)
+    assert got == spark_rows(reruns.rerun_late_days(spark, stored, sites, out))
+
+
 @pytest.mark.parametrize("n", [1, 9_999, 10_000, 10_001, 25_000])
 def test_page_numbers_come_in_blocks(spark, data_dir, n):
     sites = tables.sites(spark, f"{data_dir}/odd")
