@@ -7,26 +7,37 @@ them ids for the next step.
 
 Texts are cut into blocks of coded words.  Within a block ids are ranked by how
 frequent they are in the whole corpus, and pairs of ranks are split into square tiles; a tile with many pairs is counted by direct addressing
-(one ``bincount``), the others as sorted lists of coordinates.  Spark adds up the
-blocks' counts, so a frequent word costs one row per block, not one per occurrence."""
+(one ``bincount``), the others as sorted lists of coordinates.
+
+Spark adds up the blocks' counts by buckets of keys.  A block sends each bucket one
+row with all its keys packed together and gets one row back with those that are
+frequent, so the rows do not multiply as more words become frequent.  There are
+``BUCKETS`` buckets per shuffle partition, and a task holds one bucket at a time."""
 
 from __future__ import annotations
 
+import struct
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aluguel import session
 
 BLOCK_WORDS = 4_000_000  # words that a task codes before it writes them as a block
 TILE = 1_024  # ids along each side of a tile
+BUCKETS = 4  # per shuffle partition, so that tasks get like shares
+
+# A row holds either a block's text as codes and its number of words, or the keys of one bucket that the block has: words of
+# a language or pairs (a, b) of ids, each with its code and its count.  Rising numbers (idx, a) are kept as steps.
+_CODED = "block long, lang string, bucket int, idx binary, n binary, words binary, a binary, b binary, codes binary, size long"
+_FIELDS = [(name, {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}[kind])
+           for name, kind in (field.split() for field in _CODED.split(", "))]
 
 # Marks that end a piece of text become line ends and tabs become spaces; all are single bytes in UTF-8.
 _CUTS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -43,10 +54,41 @@ class _Ids(dict):
         return number
 
 
-def _words_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, text) -> per block and language one row with the coded text and one per distinct word."""
-    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("idx", pa.int32()), ("word", pa.string()),
-                        ("n", pa.int64()), ("codes", pa.binary())])
+def _squeezed(data: bytes) -> bytes:
+    return struct.pack("<Q", len(data)) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    return pa.decompress(data[8:], struct.unpack_from("<Q", data)[0], "zstd", asbytes=True)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers from 0 up as compressed bytes, those of like weight side by side."""
+    values = np.ascontiguousarray(values, np.min_scalar_type(int(values.max(initial=0))))
+    width = values.itemsize
+    return bytes([width]) + _squeezed(values.view(np.uint8).reshape(-1, width).T.tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    width = data[0]
+    planes = np.frombuffer(_restored(data[1:]), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"u{width}").ravel().astype(np.int64)
+
+
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, pa.schema(_FIELDS))
+
+
+def _slices(bucket: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with its places, taken from ``order``, which has them bucket by bucket."""
+    if len(order):
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        for places in np.split(order, cuts):
+            yield int(bucket[places[0]]), places
+
+
+def _words_in_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """(lang, text) -> per block and language one row with the coded text and one per bucket of its distinct words."""
     block = TaskContext.get().partitionId() << 32
     ids: dict[str, _Ids] = {}
     codes: dict[str, list[int]] = {}
@@ -55,13 +97,13 @@ def _words_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def written() -> Iterator[pa.RecordBatch]:
         nonlocal block, held
         for lang, table in ids.items():
-            coded = np.array(codes[lang], np.int32)
-            counts = np.bincount(coded, minlength=len(table) + 1)
-            size = len(table) + 1
-            yield pa.record_batch([
-                pa.array(np.full(size, block)), pa.array([lang] * size, pa.string()), pa.array(np.arange(size, dtype=np.int32)),
-                pa.array([None, *table], pa.string()), pa.array(counts.astype(np.int64)),
-                pa.array([coded.tobytes(), *[None] * len(table)], pa.binary())], schema=schema)
+            coded, words = np.array(codes[lang], np.int32), list(table)
+            counts = np.bincount(coded, minlength=len(table) + 1)[1:]
+            bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
+            yield _rows([{"block": block, "lang": lang, "codes": _pack(coded), "size": int(counts.sum())}])
+            yield _rows([{"block": block, "lang": lang, "bucket": b, "idx": _pack(np.diff(at + 1, prepend=0)), "n": _pack(counts[at]),
+                          "words": _squeezed(b" ".join([words[i] for i in at.tolist()]))}
+                         for b, at in _slices(bucket, np.argsort(bucket, kind="stable"))])
             block += 1
         ids.clear()
         codes.clear()
@@ -119,15 +161,13 @@ def count_neighbours(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return first + 1, second + 1, np.concatenate(counts), numbers
 
 
-def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Coded blocks with the ids of their frequent codes -> one row with the places' pair numbers and one per distinct pair."""
-    schema = pa.schema([("block", pa.int64()), ("idx", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64()), ("codes", pa.binary())])
+def _pairs_in_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Coded blocks with the ids of their frequent codes -> one row with the places' pair numbers and one per bucket of pairs."""
     for batch in batches:
-        for i in range(batch.num_rows):
-            block = batch.column("block")[i].as_py()
-            codes = np.frombuffer(batch.column("codes")[i].as_buffer(), np.int32)
-            known = batch.column("known")[i].values
-            totals, ids, idx = (known.field(name).to_numpy() for name in ("total", "id", "idx"))
+        for row in range(batch.num_rows):
+            block, codes, known = (batch.column(name)[row].as_py() for name in ("block", "codes", "known"))
+            codes = _unpack(codes)
+            totals, ids, idx = (np.concatenate([_unpack(part[name]) for part in known]) for name in ("totals", "ids", "idx"))
             order = np.lexsort((ids, -totals))
             rank = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
             rank[idx[order]] = np.arange(1, len(ids) + 1)
@@ -135,44 +175,72 @@ def _pairs_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             kept = ranks > 0
             kept[1:] |= kept[:-1]  # of several gaps in a row one is enough
             first, second, counts, numbers = count_neighbours(ranks[kept])
-            ids = np.concatenate([[0], ids[order]])
-            size = len(counts) + 1
-            yield pa.record_batch([
-                pa.array(np.full(size, block)), pa.array(np.arange(size, dtype=np.int32)),
-                pa.array(np.concatenate([[0], ids[first]])), pa.array(np.concatenate([[0], ids[second]])),
-                pa.array(np.concatenate([[0], counts]).astype(np.int64)),
-                pa.array([numbers.tobytes(), *[None] * len(counts)], pa.binary())], schema=schema)
-
-
-def _frequent(coded: DataFrame, key: list[str], least: int) -> DataFrame:
-    """Where the blocks hold keys with at least ``least`` occurrences in all.
-
-    Every key gets an id; the first of its rows is marked as leading."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows in order of their key -> the same rows with one id per key."""
-        last, before = None, TaskContext.get().partitionId() << 32
-        for batch in filter(len, batches):
-            columns = [batch.column(k) for k in key]
-            leads = np.zeros(len(batch), bool)
-            leads[0] = last != [c[0].as_py() for c in columns]
-            for c in columns:
-                leads[1:] |= pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False)
-            ids = before + np.cumsum(leads)
-            last, before = [c[-1].as_py() for c in columns], ids[-1]
-            yield pa.record_batch([*batch.columns, pa.array(ids), pa.array(leads)], names=[*batch.schema.names, "id", "leads"])
-
-    entries = coded.filter("idx > 0")
-    total = F.sum("n").over(Window.partitionBy(*key)).alias("total")
-    frequent = entries.select("block", "idx", *key, total).filter(F.col("total") >= least).sortWithinPartitions(*key)
-    return frequent.mapInArrow(number, T.StructType([*frequent.schema, T.StructField("id", T.LongType()), T.StructField("leads", T.BooleanType())]))
-
-
-def _neighbours(coded: DataFrame, places: DataFrame) -> DataFrame:
+            a, b = ids[order][first - 1], ids[order][second - 1]
+            bucket = (3 * a + b) % buckets
+            order = np.lexsort((b, a, bucket))
+            number = np.zeros(len(order) + 1, np.int32)
+            number[order + 1] = np.arange(1, len(order) + 1)  # a bucket's pairs get successive numbers
+            yield _rows([{"block": block, "codes": _pack(number[numbers])}])
+            yield _rows([{"block": block, "bucket": k, "idx": _pack(np.diff(number[at + 1], prepend=0)), "n": _pack(counts[at]),
+                          "a": _pack(np.diff(a[at], prepend=0)), "b": _pack(b[at])} for k, at in _slices(bucket, order)])
+
+
+def _pair_numbers(rows: list[dict]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For each row its pairs' numbers among all distinct pairs, and those pairs as two arrays."""
+    parts = [(np.cumsum(_unpack(r["a"])), _unpack(r["b"])) for r in rows]
+    a, b = (np.concatenate(side) for side in zip(*parts))
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return np.split(numbers, np.cumsum([len(x) for x, _ in parts])[:-1]), a[new], b[new]
+
+
+def _word_numbers(rows: list[dict]) -> tuple[list[np.ndarray], list[str], list[str]]:
+    """For each row its words' numbers among all distinct words of all languages, and those words' languages and texts."""
+    table = _Ids()
+    numbers = [np.array([table[r["lang"], word] for word in _restored(r["words"]).split(b" ")]) - 1 for r in rows]
+    langs, words = zip(*table)
+    return numbers, langs, [word.decode() for word in words]
+
+
+def _frequent(coded: DataFrame, key: str, least: int, buckets: int) -> DataFrame:
+    """The keys with at least ``least`` occurrences in all, each with an id.
+
+    A bucket gives one row with its frequent keys (``found``), and one for each
+    block that has some of them, with their codes there, ids and totals."""
+    names = [field.split()[0] for field in key.split(", ")]
+
+    def count(bucket: pa.Table) -> pa.Table:
+        rows = bucket.to_pylist()
+        numbers, *keys = (_word_numbers if "word" in names else _pair_numbers)(rows)
+        totals = np.zeros(len(keys[0]), np.int64)
+        for row, at in zip(rows, numbers):
+            totals[at] += _unpack(row["n"])  # a block has each key once
+        frequent = totals >= least
+        ids = (np.cumsum(frequent) - 1) * buckets + rows[0]["bucket"]
+        out = [{"found": [dict(zip(["id", "total", *names], values)) for values in
+                          zip(*(np.asarray(column)[frequent].tolist() for column in (ids, totals, *keys)))]}]
+        for row, at in zip(rows, numbers):
+            idx, used = np.cumsum(_unpack(row["idx"])), frequent[at]
+            if used.any():
+                out.append({"block": row["block"], "idx": _pack(idx[used]), "ids": _pack(ids[at[used]]), "totals": _pack(totals[at[used]])})
+        kinds = {"long": pa.int64(), "string": pa.string()}
+        found = pa.struct([("id", pa.int64()), ("total", pa.int64()), *((name, kinds[kind]) for name, kind in map(str.split, key.split(", ")))])
+        return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("idx", pa.binary()), ("ids", pa.binary()),
+                                                    ("totals", pa.binary()), ("found", pa.list_(found))]))
+
+    fields = ", ".join(":".join(field.split()) for field in f"id long, total long, {key}".split(", "))
+    return coded.filter("bucket is not null").drop("codes").groupBy("bucket").applyInArrow(
+        count, f"block long, idx binary, ids binary, totals binary, found array<struct<{fields}>>")
+
+
+def _neighbours(coded: DataFrame, places: DataFrame, buckets: int) -> DataFrame:
     """The blocks' pairs of neighbouring frequent keys."""
-    known = places.groupBy("block").agg(F.collect_list(F.struct("total", "id", "idx")).alias("known"))  # at most a block's distinct keys
-    return coded.filter("idx = 0").select("block", "codes").join(known, "block").mapInArrow(
-        _pairs_in_blocks, "block long, idx int, a long, b long, n long, codes binary")
+    known = places.filter("block is not null").groupBy("block").agg(F.collect_list(F.struct("totals", "ids", "idx")).alias("known"))
+    return coded.filter("bucket is null").select("block", "codes").join(known, "block").mapInArrow(
+        lambda batches: _pairs_in_blocks(batches, buckets), _CODED)
 
 
 def _longer(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -195,19 +263,20 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[
     ``total``, and how often their first and last 1, 2, ... words occur (``heads``, ``tails``)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     spark, made = docs.sparkSession, []
-    coded = session.stage(texts.mapInArrow(_words_in_blocks, "block long, lang string, idx int, word string, n long, codes binary"), "words", made)
-    sizes = session.stage(coded.filter("idx > 0").groupBy("lang").agg(F.sum("n").alias("n")), "language-sizes")
-    places = session.stage(_frequent(coded, ["lang", "word"], least), "frequent-words", made)
+    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    coded = session.stage(texts.mapInArrow(lambda batches: _words_in_blocks(batches, buckets), _CODED), "words", made)
+    sizes = session.stage(coded.groupBy("lang").agg(F.sum("size").alias("n")), "language-sizes")
+    places = session.stage(_frequent(coded, "lang string, word string", least, buckets), "frequent-words", made)
     counts = F.array("total")
-    levels = [session.stage(places.filter("leads").select("id", "lang", "total", F.col("word").alias("phrase"), counts.alias("heads"),
+    levels = [session.stage(places.selectExpr("inline(found)").select("id", "lang", "total", F.col("word").alias("phrase"), counts.alias("heads"),
                                                           counts.alias("tails")), "phrases")]
     while len(levels) < longest:
         read, made = made, []
-        coded = session.stage(_neighbours(coded, places), "pairs", made)
+        coded = session.stage(_neighbours(coded, places, buckets), "pairs", made)
         session.remove_staged(spark, read)
         session.release_shuffles(spark)
-        places = session.stage(_frequent(coded, ["a", "b"], least), "frequent-pairs", made)
-        levels.append(session.stage(_longer(places.filter("leads"), levels[-1]), "phrases"))
+        places = session.stage(_frequent(coded, "a long, b long", least, buckets), "frequent-pairs", made)
+        levels.append(session.stage(_longer(places.selectExpr("inline(found)"), levels[-1]), "phrases"))
     session.remove_staged(spark, made)
     return sizes, levels
 

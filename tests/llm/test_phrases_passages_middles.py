@@ -62,6 +62,26 @@ def test_collocations(docs, longest, least, top):
     assert len(got) > 10
 
 
+def test_rows_do_not_multiply_with_frequent_words(spark, monkeypatch):
+    """Ten times the frequent words and pairs make no more rows to add up or to send back to the blocks."""
+    staged = {}
+
+    def stage(df, name, made=None, keep=phrase_mining.session.stage):
+        table = keep(df, name, made)
+        staged.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(phrase_mining.session, "stage", stage)
+    monkeypatch.setattr(phrase_mining, "BUCKETS", 1)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for words in (1_000, 10_000):
+        staged.clear()
+        text = " ".join(f"w{i}" for i in range(words))
+        sizes, levels = phrase_mining.phrase_counts(spark.createDataFrame([("en", text)] * 2, "lang string, text string").coalesce(1), 2, 2)
+        assert [level.count() for level in levels] == [words, words - 1] and sizes.first().n == 2 * words
+        assert max(staged["words"] + staged["frequent-words"] + staged["pairs"] + staged["frequent-pairs"]) <= 2 * buckets + 1
+
+
 def test_collocations_of_no_texts(docs):
     assert phrase_mining.collocations(docs.limit(0)).collect() == []
 
