@@ -241,6 +241,28 @@ def test_tokens_equal_the_library(docs):
         assert counts.tokens(i) == len(library.encode(text[:i], add_special_tokens=False).ids), text[:i]
 
 
+def test_ids_take_few_bytes_and_damage_is_found():
+    """Blocks share how often each range of ids comes up, so none has to learn it anew (8 bits an id is the least here)."""
+    rng = np.random.default_rng(4)
+    ids = (np.minimum(rng.geometric(0.5, 100_000), 700) << 6 | rng.integers(0, 64, 100_000)).astype("<u4")
+    data = id_coder.encode(ids)
+    assert (id_coder.decode(data) == ids).all() and len(data) < 1.03 * len(ids)
+    for at in (16, len(data) // 2):
+        with pytest.raises(ValueError, match="damaged"):
+            id_coder.decode(data[:at] + bytes([data[at] ^ 1]) + data[at + 1:])
+    with pytest.raises(ValueError, match="too large"):
+        id_coder.encode(np.array([1 << 21], "<u4"))
+
+
+def test_ids_of_texts_equal_the_library(docs):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_files.tokenize(docs, path, 1).collect()}
+    assert found == {r.doc_id: [*library.encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
+
+
 def test_token_files_round_trip(spark, docs, tmp_root):
     rng = np.random.default_rng(4)
     for ids in ([], [0], [7] * 3000, rng.integers(0, 49_408, 2049), rng.integers(0, 3, 1024)):
