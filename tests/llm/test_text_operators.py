@@ -11,6 +11,7 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,6 +255,33 @@ def test_ids_take_few_bytes_and_damage_is_found():
         id_coder.encode(np.array([1 << 21], "<u4"))
 
 
+def test_blocks_share_what_follows_an_id():
+    """5,000 ids with one usual follower each: a block of 1,024 ids alone could not learn them."""
+    rng = np.random.default_rng(4)
+    follower, ids = rng.permutation(5000), np.zeros(300_000, "<u4")
+    usual, others = rng.random(len(ids)) < 0.8, rng.integers(0, 5000, len(ids))
+    for i in range(1, len(ids)):
+        ids[i] = follower[ids[i - 1]] if usual[i] else others[i]
+    data = id_coder.encode(ids)
+    assert (id_coder.decode(data) == ids).all() and len(data) < 0.8 * len(ids)
+
+
+def test_words_are_encoded_once_whatever_marks_follow():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    words = ["zymurgia", "Größe", "naïve", "İ", "aİ", "e\u0301", "it's", "don't", "x1", "1", "日本", "Мир", "", "<|endoftext|>", "a<|endoftext|>b", "<|ENDOFTEXT|>",
+             "\u0301", "a\tb", "\u00a0", "ſ", "ǅ", "ªº", "½"]
+    chunks = [w + m for w in words for m in ("", ".", ",", "...", "!?", "'", "'s", ".'", "$$$", "|>", "\\", "=\u0338", ")")]
+    table = token_files._ids(path)
+    for order in (chunks, chunks[::-1], chunks[5:]):  # a slice starts within its buffers
+        table.clear()
+        found = token_files._chunk_ids(pa.array(["first", *order])[1:], path).to_pylist()
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(c, add_special_tokens=False).ids for c in order]
+    assert [c for c in table if c.startswith("Größe") and "'" not in c and "\\" not in c and "\u0338" not in c] == ["Größe"]
+
+
 def test_ids_of_texts_equal_the_library(docs):
     from tokenizers import Tokenizer
 
